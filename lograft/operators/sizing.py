@@ -1,0 +1,23 @@
+"""Size checks that guard broadcast joins.
+
+A side is broadcast only after a bounded count proves it small; otherwise the
+join falls back to a shuffle join, which adaptive execution can still turn
+into a broadcast or split for skew at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df

@@ -1,0 +1,26 @@
+import pytest
+
+from lograft.plans import access, rawlines
+from tests.oracle_support import assert_matches_sql, duck_views
+
+
+@pytest.fixture(scope="module")
+def con(sf_dir):
+    return duck_views(sf_dir)
+
+
+@pytest.mark.parametrize("job,sql,ordered", [
+    (access.access_log_clean, access.ACCESS_LOG_CLEAN_SQL, False),
+    (access.top_content_by_visits, access.TOP_CONTENT_BY_VISITS_SQL, True),
+    (access.top_content_by_city, access.TOP_CONTENT_BY_CITY_SQL, False),
+    (access.top_content_by_traffic, access.TOP_CONTENT_BY_TRAFFIC_SQL, True),
+    (access.agg_count_distinct, access.AGG_COUNT_DISTINCT_SQL, False),
+    (access.topk_global, access.TOPK_GLOBAL_SQL, True),
+    (access.join_ip_region, access.JOIN_IP_REGION_SQL, False),
+    (rawlines.scan_line_chunks, rawlines.SCAN_LINE_CHUNKS_SQL, False),
+    (rawlines.sink_routed, rawlines.SINK_ROUTED_SQL, False),
+    (rawlines.scan_key_value, rawlines.SCAN_KEY_VALUE_SQL, False),
+    (rawlines.set_intersect, rawlines.SET_INTERSECT_SQL, False),
+])
+def test_job_matches_reference_sql(spark, sf_dir, con, job, sql, ordered):
+    assert_matches_sql(job(spark, sf_dir), con, sql, ordered=ordered)
