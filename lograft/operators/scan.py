@@ -87,3 +87,21 @@ def last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
             Window.unboundedPreceding, -1)).alias("__carry"))
     out = out.join(carry, keys + [bucket], "left")
     return out.withColumn(alias, F.coalesce(F.col("__in"), F.col("__carry"))).drop("__in", "__carry")
+
+
+def row_index(df: DataFrame, order: Sequence[str], bucket: str, alias: str = "position") -> DataFrame:
+    """Add a 0-based global position in ``order`` without moving all rows to one task.
+
+    Rows are numbered inside each bucket (``bucket`` must rise with the order);
+    each bucket's offset is the row count of all earlier buckets, a running sum
+    over the small per-bucket table.
+    """
+    within = Window.partitionBy(bucket).orderBy(*[F.asc(c) for c in order])
+    numbered = df.withColumn("__rn", F.row_number().over(within) - 1)
+    sizes = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("__n"))
+    # One row per bucket, so the unpartitioned running sum stays small.
+    starts = sizes.select(bucket, (F.sum("__n").over(Window.orderBy(bucket).rowsBetween(
+        Window.unboundedPreceding, -1))).alias("__start"))
+    out = numbered.join(starts, bucket, "left")
+    return (out.withColumn(alias, F.coalesce(F.col("__start"), F.lit(0)) + F.col("__rn"))
+            .drop("__rn", "__start"))

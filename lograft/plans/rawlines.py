@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lograft.operators.sampling import bernoulli_sample, bloom_filter, bloom_parameters, bloom_probe
+from lograft.operators.scan import row_index
 from lograft.sources.records import topic_records
 from lograft.sources.tables import read_table
 
@@ -140,3 +141,26 @@ SELECT string_split(value, chr(9))[4] AS ip FROM access_log WHERE string_split(v
 INTERSECT
 SELECT string_split(value, chr(9))[1] FROM topic_log WHERE topic = 'course_clicks'
   AND string_split(value, chr(9))[1] IS NOT NULL"""
+
+
+def zip_by_position(left: DataFrame, left_order: list[str], left_bucket: F.Column,
+                    right: DataFrame, right_order: list[str], right_bucket: F.Column) -> DataFrame:
+    """Pair the i-th row of ``left`` with the i-th row of ``right`` (each in its own order).
+
+    Positions come from per-bucket numbering plus bucket offsets, so neither
+    side is funnelled through one task.  Pairs stop at the shorter side.
+    """
+    a = row_index(left.withColumn("__lb", left_bucket), left_order, "__lb").drop("__lb")
+    b = row_index(right.withColumn("__rb", right_bucket), right_order, "__rb").drop("__rb")
+    return a.join(b, "position", "inner")
+
+
+def set_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access lines (by path, line) paired by position with log records (by topic, partition, offset)."""
+    lines = read_table(spark, data_dir, "access_log").select("path", "line_no")
+    records = read_table(spark, data_dir, "topic_log").select("topic", "partition", "offset")
+    return zip_by_position(
+        lines, ["path", "line_no"], F.col("path"),
+        records, ["topic", "partition", "offset"],
+        F.concat_ws("/", "topic", F.lpad(F.col("partition").cast("string"), 10, "0"),
+                    F.lpad(F.floor(F.col("offset") / 65536).cast("string"), 19, "0")))
