@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -63,3 +64,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write state need a shared folder")
     return f"{root.rstrip('/')}/lograft/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would).
+
+    Pandas-based operators pickle references to lograft functions, so every
+    executor's Python worker must be able to import the package.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    if getattr(spark, "_lograft_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_base = os.path.join(tempfile.mkdtemp(prefix="lograft-pkg-"), "lograft")
+    archive = shutil.make_archive(archive_base, "zip", os.path.dirname(pkg_dir), "lograft")
+    spark.sparkContext.addPyFile(archive)
+    spark._lograft_shipped = True
