@@ -41,12 +41,18 @@ def bloom_parameters(expected_items: int, false_positive_rate: float) -> tuple[i
 
 
 def _positions(value: Column, m: int, k: int) -> Column:
-    h1 = F.xxhash64(value)
-    h2 = F.xxhash64(F.lit("bloom-second-hash"), value)
+    # Double hashing; both hashes are reduced mod m first so the sum cannot overflow.
+    h1 = F.pmod(F.xxhash64(value), F.lit(m))
+    h2 = F.pmod(F.xxhash64(F.lit("bloom-second-hash"), value), F.lit(m))
     return F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                        lambda i: F.pmod(h1 + i.cast("bigint") * h2, F.lit(m)))
 
 
+def _bit(pos: str) -> Column:
+    """The 64-bit word with only bit ``pos mod 64`` set."""
+    return F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(pmod({pos}, 64) AS INT))")
+
+
 def bloom_filter(values: DataFrame, value_col: str, m: int, k: int) -> DataFrame:
     """A Bloom filter over ``value_col`` as a table of 64-bit words ``(word, bits)``.
 
@@ -55,8 +61,7 @@ def bloom_filter(values: DataFrame, value_col: str, m: int, k: int) -> DataFrame
     """
     pos = values.where(F.col(value_col).isNotNull()).select(
         F.explode(_positions(F.col(value_col), m, k)).alias("pos"))
-    return (pos.select((F.col("pos") / 64).cast("bigint").alias("word"),
-                       F.shiftleft(F.lit(1).cast("bigint"), (F.col("pos") % 64).cast("int")).alias("bit"))
+    return (pos.select((F.col("pos") / 64).cast("bigint").alias("word"), _bit("pos").alias("bit"))
             .groupBy("word").agg(F.bit_or("bit").alias("bits")))
 
 
@@ -66,7 +71,7 @@ def bloom_probe(candidates: DataFrame, value_col: str, words: DataFrame, m: int,
     probes = (candidates.where(F.col(value_col).isNotNull())
               .select(value_col, F.explode(_positions(F.col(value_col), m, k)).alias("pos"))
               .select(value_col, (F.col("pos") / 64).cast("bigint").alias("word"),
-                      F.shiftleft(F.lit(1).cast("bigint"), (F.col("pos") % 64).cast("int")).alias("bit")))
+                      _bit("pos").alias("bit")))
     hits = probes.join(broadcast_if_small(words, max_broadcast_rows), "word", "left")
     return (hits.groupBy(value_col)
             .agg(F.bool_and(F.coalesce((F.col("bits").bitwiseAND(F.col("bit"))) != 0,

@@ -288,9 +288,11 @@ def to_envelopes(rows: DataFrame, name: str, version: int, key_cols: list[str])
             c = _decimal_base64(c, f.dataType.scale)
         elif isinstance(f.dataType, T.MapType) and not isinstance(f.dataType.keyType, T.StringType):
             # Pairs share one array type: native when key and value types agree, else text.
-            same = f.dataType.keyType == f.dataType.valueType
-            c = F.transform(F.map_entries(c), lambda e, same=same: F.array(e["key"], e["value"]) if same
-                            else F.array(e["key"].cast("string"), e["value"].cast("string")))
+            if f.dataType.keyType == f.dataType.valueType:
+                c = F.transform(F.map_entries(c), lambda e: F.array(e["key"], e["value"]))
+            else:
+                c = F.transform(F.map_entries(c),
+                                lambda e: F.array(e["key"].cast("string"), e["value"].cast("string")))
         cols.append(c.alias(f.name))
     payload = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
     value = F.concat(F.lit('{"schema":' + schema_text + ',"payload":'), payload, F.lit("}"))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lograft.plans.access import clean_access_log, rejected_access_lines
 from lograft.sources.tables import SCHEMAS
-from lograft.streaming.sinks import read_batches, write_batch
+from lograft.streaming.sinks import write_batch
 
 
 def access_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -36,6 +36,11 @@ def start_access_clean(spark: SparkSession, landing_dir: str, ranges: DataFrame,
     return writer.start()
 
 
+CLEAN_SCHEMA = ("url string, cms_type string, cms_id bigint, traffic bigint, ip string, city string, "
+                "time string, batch_id bigint, day string")
+
+
 def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
     """The cleaned rows written so far, in the batch job's column order."""
-    return read_batches(spark, out_dir).select("url", "cms_type", "cms_id", "traffic", "ip", "city", "time", "day")
+    return (spark.read.schema(CLEAN_SCHEMA).parquet(out_dir)
+            .select("url", "cms_type", "cms_id", "traffic", "ip", "city", "time", "day"))
