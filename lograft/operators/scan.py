@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _COMBINE = {
-    "sum": (F.sum, lambda prior, inner: F.coalesce(prior, F.lit(0)) + inner),
+    "sum": (F.sum, lambda prior, inner: F.when(prior.isNull() & inner.isNull(), F.lit(None))
+            .otherwise(F.coalesce(prior, F.lit(0)) + F.coalesce(inner, F.lit(0)))),
     "max": (F.max, lambda prior, inner: F.greatest(prior, inner)),
     "min": (F.min, lambda prior, inner: F.least(prior, inner)),
 }
