@@ -13,14 +13,12 @@ _DOTTED = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
 def ipv4_to_long(ip: ColumnOrName) -> Column:
     """Dotted IPv4 (four decimal parts 0-255, no spaces) as an unsigned 32-bit number.
 
-    Anything else, null included, gives null.
+    Anything else, null included, gives null.  The text is split once and
+    folded octet by octet; an octet above 255 poisons the fold to -1.
     """
     c = col_of(ip)
-    parts = F.split(c, r"\.")
-    octets = [F.get(parts, i).cast("bigint") for i in range(4)]
-    in_range = octets[0] <= 255
-    for o in octets[1:]:
-        in_range = in_range & (o <= 255)
-    number = (octets[0] * F.lit(16777216) + octets[1] * F.lit(65536)
-              + octets[2] * F.lit(256) + octets[3])
-    return F.when(c.rlike(_DOTTED) & in_range, number)
+    folded = F.aggregate(
+        F.split(c, r"\."), F.lit(0).cast("bigint"),
+        lambda acc, x: F.when((acc < 0) | (x.cast("bigint") > 255), F.lit(-1).cast("bigint"))
+        .otherwise(acc * 256 + x.cast("bigint")))
+    return F.when(c.rlike(_DOTTED), F.when(folded >= 0, folded))

@@ -23,6 +23,20 @@ def _from_parts(c: Column, pattern: str) -> Column:
     return F.when(ok, F.try_make_timestamp_ntz(*parts))
 
 
+def datetime_from_parts(ok: Column, parts: Column) -> Column:
+    """TIMESTAMP_NTZ from six numeric text parts (y, M, d, H, m, s) when ``ok``; null if invalid.
+
+    ``parts`` should be a column (not an expression) so it is split once.
+    """
+    p = [F.get(parts, i).cast("int") for i in range(6)]
+    return F.when(ok & (p[5] < 60), F.try_make_timestamp_ntz(*p))
+
+
+def datetime_parts(text: Column) -> Column:
+    """The six numeric parts of ``y-M-d H:m:s`` text."""
+    return F.split(text, "[- :]")
+
+
 def parse_loose_datetime(text: ColumnOrName) -> Column:
     """``yyyy-M-d H:m:s`` with one- or two-digit parts, as TIMESTAMP_NTZ; null if invalid."""
     return _from_parts(col_of(text), LOOSE_DATETIME)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from lograft.functions.net import ipv4_to_long
 from lograft.functions.text import split_fields, to_long_if_digits
-from lograft.functions.times import parse_loose_datetime
+from lograft.functions.times import LOOSE_DATETIME, datetime_from_parts, datetime_parts
 from lograft.operators.ranges import range_lookup
+from lograft.operators.stages import evaluate_once
 from lograft.sources.tables import read_table
 
 SITE_PREFIX = "http://www.coursesite.example/"
@@ -23,31 +24,39 @@ CLEAN_COLUMNS = ["url", "cms_type", "cms_id", "traffic", "ip", "city", "time", "
 
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
-    """Parse ``value`` of raw access lines; adds typed fields and ``reason`` (null when valid)."""
-    f = split_fields("value", "\t")
-    url = F.get(f, 1)
-    on_site = url.startswith(SITE_PREFIX)
-    rest = F.substr(url, F.lit(len(SITE_PREFIX) + 1))
-    segs = split_fields(rest, "/")
-    has_two = on_site & (F.size(segs) >= 2)
-    ts = parse_loose_datetime(F.get(f, 0))
-    traffic = to_long_if_digits(F.get(f, 2))
-    cms_id = F.when(has_two, to_long_if_digits(F.get(segs, 1))).otherwise(F.lit(0).cast("bigint"))
-    reason = (F.when(F.size(f) < 4, F.lit("too_few_fields"))
-              .when(ts.isNull(), F.lit("bad_time"))
-              .when(traffic.isNull(), F.lit("bad_traffic"))
-              .when(cms_id.isNull(), F.lit("bad_content_id")))
-    return lines.select(
-        "path", "line_no", "value",
-        url.alias("url"),
-        F.when(has_two, F.get(segs, 0)).otherwise(F.lit("")).alias("cms_type"),
-        cms_id.alias("cms_id"),
-        traffic.alias("traffic"),
-        F.get(f, 3).alias("ip"),
-        F.date_format(ts, "yyyy-MM-dd HH:mm:ss").alias("time"),
-        F.date_format(ts, "yyyyMMdd").alias("day"),
+    """Parse ``value`` of raw access lines; adds typed fields and ``reason`` (null when valid).
+
+    The parse runs in stages (split the line once, then the URL and the time
+    once) so every expensive expression is evaluated once per row.
+    """
+    split = lines.select("path", "line_no", "value", split_fields("value", "\t").alias("f"))
+    fields = split.select(
+        "path", "line_no", "value", F.size("f").alias("n"), F.get("f", 0).alias("t_txt"),
+        F.get("f", 1).alias("url"), F.get("f", 2).alias("traffic_txt"), F.get("f", 3).alias("ip"))
+    pieces = fields.select(
+        "*", F.col("t_txt").rlike(LOOSE_DATETIME).alias("t_ok"), datetime_parts(F.col("t_txt")).alias("t_parts"),
+        F.col("url").startswith(SITE_PREFIX).alias("on_site"),
+        split_fields(F.substr("url", F.lit(len(SITE_PREFIX) + 1)), "/").alias("segs"))
+    typed = pieces.select(
+        "path", "line_no", "value", "n", "url", "ip",
+        datetime_from_parts(F.col("t_ok"), F.col("t_parts")).alias("ts"),
+        to_long_if_digits(F.col("traffic_txt")).alias("traffic"),
+        (F.col("on_site") & (F.size("segs") >= 2)).alias("has_two"), "segs")
+    typed = typed.select(
+        "*", F.when(F.col("has_two"), to_long_if_digits(F.get("segs", 1)))
+        .otherwise(F.lit(0).cast("bigint")).alias("cms_id"))
+    reason = (F.when(F.col("n") < 4, F.lit("too_few_fields"))
+              .when(F.col("ts").isNull(), F.lit("bad_time"))
+              .when(F.col("traffic").isNull(), F.lit("bad_traffic"))
+              .when(F.col("cms_id").isNull(), F.lit("bad_content_id")))
+    return evaluate_once(typed.select(
+        "path", "line_no", "value", "url",
+        F.when(F.col("has_two"), F.get("segs", 0)).otherwise(F.lit("")).alias("cms_type"),
+        "cms_id", "traffic", "ip",
+        F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("time"),
+        F.date_format("ts", "yyyyMMdd").alias("day"),
         reason.alias("reason"),
-    )
+    ))
 
 
 def ip_range_table(ranges: DataFrame) -> DataFrame:

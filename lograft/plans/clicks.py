@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.functions.text import split_fields
-from lograft.functions.times import parse_strict_datetime
+from lograft.functions.times import STRICT_DATETIME, datetime_from_parts, datetime_parts
+from lograft.operators.stages import evaluate_once
 from lograft.operators.sizing import broadcast_if_small
 from lograft.sources.records import topic_records
 from lograft.sources.tables import read_table
@@ -27,35 +28,34 @@ def parse_click_records(records: DataFrame) -> DataFrame:
 
     Reasons ``field_count`` and ``not_a_course`` mark lines that are dropped;
     ``bad_course_id``, ``bad_time`` and ``bad_status`` mark rejected lines.
-    Works on batch and streaming DataFrames alike.
+    Works on batch and streaming DataFrames alike.  The line is split once and
+    each field parsed once (see :func:`lograft.operators.stages.evaluate_once`).
     """
-    f = split_fields("value", "\t")
-    path = F.get(F.split(F.get(f, 2), " "), 1)
-    part = F.get(F.split(path, "/"), 2)
-    dot = F.length(part) - F.locate(".", F.reverse(part)) + 1  # position of the last '.'
-    has_dot = F.locate(".", F.reverse(part)) > 0
-    id_text = F.when(has_dot, F.substr(part, F.lit(1), dot - 1))
+    split = records.select("partition", "offset", "ts", "value", split_fields("value", "\t").alias("f"))
+    fields = split.select("partition", "offset", "ts", "value", F.size("f").alias("n"),
+                          F.get("f", 0).alias("ip"), F.get("f", 1).alias("t_txt"),
+                          F.get(F.split(F.get("f", 2), " "), 1).alias("path"),
+                          F.get("f", 3).alias("status_txt"), F.get("f", 4).alias("refer"))
+    parts = fields.select("*", F.get(F.split("path", "/"), 2).alias("part"),
+                          F.col("t_txt").rlike(STRICT_DATETIME).alias("t_ok"),
+                          datetime_parts(F.col("t_txt")).alias("t_parts"))
+    last_dot = F.length("part") - F.locate(".", F.reverse("part")) + 1
+    id_text = F.when(F.locate(".", F.reverse("part")) > 0, F.substr("part", F.lit(1), last_dot - 1))
     course_id = F.when(id_text.rlike("^[+-]?[0-9]+$"), id_text.try_cast("int"))
-    is_class = path.startswith("/class")
-    cid = F.when(is_class, course_id).otherwise(F.lit(0))
-    ts = parse_strict_datetime(F.get(f, 1))
-    status_text = F.get(f, 3)
-    status = F.when(status_text.rlike("^[+-]?[0-9]+$"), status_text.try_cast("int"))
-    reason = (F.when(F.col("value").isNull(), F.lit("field_count"))
-              .when(F.size(f) != 5, F.lit("field_count"))
-              .when(cid.isNull(), F.lit("bad_course_id"))
-              .when(cid == 0, F.lit("not_a_course"))
-              .when(ts.isNull(), F.lit("bad_time"))
-              .when(status.isNull(), F.lit("bad_status")))
-    return records.select(
-        "partition", "offset", "ts", "value",
-        F.get(f, 0).alias("ip"),
-        F.date_format(ts, "yyyyMMddHHmmss").alias("time"),
-        cid.alias("course_id"),
-        status.alias("status_code"),
-        F.get(f, 4).alias("refer"),
-        reason.alias("reason"),
-    )
+    typed = parts.select(
+        "partition", "offset", "ts", "value", "n", "ip", "refer",
+        F.when(F.col("path").startswith("/class"), course_id).otherwise(F.lit(0)).alias("course_id"),
+        datetime_from_parts(F.col("t_ok"), F.col("t_parts")).alias("t"),
+        F.when(F.col("status_txt").rlike("^[+-]?[0-9]+$"), F.col("status_txt").try_cast("int")).alias("status_code"))
+    reason = (F.when(F.col("value").isNull() | (F.col("n") != 5), F.lit("field_count"))
+              .when(F.col("course_id").isNull(), F.lit("bad_course_id"))
+              .when(F.col("course_id") == 0, F.lit("not_a_course"))
+              .when(F.col("t").isNull(), F.lit("bad_time"))
+              .when(F.col("status_code").isNull(), F.lit("bad_status")))
+    return evaluate_once(typed.select(
+        "partition", "offset", "ts", "value", "ip",
+        F.date_format("t", "yyyyMMddHHmmss").alias("time"),
+        "course_id", "status_code", "refer", reason.alias("reason")))
 
 
 def clean_clicks(records: DataFrame) -> DataFrame:

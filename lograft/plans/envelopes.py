@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lograft.functions import json as J
+from lograft.operators.stages import evaluate_once
 from lograft.sources.records import topic_records
 
 _ELEMENT = "struct<type:string,optional:boolean>"
@@ -89,14 +90,17 @@ def _fits(v: Column, f: Column) -> Column:
 
 def parse_envelopes(records: DataFrame) -> DataFrame:
     """Envelope parts: schema (typed), payload as map<string, variant>, schemaless flag, reason."""
-    v = J.parse("value")
-    payload_v = F.try_variant_get(v, "$.payload", "variant")
-    payload = F.try_variant_get(v, "$.payload", "map<string,variant>")
-    schema_v = F.try_variant_get(v, "$.schema", "variant")
-    schema = F.from_json(F.to_json(schema_v), SCHEMA_DDL)
-    parsed = records.select("partition", "offset", "ts", "value",
-                            (v.isNull() | ~F.coalesce(_vtype(payload_v).startswith("OBJECT"), F.lit(False))).alias("bad"),
-                            _is_null(schema_v).alias("schemaless"), schema.alias("schema"), payload.alias("payload"))
+    raw = records.select("partition", "offset", "ts", "value", J.parse("value").alias("v"))
+    v = F.col("v")
+    parts = raw.select("partition", "offset", "ts", "value", v.isNull().alias("not_json"),
+                       F.try_variant_get(v, "$.payload", "variant").alias("payload_v"),
+                       F.try_variant_get(v, "$.schema", "variant").alias("schema_v"))
+    parsed = evaluate_once(parts.select(
+        "partition", "offset", "ts", "value",
+        (F.col("not_json") | ~F.coalesce(_vtype(F.col("payload_v")).startswith("OBJECT"), F.lit(False))).alias("bad"),
+        _is_null(F.col("schema_v")).alias("schemaless"),
+        F.from_json(F.to_json("schema_v"), SCHEMA_DDL).alias("schema"),
+        F.try_variant_get("payload_v", "$", "map<string,variant>").alias("payload")))
     fields = F.coalesce(F.col("schema.fields"), F.array().cast(f"array<{FIELD_DDL}>"))
 
     def value_of(f: Column) -> Column:
@@ -108,7 +112,7 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
               .when(F.col("schemaless"), F.lit(None).cast("string"))
               .when(missing, F.lit("missing_required"))
               .when(wrong, F.lit("wrong_type")))
-    return parsed.withColumn("reason", reason)
+    return evaluate_once(parsed.withColumn("reason", reason))
 
 
 def validate(records: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lograft.functions import json as J
 from lograft.functions.text import to_long_strict
 from lograft.operators.scan import running
+from lograft.operators.stages import evaluate_once
 from lograft.operators.temporal import arrival_left_join, as_of_lookup, eager_outer_join, interval_join
 from lograft.plans.profiles import profile_changes
 from lograft.sources.records import topic_records
@@ -36,15 +37,18 @@ def event_times(records: DataFrame) -> DataFrame:
     A record is rejected when its value is null or not JSON, or its timestamp
     is missing, not an integer, or negative.
     """
-    v = J.parse("value")
-    ms = J.get(v, "$.timestamp", "bigint")
+    parsed = records.select("partition", "offset", "key", "ts", "value", J.parse("value").alias("v"))
+    v = F.col("v")
+    typed = parsed.select("*", J.json_type(v, "$.timestamp").alias("t_type"),
+                          J.get(v, "$.timestamp", "bigint").alias("ms"))
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(v.isNull(), F.lit("not_json"))
-              .when(J.json_type(v, "$.timestamp").isNull(), F.lit("missing_timestamp"))
-              .when(~J.is_integer(v, "$.timestamp"), F.lit("timestamp_not_integer"))
-              .when(ms < 0, F.lit("negative_timestamp")))
-    return records.select("partition", "offset", F.col("key").alias("user"),
-                          F.timestamp_millis(ms).alias("event_time"), "ts", "value", reason.alias("reason"))
+              .when(F.col("t_type").isNull(), F.lit("missing_timestamp"))
+              .when(~F.col("t_type").isin(J.INTEGER_TYPES), F.lit("timestamp_not_integer"))
+              .when(F.col("ms") < 0, F.lit("negative_timestamp")))
+    return evaluate_once(typed.select("partition", "offset", F.col("key").alias("user"),
+                                      F.timestamp_millis("ms").alias("event_time"), "ts", "value",
+                                      reason.alias("reason")))
 
 
 def stream_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +59,13 @@ def stream_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_views(records: DataFrame) -> DataFrame:
     """Keyed page views with page and event time; records without a numeric timestamp are dropped."""
-    v = J.parse("value")
+    parsed = (records.where(F.col("key").isNotNull())
+              .select("topic", "partition", "offset", "ts", "key", J.parse("value").alias("v")))
+    v = F.col("v")
     ms = F.when(J.is_number(v, "$.timestamp"), J.get(v, "$.timestamp", "bigint"))
-    return (records.where(F.col("key").isNotNull())
-            .select("topic", "partition", "offset", "ts", F.col("key").alias("user"),
-                    F.get_json_object("value", "$.page").alias("page"), ms.alias("event_ms"))
-            .where(F.col("event_ms").isNotNull())
-            .withColumn("event_time", F.timestamp_millis("event_ms")))
+    views = evaluate_once(parsed.select("topic", "partition", "offset", "ts", F.col("key").alias("user"),
+                                        J.get(v, "$.page", "string").alias("page"), ms.alias("event_ms")))
+    return views.where(F.col("event_ms").isNotNull()).withColumn("event_time", F.timestamp_millis("event_ms"))
 
 
 def user_clicks(records: DataFrame) -> DataFrame:
