@@ -220,6 +220,13 @@ WITH raw AS (
 
 ACCESS_LOG_CLEAN_SQL = CLEAN_ACCESS_LOG_SQL + "SELECT * FROM clean"
 
+ACCESS_LOG_REJECTS_SQL = CLEAN_ACCESS_LOG_SQL.split("), valid AS (")[0] + """)
+SELECT t.path, t.line_no, a.value,
+       CASE WHEN len(t.f) < 4 THEN 'too_few_fields' WHEN t.ts IS NULL THEN 'bad_time'
+            WHEN t.traffic IS NULL THEN 'bad_traffic' ELSE 'bad_content_id' END AS reason
+FROM typed t JOIN access_log a ON a.path = t.path AND a.line_no = t.line_no
+WHERE len(t.f) < 4 OR t.ts IS NULL OR t.traffic IS NULL OR t.cms_id IS NULL"""
+
 TOP_CONTENT_BY_VISITS_SQL = CLEAN_ACCESS_LOG_SQL + """
 SELECT day, cms_id, count(*) AS times FROM clean WHERE cms_type = 'video'
 GROUP BY day, cms_id ORDER BY times DESC, day, cms_id"""

@@ -70,6 +70,11 @@ def rejected_clicks(records: DataFrame) -> DataFrame:
             .select("partition", "offset", "value", "reason"))
 
 
+def click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected click lines of the click topic with the reason."""
+    return rejected_clicks(click_records(spark, data_dir))
+
+
 def click_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_records(spark, data_dir, CLICK_TOPIC)
 

@@ -135,6 +135,11 @@ def rejected_envelopes(records: DataFrame) -> DataFrame:
             .select("partition", "offset", "value", "reason"))
 
 
+def envelope_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected enrollment envelopes with their reason."""
+    return rejected_envelopes(_records(spark, data_dir))
+
+
 def _field(name: str) -> Column:
     """The schema field named ``name`` (null when the schema has none)."""
     return F.get(F.filter(F.coalesce(F.col("schema.fields"), F.array().cast(f"array<{FIELD_DDL}>")),

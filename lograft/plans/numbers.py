@@ -38,6 +38,23 @@ def keys_per_count(stats: DataFrame) -> DataFrame:
     return stats.groupBy("count").agg(F.count(F.lit(1)).alias("keys"))
 
 
+def keyed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-key record counts of the smoke-number topic in one-minute tumbling windows of record time."""
+    return window_counts(numbers(topic_records(spark, data_dir, "smoke_numbers")))
+
+
+def keys_per_final_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many smoke-number keys ended with each value count."""
+    return keys_per_count(keyed_stats(spark, data_dir))
+
+
+KEYED_WINDOW_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (partition, "offset") key, ts FROM topic_log
+           WHERE topic = 'smoke_numbers' AND key IS NOT NULL)
+SELECT key, time_bucket(INTERVAL 1 MINUTE, ts) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 1 MINUTE AS window_end, count(*) AS records
+FROM r GROUP BY 1, 2, 3"""
+
 KEYED_STATS_SQL = """
 WITH r AS (SELECT DISTINCT ON (partition, "offset") key,
                   CASE WHEN regexp_full_match(value, '-?[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS v
@@ -45,3 +62,10 @@ WITH r AS (SELECT DISTINCT ON (partition, "offset") key,
 SELECT key, min(v) AS min_value, max(v) AS max_value, sum(v)::BIGINT AS sum_value, count(v) AS count,
        max(v) - min(v) AS range, CAST(sum(v) AS DOUBLE) / count(v) AS mean
 FROM r GROUP BY key"""
+
+KEYS_PER_FINAL_COUNT_SQL = """
+WITH r AS (SELECT DISTINCT ON (partition, "offset") key,
+                  CASE WHEN regexp_full_match(value, '-?[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS v
+           FROM topic_log WHERE topic = 'smoke_numbers' AND key IS NOT NULL),
+s AS (SELECT key, count(v) AS c FROM r GROUP BY key)
+SELECT c AS count, count(*) AS keys FROM s GROUP BY c"""

@@ -89,13 +89,19 @@ def table_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return users_per_region(profile_changes(spark, data_dir))
 
 
-def region_count_updates(changes: DataFrame) -> DataFrame:
+def count_updates_by_region(changes: DataFrame) -> DataFrame:
     """The count updates a regrouped changelog emits: (order columns, region, delta)."""
     d = regroup_deltas(changes.withColumn("__bucket", _hour_bucket()).withColumn("one", F.lit(1)),
                        "user", ORDER, "__bucket", "region", "one")
     return d.select(*ORDER, "user", "step", "region", F.col("sign").alias("delta"))
 
 
+def region_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profile record's retraction from its user's old region and addition to the new one."""
+    return count_updates_by_region(profile_changes(spark, data_dir)).select(
+        "partition", "offset", "user", "step", "region", "delta")
+
+
 def current_clicks(changes: DataFrame) -> DataFrame:
     return latest(changes, "user", ORDER, ["clicks"])
 
@@ -211,6 +217,12 @@ SELECT s."user", s.region, c.clicks FROM snap s LEFT JOIN csnap c ON c."user" =
 JOIN_TABLE_OUTER_SQL = _PROFILE_CHANGES_SQL + """
 SELECT coalesce(s."user", c."user") AS "user", s.region, c.clicks FROM snap s FULL JOIN csnap c ON c."user" = s."user\""""
 
+REGION_COUNT_UPDATES_SQL = _PROFILE_CHANGES_SQL + """
+, ordered AS (SELECT *, lag(region) OVER (PARTITION BY "user" ORDER BY ts, partition, "offset") AS old_region FROM p)
+SELECT partition, "offset", "user", 0 AS step, old_region AS region, -1 AS delta FROM ordered WHERE old_region IS NOT NULL
+UNION ALL
+SELECT partition, "offset", "user", 1 AS step, region, 1 AS delta FROM ordered WHERE region IS NOT NULL"""
+
 STATE_LOOKUP_SQL = _PROFILE_CHANGES_SQL + """
 SELECT "user", region, (SELECT count(*) FROM snap) AS live_users FROM snap
 WHERE "user" >= 'u000' AND "user" <= 'u001~'"""
