@@ -78,12 +78,11 @@ def last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
         Window.unboundedPreceding, Window.currentRow)
     order_struct = F.struct(*[F.col(c) for c in order])
     out = df.withColumn("__in", F.last(value, ignorenulls=True).over(w))
-    last = (df.where(F.col(value).isNotNull()).groupBy(*keys, bucket)
-            .agg(F.max_by(F.col(value), order_struct).alias("__blast")))
-    # Every bucket of the key, with its own last value when it has one; the
-    # carry is the last value found in any earlier bucket.
-    buckets = df.select(*keys, bucket).distinct().join(last, keys + [bucket], "left")
-    carry = buckets.select(*keys, bucket, F.last("__blast", ignorenulls=True).over(
+    # One row per (key, bucket): its last non-null value (max_by skips null
+    # orderings); the carry is the last such value in any earlier bucket.
+    last = df.groupBy(*keys, bucket).agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), order_struct)).alias("__blast"))
+    carry = last.select(*keys, bucket, F.last("__blast", ignorenulls=True).over(
         Window.partitionBy(*keys).orderBy(bucket).rowsBetween(
             Window.unboundedPreceding, -1)).alias("__carry"))
     out = out.join(carry, keys + [bucket], "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lograft.functions.text import split_fields
@@ -45,6 +45,18 @@ def clean_counters(lines: DataFrame) -> DataFrame:
             .select("lines_read", "lines_kept", (F.col("lines_read") - F.col("lines_kept")).alias("lines_dropped")))
 
 
+def observed_clean(lines: DataFrame) -> tuple[DataFrame, Observation]:
+    """The video clean with read/kept counters gathered while it runs (no extra pass).
+
+    The counters are filled once an action (e.g. the write of the cleaned
+    lines) has consumed the returned DataFrame: ``observation.get``.
+    """
+    obs = Observation("video_clean_counters")
+    kept = F.size(split_fields("value", "\t")) >= 9
+    marked = lines.observe(obs, F.count(F.lit(1)).alias("lines_read"), F.count_if(kept).alias("lines_kept"))
+    return clean_video_lines(marked), obs
+
+
 def etl_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_counters(_folder_lines(spark, data_dir, "video/"))
 

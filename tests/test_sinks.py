@@ -86,3 +86,19 @@ def test_quarantines_and_side_outputs(spark, tiny_dir, scratch):
     assert wc.agg(F.sum("records")).first()[0] == rows.count()
     per = numbers.keys_per_count(numbers.key_statistics(rows))
     assert per.agg(F.sum("keys")).first()[0] == rows.select("key").distinct().count()
+
+
+def test_text_records_and_observed_counters(spark, tiny_dir, scratch):
+    from lograft.sinks.text import write_records_text
+
+    msgs = clicks.sink_topic(spark, tiny_dir)
+    write_records_text(msgs, f"{scratch}/text", "clicks")
+    lines = spark.read.text(f"{scratch}/text")
+    assert lines.count() == msgs.count()
+    assert lines.where(~F.col("value").startswith("[clicks]: ")).count() == 0
+    video = read_table(spark, tiny_dir, "landing_files").where(F.col("path").startswith("video/"))
+    cleaned, obs = landing.observed_clean(video)
+    cleaned.write.mode("overwrite").parquet(f"{scratch}/video")
+    counts = obs.get
+    expect = landing.etl_counters(spark, tiny_dir).first()
+    assert counts["lines_read"] == expect.lines_read and counts["lines_kept"] == expect.lines_kept
