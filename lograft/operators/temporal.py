@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lograft.operators.scan import last_non_null
@@ -76,13 +76,27 @@ def arrival_left_join(left: DataFrame, right: DataFrame, key: str, left_ms: str,
 
     Each left row pairs with right rows of its key, within the time range, that
     arrived before it; a left row with no such partner appears once with null
-    right columns.  ``left_id`` identifies left rows.
+    right columns.  ``left_id`` identifies left rows.  One left outer join on
+    (key, time bucket) produces both: a left row meets its partners in at most
+    a few buckets, and a count per left row keeps the matches, or else a
+    single padded row.
     """
-    pairs = interval_join(left, right, key, left_ms, right_ms, before_ms, after_ms)
-    pairs = pairs.where(F.col(right_arrival) < F.col(left_arrival))
-    matched = pairs.select(*left_id).distinct()
-    padded = left.join(matched, list(left_id), "left_anti")
-    return pairs.unionByName(padded, allowMissingColumns=True)
+    width = max(before_ms + after_ms, 1)
+    r = (right.where(F.col(key).isNotNull() & F.col(right_ms).isNotNull())
+         .withColumn("__b", _bucket_of(F.col(right_ms), width)))
+    lo = _bucket_of(F.col(left_ms) - F.lit(before_ms), width)
+    hi = _bucket_of(F.col(left_ms) + F.lit(after_ms), width)
+    lft = left.withColumn("__b", F.explode(F.sequence(F.coalesce(lo, F.lit(0)), F.coalesce(hi, F.lit(0)))))
+    cond = ((lft[key] == r[key]) & (lft["__b"] == r["__b"])
+            & (r[right_ms] >= lft[left_ms] - F.lit(before_ms)) & (r[right_ms] <= lft[left_ms] + F.lit(after_ms))
+            & (r[right_arrival] < lft[left_arrival]))
+    joined = lft.join(r, cond, "left").select(lft["*"], *[r[c] for c in r.columns if c not in (key, "__b")])
+    per_left = Window.partitionBy(*left_id)
+    matched = F.col(right_arrival).isNotNull()
+    ranked = (joined.withColumn("__hits", F.count_if(matched).over(per_left))
+              .withColumn("__first", F.min("__b").over(per_left)))
+    keep = matched | ((F.col("__hits") == 0) & (F.col("__b") == F.col("__first")))
+    return ranked.where(keep).drop("__b", "__hits", "__first")
 
 
 def eager_outer_join(left: DataFrame, right: DataFrame, key: str, left_ms: str, right_ms: str,

@@ -23,22 +23,26 @@ SITE_PREFIX = "http://www.coursesite.example/"
 CLEAN_COLUMNS = ["url", "cms_type", "cms_id", "traffic", "ip", "city", "time", "day"]
 
 
-def parse_access_lines(lines: DataFrame) -> DataFrame:
+def parse_access_lines(lines: DataFrame, keep: tuple[str, ...] = ("path", "line_no", "value")) -> DataFrame:
     """Parse ``value`` of raw access lines; adds typed fields and ``reason`` (null when valid).
 
-    The parse runs in stages (split the line once, then the URL and the time
-    once) so every expensive expression is evaluated once per row.
+    ``keep`` names the input columns carried along (the line's identity and
+    text for quarantine); jobs that need only the parsed fields pass ``()`` so
+    the scan reads ``value`` alone.  The parse runs in stages (split the line
+    once, then the URL and the time once) so every expensive expression is
+    evaluated once per row.
     """
-    split = lines.select("path", "line_no", "value", split_fields("value", "\t").alias("f"))
+    keep = tuple(keep)
+    split = lines.select(*keep, *(() if "value" in keep else ("value",)), split_fields("value", "\t").alias("f"))
     fields = split.select(
-        "path", "line_no", "value", F.size("f").alias("n"), F.get("f", 0).alias("t_txt"),
+        *keep, F.size("f").alias("n"), F.get("f", 0).alias("t_txt"),
         F.get("f", 1).alias("url"), F.get("f", 2).alias("traffic_txt"), F.get("f", 3).alias("ip"))
     pieces = fields.select(
         "*", F.col("t_txt").rlike(LOOSE_DATETIME).alias("t_ok"), datetime_parts(F.col("t_txt")).alias("t_parts"),
         F.col("url").startswith(SITE_PREFIX).alias("on_site"),
         split_fields(F.substr("url", F.lit(len(SITE_PREFIX) + 1)), "/").alias("segs"))
     typed = pieces.select(
-        "path", "line_no", "value", "n", "url", "ip",
+        *keep, "n", "url", "ip",
         datetime_from_parts(F.col("t_ok"), F.col("t_parts")).alias("ts"),
         to_long_if_digits(F.col("traffic_txt")).alias("traffic"),
         (F.col("on_site") & (F.size("segs") >= 2)).alias("has_two"), "segs")
@@ -50,7 +54,7 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
               .when(F.col("traffic").isNull(), F.lit("bad_traffic"))
               .when(F.col("cms_id").isNull(), F.lit("bad_content_id")))
     return evaluate_once(typed.select(
-        "path", "line_no", "value", "url",
+        *keep, "url",
         F.when(F.col("has_two"), F.get("segs", 0)).otherwise(F.lit("")).alias("cms_type"),
         "cms_id", "traffic", "ip",
         F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("time"),
@@ -76,7 +80,7 @@ def attach_city(rows: DataFrame, ranges: DataFrame, ip_col: str = "ip",
 
 def clean_access_log(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Valid access lines as typed visit rows with city and day."""
-    parsed = parse_access_lines(lines).where(F.col("reason").isNull())
+    parsed = parse_access_lines(lines, keep=()).where(F.col("reason").isNull())
     return attach_city(parsed, ranges).select(*CLEAN_COLUMNS)
 
 

@@ -76,7 +76,7 @@ def click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_records(spark, data_dir, CLICK_TOPIC)
+    return topic_records(spark, data_dir, CLICK_TOPIC, columns=["ts", "value"])
 
 
 def click_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,7 +121,7 @@ def validate(records: DataFrame) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_records(spark, data_dir, "enrollments")
+    return topic_records(spark, data_dir, "enrollments", columns=["ts", "value"])
 
 
 def schema_validate(spark: SparkSession, data_dir: str) -> DataFrame:

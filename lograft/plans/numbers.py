@@ -23,7 +23,7 @@ def key_statistics(rows: DataFrame) -> DataFrame:
 
 
 def keyed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return key_statistics(numbers(topic_records(spark, data_dir, "smoke_numbers")))
+    return key_statistics(numbers(topic_records(spark, data_dir, "smoke_numbers", columns=["ts", "key", "value"])))
 
 
 def window_counts(rows: DataFrame, size: str = "1 minute") -> DataFrame:
@@ -40,7 +40,7 @@ def keys_per_count(stats: DataFrame) -> DataFrame:
 
 def keyed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-key record counts of the smoke-number topic in one-minute tumbling windows of record time."""
-    return window_counts(numbers(topic_records(spark, data_dir, "smoke_numbers")))
+    return window_counts(numbers(topic_records(spark, data_dir, "smoke_numbers", columns=["ts", "key", "value"])))
 
 
 def keys_per_final_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def offsets(log: DataFrame, at: dt.datetime) -> DataFrame:
 
 
 def log_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offsets(topic_records(spark, data_dir), dt.datetime(2024, 3, 8, tzinfo=dt.timezone.utc))
+    return offsets(topic_records(spark, data_dir, columns=["ts"]), dt.datetime(2024, 3, 8, tzinfo=dt.timezone.utc))
 
 
 def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def log_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return consumer_lag(topic_records(spark, data_dir), read_table(spark, data_dir, "consumer_commits"))
+    return consumer_lag(topic_records(spark, data_dir, columns=[]), read_table(spark, data_dir, "consumer_commits"))
 
 
 def mirror(log: DataFrame, include: str, exclude: str, prefix: str = "mirror.") -> DataFrame:
@@ -116,7 +116,7 @@ def offset_gaps(log: DataFrame) -> DataFrame:
 
 
 def log_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offset_gaps(topic_records(spark, data_dir))
+    return offset_gaps(topic_records(spark, data_dir, columns=[]))
 
 
 def copy_differences(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -18,16 +18,24 @@ from lograft.sources.tables import read_table
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per record identity."""
-    return log.dropDuplicates(RECORD_ID)
+def distinct_records(log: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """One row per record identity, with ``columns`` (all when None) beside the identity.
+
+    Copies of a record are identical rows, so removing exact duplicates of the
+    selected columns (the identity included) keeps each record once.  This
+    runs as a hash aggregate with map-side combining, and selecting first lets
+    the Parquet scan read only the needed columns.
+    """
+    cols = list(log.columns) if columns is None else RECORD_ID + [c for c in columns if c not in RECORD_ID]
+    return log.select(*cols).distinct()
 
 
 def topic_records(spark: SparkSession, data_dir: str, topics: str | Iterable[str] | None = None,
-                  keyed: bool = False) -> DataFrame:
+                  keyed: bool = False, columns: Iterable[str] | None = None) -> DataFrame:
     """Distinct records of ``topics`` (all topics when None) from the ``topic_log`` table.
 
-    ``keyed`` drops records with a null key, as keyed tables and joins require.
+    ``keyed`` drops records with a null key, as keyed tables and joins require;
+    ``columns`` limits the columns read beside the record identity.
     """
     log = read_table(spark, data_dir, "topic_log")
     if topics is not None:
@@ -35,4 +43,4 @@ def topic_records(spark: SparkSession, data_dir: str, topics: str | Iterable[str
         log = log.where(F.col("topic").isin(names))
     if keyed:
         log = log.where(F.col("key").isNotNull())
-    return distinct_records(log)
+    return distinct_records(log, columns)
