@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.sources.tables import SCHEMAS, read_table
@@ -14,14 +14,16 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 def latest_per_pair(ratings: DataFrame) -> DataFrame:
     """Rows at the latest review time of each (user, meal); distinct tied rows are all kept.
 
-    One window per (user, meal) pair; pairs are small even when one user is hot.
+    The latest time per pair is a partial-then-final aggregate, and rows are
+    matched back to it with an equi-join; when one pair is hot, adaptive
+    execution splits its side of the join instead of one task sorting all of
+    the pair's rows.
     """
     rows = (ratings.where(F.col("user_id").isNotNull() & F.col("meal_id").isNotNull()
                           & F.col("review_time").isNotNull())
             .select(*RATING_COLUMNS).distinct())
-    w = Window.partitionBy("user_id", "meal_id")
-    return (rows.withColumn("latest", F.max("review_time").over(w))
-            .where(F.col("review_time") == F.col("latest")).select(*RATING_COLUMNS))
+    latest = rows.groupBy("user_id", "meal_id").agg(F.max("review_time").alias("review_time"))
+    return rows.join(latest, ["user_id", "meal_id", "review_time"], "left_semi").select(*RATING_COLUMNS)
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -244,3 +244,26 @@ def test_sample_is_seeded_and_near_its_fraction(spark):
     assert ids == sorted(r.line_no for r in b.collect())
     n = 20000
     assert abs(len(ids) - 0.01 * n) <= 5 * (0.0099 * n) ** 0.5
+
+
+def test_ordered_fold_of_retractions_golden(spark):
+    from lograft.operators.folds import fold_in_order
+
+    records = [("A", 1), ("B", 2), ("A", 3), ("B", 4), ("C", 5), ("D", 6), ("B", 7), ("C", 8)]
+    ch = spark.createDataFrame([(k, _ts(i), 0, i, v) for i, (k, v) in enumerate(records)],
+                               "k string, ts timestamp, partition int, offset long, v long").withColumn("b", F.lit(0))
+    d = regroup_deltas(ch, "k", ["ts", "partition", "offset"], "b", "k", "v")
+    text = fold_in_order(d, ["k"], ["ts", "partition", "offset", "step"], ["sign", "v"], F.lit("0"),
+                         lambda acc, r: F.concat(acc, F.when(r["sign"] > 0, F.lit("+")).otherwise(F.lit("-")),
+                                                 r["v"].cast("string")))
+    got = {r.k: r.folded for r in text.collect()}
+    assert got == {"A": "0+1-1+3", "B": "0+2-2+4-4+7", "C": "0+5-5+8", "D": "0+6"}
+
+
+def test_map_table_values_keeps_deletions(spark):
+    from lograft.operators.folds import map_table_values, rows_per_partition
+
+    df = spark.createDataFrame([("a", 2), ("b", None)], "k string, v long")
+    got = {r.k: r.m for r in df.select("k", map_table_values(F.col("v"), lambda x: x * 10).alias("m")).collect()}
+    assert got == {"a": 20, "b": None}
+    assert rows_per_partition(df.repartition(3)).agg(F.sum("rows")).first()[0] == 2
