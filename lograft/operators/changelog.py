@@ -61,5 +61,6 @@ def regroup_deltas(changes: DataFrame, key: str, order: Sequence[str], bucket: s
                  F.col("__prev.v").alias("v")),
         F.struct(F.lit(1).alias("step"), F.col("__gv.g").alias("g"), F.lit(1).alias("sign"),
                  F.col("__gv.v").alias("v")))).alias("d"))
+    key_cols = [] if key == group else [key]
     return (out.where(F.col("d.g").isNotNull())
-            .select(*order, key, "d.step", F.col("d.g").alias(group), "d.sign", F.col("d.v").alias(value)))
+            .select(*order, *key_cols, "d.step", F.col("d.g").alias(group), "d.sign", F.col("d.v").alias(value)))
