@@ -38,11 +38,10 @@ def test_words_are_unicode_and_lowercase(spark):
 
 
 def test_word_count_golden(spark):
-    # Three lines from a quick-start example.
-    lines = [("all streams lead to kafka",), ("hello kafka streams",), ("join kafka summit",)]
+    lines = [("all streams lead to lakes",), ("hello LAKES streams",), ("join lakes summit",)]
     got = {r.word: r["count"] for r in count_words(spark.createDataFrame(lines, "text string")).collect()}
-    assert got["kafka"] == 3 and got["streams"] == 2
-    assert all(v == 1 for k, v in got.items() if k not in ("kafka", "streams"))
+    assert got["lakes"] == 3 and got["streams"] == 2
+    assert all(v == 1 for k, v in got.items() if k not in ("lakes", "streams"))
 
 
 def test_range_lookup_broadcast_and_shuffle_agree(spark):
