@@ -102,3 +102,12 @@ def test_text_records_and_observed_counters(spark, tiny_dir, scratch):
     counts = obs.get
     expect = landing.etl_counters(spark, tiny_dir).first()
     assert counts["lines_read"] == expect.lines_read and counts["lines_kept"] == expect.lines_kept
+
+
+def test_sql_text_job_equals_dataframe_job(spark, tiny_dir):
+    from lograft.plans import sales, sqlviews
+
+    a = sorted(sqlviews.sales_yearly_sql(spark, tiny_dir).collect())
+    b = sorted(sales.sales_yearly(spark, tiny_dir).collect())
+    assert [(r.theyear, r.orders) for r in a] == [(r.theyear, r.orders) for r in b]
+    assert all(abs(x.total_amount - y.total_amount) < 1e-6 for x, y in zip(a, b))
