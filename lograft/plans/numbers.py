@@ -19,7 +19,7 @@ def key_statistics(rows: DataFrame) -> DataFrame:
                                   F.sum("v").alias("sum_value"), F.count("v").alias("count"))
     return agg.select("key", "min_value", "max_value", "sum_value", "count",
                       (F.col("max_value") - F.col("min_value")).alias("range"),
-                      (F.col("sum_value") / F.col("count")).cast("double").alias("mean"))
+                      F.try_divide(F.col("sum_value").cast("double"), F.col("count")).alias("mean"))
 
 
 def keyed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
