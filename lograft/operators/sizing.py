@@ -21,3 +21,19 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than cores.
+
+    A few unsplittable files (or single-row-group Parquet files) scan as a few
+    tasks; CPU-heavy parsing after such a scan would use a few cores.  Large
+    inputs already have many more splits than cores and are returned
+    unchanged, as are streams.  The check inspects the plan, not the data.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -15,6 +15,7 @@ from lograft.functions.net import ipv4_to_long
 from lograft.functions.text import split_fields, to_long_if_digits
 from lograft.functions.times import LOOSE_DATETIME, datetime_from_parts, datetime_parts
 from lograft.operators.ranges import range_lookup
+from lograft.operators.sizing import spread_narrow_input
 from lograft.operators.stages import evaluate_once
 from lograft.sources.tables import read_table
 
@@ -33,6 +34,7 @@ def parse_access_lines(lines: DataFrame, keep: tuple[str, ...] = ("path", "line_
     evaluated once per row.
     """
     keep = tuple(keep)
+    lines = spread_narrow_input(lines.select(*keep, *(() if "value" in keep else ("value",))))
     split = lines.select(*keep, *(() if "value" in keep else ("value",)), split_fields("value", "\t").alias("f"))
     fields = split.select(
         *keep, F.size("f").alias("n"), F.get("f", 0).alias("t_txt"),
