@@ -268,3 +268,9 @@ SELECT partition AS src_partition, "offset" AS src_offset, CAST(course_id AS VAR
        json_object('ip', ip, 'time', time, 'course_id', course_id, 'status_code', status_code,
                    'refer', refer)::VARCHAR AS value
 FROM clean"""
+
+CLICK_REJECTS_SQL = CLEAN_CLICKS_SQL + """
+SELECT r.partition, r."offset", rec.value,
+       CASE WHEN r.course_id IS NULL THEN 'bad_course_id' WHEN r.t IS NULL THEN 'bad_time' ELSE 'bad_status' END AS reason
+FROM r JOIN rec ON rec.partition = r.partition AND rec."offset" = r."offset"
+WHERE r.course_id IS NULL OR (r.course_id <> 0 AND (r.t IS NULL OR r.status_code IS NULL))"""

@@ -291,3 +291,20 @@ SELECT partition, "offset", "user", clicks,
        sum(clicks) OVER (PARTITION BY "user" ORDER BY ts, partition, "offset")::BIGINT AS running_sum,
        max(clicks) OVER (PARTITION BY "user" ORDER BY ts, partition, "offset") AS running_max
 FROM uc"""
+
+JOIN_WINDOW_OUTER_SQL = _VIEWS_SQL + """
+, pairs AS (
+  SELECT pv.partition AS pv_partition, pv."offset" AS pv_offset, uc.partition AS click_partition,
+         uc."offset" AS click_offset, pv."user", pv.page, uc.clicks,
+         (uc.ts, 'user_clicks', uc.partition, uc."offset") < (pv.ts, 'page_views', pv.partition, pv."offset")
+           AS click_first
+  FROM pv JOIN uc ON uc."user" = pv."user" AND epoch_ms(uc.ts) BETWEEN pv.event_ms - 10000 AND pv.event_ms + 10000)
+SELECT pv_partition, pv_offset, click_partition, click_offset, "user", page, clicks FROM pairs
+UNION ALL
+SELECT partition, "offset", NULL, NULL, "user", page, NULL FROM pv
+WHERE NOT EXISTS (SELECT 1 FROM pairs WHERE pairs.pv_partition = pv.partition AND pairs.pv_offset = pv."offset"
+                  AND pairs.click_first)
+UNION ALL
+SELECT NULL, NULL, partition, "offset", "user", NULL, clicks FROM uc
+WHERE NOT EXISTS (SELECT 1 FROM pairs WHERE pairs.click_partition = uc.partition AND pairs.click_offset = uc."offset"
+                  AND NOT pairs.click_first)"""

@@ -226,3 +226,21 @@ SELECT partition, "offset", "user", 1 AS step, region, 1 AS delta FROM ordered W
 STATE_LOOKUP_SQL = _PROFILE_CHANGES_SQL + """
 SELECT "user", region, (SELECT count(*) FROM snap) AS live_users FROM snap
 WHERE "user" >= 'u000' AND "user" <= 'u001~'"""
+
+TABLE_GROUP_REDUCE_SQL = _PROFILE_CHANGES_SQL + """
+, g AS (SELECT *, CASE WHEN NOT deleted THEN left("user", 4) END AS cohort FROM c),
+o AS (SELECT *, lag(cohort) OVER w AS old_cohort, lag(clicks) OVER w AS old_clicks FROM g
+      WINDOW w AS (PARTITION BY "user" ORDER BY ts, partition, "offset")),
+d AS (SELECT old_cohort AS cohort, -coalesce(old_clicks, 0) AS v FROM o WHERE old_cohort IS NOT NULL
+      UNION ALL SELECT cohort, coalesce(clicks, 0) FROM o WHERE cohort IS NOT NULL)
+SELECT cohort, sum(v)::BIGINT AS total_clicks FROM d GROUP BY cohort"""
+
+TABLE_GROUP_AGGREGATE_SQL = _PROFILE_CHANGES_SQL + """
+, o AS (SELECT *, epoch_ms(profile_time) AS ms, lag(region) OVER w AS old_region, lag(epoch_ms(profile_time)) OVER w AS old_ms
+        FROM p WINDOW w AS (PARTITION BY "user" ORDER BY ts, partition, "offset")),
+d AS (SELECT old_region AS region, -1 AS sign, -old_ms AS ms FROM o WHERE old_region IS NOT NULL
+      UNION ALL SELECT region, 1, ms FROM o WHERE region IS NOT NULL)
+SELECT region, sum(sign)::BIGINT AS users,
+       CASE WHEN sum(sign) > 0 THEN make_timestamp(CAST(trunc(sum(ms) / sum(sign)) AS BIGINT) * 1000) END
+         AS mean_profile_time
+FROM d GROUP BY region"""

@@ -164,3 +164,9 @@ def set_zip(spark: SparkSession, data_dir: str) -> DataFrame:
         records, ["topic", "partition", "offset"],
         F.concat_ws("/", "topic", F.lpad(F.col("partition").cast("string"), 10, "0"),
                     F.lpad(F.floor(F.col("offset") / 65536).cast("string"), 19, "0")))
+
+SET_ZIP_SQL = """
+WITH a AS (SELECT path, line_no, row_number() OVER (ORDER BY path, line_no) - 1 AS position FROM access_log),
+b AS (SELECT topic, partition, "offset", row_number() OVER (ORDER BY topic, partition, "offset") - 1 AS position
+      FROM topic_log)
+SELECT a.position, a.path, a.line_no, b.topic, b.partition, b."offset" FROM a JOIN b ON a.position = b.position"""
