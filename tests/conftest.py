@@ -2,21 +2,13 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
-
-from lograft.session import ensure_checkpoint_dir
+from lograft.session import build_session, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (SparkSession.builder.master("local[*]")
-               .appName("lograft-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.driver.memory", "8g")
-               .getOrCreate())
+    session = build_session("lograft-tests", master="local[*]",
+                            conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
