@@ -187,7 +187,10 @@ def write_topic(messages: DataFrame, out_dir: str, topic: str, partitions: int =
     (gaps allowed), as in a record log.
     """
     keyed = messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int"))
+    # Rows are ordered inside each task before numbering, so a retried task
+    # assigns the same offsets.
     (keyed.repartition(partitions, "partition")
+     .sortWithinPartitions("partition", "src_partition", "src_offset")
      .select(F.lit(topic).alias("topic"), "partition",
              F.monotonically_increasing_id().alias("offset"),
              F.current_timestamp().alias("ts"), "key", "value", "src_partition", "src_offset")
