@@ -149,7 +149,7 @@ def branch(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_branches(clicks: DataFrame, out_dir: str) -> None:
     """Write each branch's clicks to its own folder ``branch=<name>``."""
     (clicks.withColumn("branch", status_branch()).where(F.col("branch").isNotNull())
-     .write.mode("overwrite").partitionBy("branch").parquet(out_dir))
+     .write.mode("errorifexists").partitionBy("branch").parquet(out_dir))
 
 
 def counters_for_all(daily: DataFrame, courses: DataFrame, first_day: dt.date,

@@ -131,7 +131,7 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_containers(packed: DataFrame, out_dir: str) -> None:
     """Write one Parquet container of (path, content) per folder."""
-    (packed.repartition("folder").write.mode("overwrite").partitionBy("folder")
+    (packed.repartition("folder").write.mode("errorifexists").partitionBy("folder")
      .parquet(out_dir))
 
 

@@ -32,7 +32,7 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_ratings_json(ratings: DataFrame, out_dir: str) -> None:
     """Save ratings as JSON lines (null fields kept as explicit nulls)."""
-    ratings.write.mode("overwrite").option("ignoreNullFields", "false").json(out_dir)
+    ratings.write.mode("errorifexists").option("ignoreNullFields", "false").json(out_dir)
 
 
 def read_ratings_json(spark: SparkSession, path: str) -> DataFrame:

@@ -58,7 +58,7 @@ def sink_routed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_routed(routed: DataFrame, out_dir: str) -> None:
     """Write each route's lines under ``out_dir/route=<name>/`` as text."""
-    routed.select("route", "value").write.mode("overwrite").partitionBy("route").text(out_dir)
+    routed.select("route", "value").write.mode("errorifexists").partitionBy("route").text(out_dir)
 
 
 def key_value_lines(lines: DataFrame, sep: str = "\t") -> DataFrame:

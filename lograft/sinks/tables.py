@@ -2,8 +2,9 @@
 
 ``replace_partitions`` overwrites only the partitions present in the data
 (dynamic partition overwrite), so re-running a day's report replaces that day
-and leaves every other day as it was.  Nothing here deletes paths itself;
-Spark's overwrite semantics do the replacing.
+and leaves every other day as it was.  That replacement is the publishing
+feature; every other writer refuses to write into an existing folder, so no
+output given by the caller is ever removed.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ def append_rows(df: DataFrame, out_dir: str, partition_cols: list[str] | None =
 
 def publish_access_log(lines: DataFrame, ranges: DataFrame, clean_dir: str, quarantine_dir: str) -> None:
     """Clean raw access lines into ``clean_dir`` (by day, re-runs replace those days) and
-    quarantine invalid lines with their reason into ``quarantine_dir``."""
+    quarantine invalid lines with their reason into ``quarantine_dir``, a new folder per run."""
     replace_partitions(clean_access_log(lines, ranges), clean_dir, ["day"])
     rejects = rejected_access_lines(lines)
-    rejects.write.mode("overwrite").parquet(quarantine_dir)
+    rejects.write.mode("errorifexists").parquet(quarantine_dir)
 
 
 def publish_day_stats(stats: DataFrame, out_dir: str) -> None:
@@ -41,7 +42,7 @@ def publish_day_stats(stats: DataFrame, out_dir: str) -> None:
 
 def write_json_lines(df: DataFrame, out_dir: str) -> None:
     """JSON lines with null fields written explicitly."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(out_dir)
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(out_dir)
 
 
 def read_table_dir(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

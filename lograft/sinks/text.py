@@ -15,4 +15,4 @@ def record_line(name: str, key: str = "key", value: str = "value") -> Column:
 def write_records_text(df: DataFrame, out_dir: str, name: str | None = None) -> None:
     """Write records as text lines: labelled key and value, or just the values when ``name`` is None."""
     line = record_line(name) if name is not None else F.col("value").cast("string")
-    df.select(line.alias("value")).write.mode("overwrite").text(out_dir)
+    df.select(line.alias("value")).write.mode("errorifexists").text(out_dir)

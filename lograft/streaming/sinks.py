@@ -14,7 +14,11 @@ def batch_path(base: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows to its own folder, replacing a previous attempt of the same batch."""
+    """Write one micro-batch's rows to its own folder ``batch_id=N`` under ``base``.
+
+    Only that batch's folder is replaced, and only when an earlier attempt of
+    the same batch wrote it; this is what makes a replayed batch add nothing.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -21,7 +21,7 @@ def test_publish_access_log_replaces_only_written_days(spark, tiny_dir, scratch)
     assert len(stored_rows) == expect.count()
     days = sorted(r.day for r in expect.select("day").distinct().collect())
     one_day = lines.where(F.substring("value", 1, 10) == F.lit(f"{days[0][:4]}-{days[0][4:6]}-{days[0][6:]}"))
-    publish_access_log(one_day, ranges, clean_dir, bad_dir)
+    publish_access_log(one_day, ranges, clean_dir, f"{scratch}/quarantine-rerun")
     again = read_table_dir(spark, clean_dir).withColumn("day", F.col("day").cast("string"))
     assert sorted(again.collect()) == stored_rows
     rejects = read_table_dir(spark, bad_dir)
