@@ -131,14 +131,17 @@ def video_traffic(clean: DataFrame) -> DataFrame:
 
 
 def top_content_by_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per day for every video, most visited first."""
     return video_visits(access_log_clean(spark, data_dir))
 
 
 def top_content_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three videos by visits for each day and city."""
     return video_visits_by_city(access_log_clean(spark, data_dir))
 
 
 def top_content_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total traffic per day for every video, largest first."""
     return video_traffic(access_log_clean(spark, data_dir))
 
 
@@ -159,6 +162,7 @@ def daily_visitors(clean: DataFrame) -> DataFrame:
 
 
 def agg_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, distinct visitor addresses and traffic per day."""
     return daily_visitors(access_log_clean(spark, data_dir))
 
 
@@ -174,6 +178,7 @@ def top_traffic_contents(clean: DataFrame, n: int = 10) -> DataFrame:
 
 
 def topk_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten contents with the most traffic over the whole log, ranked."""
     return top_traffic_contents(access_log_clean(spark, data_dir))
 
 

@@ -80,6 +80,7 @@ def click_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Course-page clicks parsed from the click topic, one row per kept record."""
     return clean_clicks(click_records(spark, data_dir))
 
 
@@ -90,6 +91,7 @@ def daily_course_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def clicks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per day and course."""
     return daily_course_clicks(click_log_clean(spark, data_dir))
 
 
@@ -108,6 +110,7 @@ def referrer_course_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def clicks_by_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per day, referring host and course."""
     return referrer_course_clicks(click_log_clean(spark, data_dir))
 
 
@@ -120,6 +123,7 @@ def day_report(daily: DataFrame, courses: DataFrame, day: str) -> DataFrame:
 
 
 def clicks_report(spark: SparkSession, data_dir: str, day: str = "20240305") -> DataFrame:
+    """One day's click counters with course names."""
     return day_report(clicks_daily(spark, data_dir), read_table(spark, data_dir, "courses"), day)
 
 
@@ -130,6 +134,7 @@ def drop_blocked(clicks: DataFrame, blocklist: DataFrame) -> DataFrame:
 
 
 def join_anti_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean clicks minus those from blocked addresses."""
     return drop_blocked(click_log_clean(spark, data_dir), read_table(spark, data_dir, "blocklist"))
 
 
@@ -142,6 +147,7 @@ def status_branch(status: str = "status_code") -> F.Column:
 
 
 def branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean clicks labelled ok, not_found or error by status code."""
     return (click_log_clean(spark, data_dir).select("partition", "offset", status_branch().alias("branch"))
             .where(F.col("branch").isNotNull()))
 
@@ -165,6 +171,7 @@ def counters_for_all(daily: DataFrame, courses: DataFrame, first_day: dt.date,
 
 
 def counter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click counters for every known course and day of the period, zero where none."""
     return counters_for_all(clicks_daily(spark, data_dir), read_table(spark, data_dir, "courses"),
                             dt.date(2024, 3, 1), dt.date(2024, 3, 14))
 
@@ -177,6 +184,7 @@ def click_messages(clicks: DataFrame) -> DataFrame:
 
 
 def sink_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean clicks as outgoing records keyed by course with compact JSON values."""
     return click_messages(click_log_clean(spark, data_dir))
 
 

@@ -235,6 +235,7 @@ def project_to_v2(rows: DataFrame) -> DataFrame:
 
 
 def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment rows of schema versions 1 and 2 projected onto version 2."""
     return project_to_v2(envelope_ingest(spark, data_dir))
 
 

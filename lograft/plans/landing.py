@@ -35,6 +35,7 @@ def clean_video_lines(lines: DataFrame) -> DataFrame:
 
 
 def video_metadata_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Video metadata lines with enough fields, categories without spaces and related ids joined by '&'."""
     return clean_video_lines(_folder_lines(spark, data_dir, "video/"))
 
 
@@ -58,6 +59,7 @@ def observed_clean(lines: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def etl_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines read, kept and dropped by the video metadata clean."""
     return clean_counters(_folder_lines(spark, data_dir, "video/"))
 
 
@@ -70,6 +72,7 @@ def video_categories(clean: DataFrame) -> DataFrame:
 
 
 def udtf_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per video and category piece of the cleaned category field."""
     return video_categories(video_metadata_clean(spark, data_dir))
 
 
@@ -87,6 +90,7 @@ def subscriber_traffic(lines: DataFrame) -> DataFrame:
 
 
 def traffic_by_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload, download and total bytes per phone number."""
     return subscriber_traffic(_folder_lines(spark, data_dir, "flows/"))
 
 
@@ -101,6 +105,7 @@ def top_ads(lines: DataFrame, top: int = 3) -> DataFrame:
 
 
 def top_ads_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three ads by clicks in each province."""
     return top_ads(_folder_lines(spark, data_dir, "ads/"))
 
 
@@ -113,6 +118,7 @@ def file_listing(lines: DataFrame) -> DataFrame:
 
 
 def scan_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file with its folder, line count and byte length."""
     return file_listing(read_table(spark, data_dir, _LANDING))
 
 
@@ -126,6 +132,7 @@ def packed_files(lines: DataFrame) -> DataFrame:
 
 
 def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file packed as one row of path and whole content, by folder."""
     return packed_files(read_table(spark, data_dir, _LANDING))
 
 
@@ -158,6 +165,7 @@ def state_change_timeline(lines: DataFrame, topic: str, start: dt.datetime, end:
 
 
 def log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timed, tagged state-change lines of one topic in a time range, in timeline order."""
     utc = dt.timezone.utc
     return state_change_timeline(_folder_lines(spark, data_dir, "statechange/"), "page_views",
                                  dt.datetime(2024, 3, 2, tzinfo=utc),

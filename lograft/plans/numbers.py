@@ -23,6 +23,7 @@ def key_statistics(rows: DataFrame) -> DataFrame:
 
 
 def keyed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, maximum, sum, count, range and mean of the values of each numeric key."""
     return key_statistics(numbers(topic_records(spark, data_dir, "smoke_numbers", columns=["ts", "key", "value"])))
 
 

@@ -93,6 +93,7 @@ def views_per_minute(views: DataFrame) -> DataFrame:
 
 
 def window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views per user in one-minute tumbling windows of event time."""
     return views_per_minute(_views(spark, data_dir))
 
 
@@ -103,6 +104,7 @@ def views_since(views: DataFrame, start: dt.datetime) -> DataFrame:
 
 
 def window_landmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views per page since a fixed start time."""
     return views_since(_views(spark, data_dir), dt.datetime(2024, 3, 8, tzinfo=dt.timezone.utc))
 
 
@@ -113,6 +115,7 @@ def fetch_windows(windows: DataFrame, user: str, first_start: dt.datetime, last_
 
 
 def state_window_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One user's one-minute view counts for windows starting in a time range."""
     utc = dt.timezone.utc
     return fetch_windows(window_tumbling(spark, data_dir), "u99900001",
                          dt.datetime(2024, 3, 2, tzinfo=utc), dt.datetime(2024, 3, 2, 23, 59, tzinfo=utc))
@@ -212,6 +215,7 @@ def running_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def window_running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running sum and maximum of click counts per user, one row per record."""
     return running_clicks(_clicks(spark, data_dir))
 
 

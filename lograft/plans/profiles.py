@@ -74,6 +74,7 @@ def profile_change_stream(changes: DataFrame) -> DataFrame:
 
 
 def table_to_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profile change with the region it replaces and the region it sets."""
     return profile_change_stream(profile_changes(spark, data_dir))
 
 
@@ -86,6 +87,7 @@ def users_per_region(changes: DataFrame) -> DataFrame:
 
 
 def table_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users currently in each region, listing regions that emptied with zero."""
     return users_per_region(profile_changes(spark, data_dir))
 
 
@@ -120,6 +122,7 @@ def clicks_per_cohort(changes: DataFrame) -> DataFrame:
 
 
 def table_group_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current total clicks per user cohort, kept with an adder and a subtractor as users' counts change."""
     return clicks_per_cohort(click_changes(spark, data_dir))
 
 
@@ -135,6 +138,7 @@ def region_profile_stats(changes: DataFrame) -> DataFrame:
 
 
 def table_group_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live users and mean profile time per region, kept with initializer, adder and subtractor."""
     return region_profile_stats(profile_changes(spark, data_dir))
 
 
@@ -149,14 +153,17 @@ def _profile_and_click_tables(spark: SparkSession, data_dir: str) -> tuple[DataF
 
 
 def join_table_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users live in both the profile table and the click-count table, with region and clicks."""
     return join_tables(*_profile_and_click_tables(spark, data_dir), "inner")
 
 
 def join_table_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live profile with its user's current click count, when there is one."""
     return join_tables(*_profile_and_click_tables(spark, data_dir), "left")
 
 
 def join_table_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users live in either table, with whichever side is present."""
     return join_tables(*_profile_and_click_tables(spark, data_dir), "full")
 
 
@@ -168,6 +175,7 @@ def key_range_read(table: DataFrame, key: str, low: str, high: str) -> DataFrame
 
 
 def state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A key-range read of the current profile table, with the table's size."""
     return key_range_read(table_latest(spark, data_dir).select("user", "region"), "user", "u000", "u001~")
 
 

@@ -27,6 +27,7 @@ def latest_per_pair(ratings: DataFrame) -> DataFrame:
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest rating of each meal, all ties kept."""
     return latest_per_pair(read_table(spark, data_dir, "meal_ratings"))
 
 
@@ -49,6 +50,7 @@ def mean_rating_per_meal(latest: DataFrame) -> DataFrame:
 
 
 def agg_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean of numeric latest ratings per meal."""
     return mean_rating_per_meal(latest_ratings(spark, data_dir))
 
 

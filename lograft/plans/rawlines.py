@@ -34,6 +34,7 @@ def line_chunks(lines: DataFrame, n: int = 1000) -> DataFrame:
 
 
 def scan_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log file's lines grouped into chunks of 1000 with byte offsets and sizes."""
     return line_chunks(read_table(spark, data_dir, "access_log"), 1000)
 
 

@@ -40,6 +40,7 @@ def compact(log: DataFrame, delete_horizon: dt.datetime) -> DataFrame:
 
 
 def log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record log compacted to the newest record per key, expired deletions dropped."""
     horizon = dt.datetime(2024, 3, 13, tzinfo=dt.timezone.utc)
     return compact(topic_records(spark, data_dir), horizon)
 
@@ -61,6 +62,7 @@ def retain(log: DataFrame, as_of: dt.datetime, max_age: dt.timedelta, max_bytes:
 
 
 def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records kept by age and by the size of each partition's newest records."""
     return retain(topic_records(spark, data_dir), dt.datetime(2024, 3, 15, tzinfo=dt.timezone.utc),
                   dt.timedelta(days=7), 1_000_000)
 
@@ -74,6 +76,7 @@ def offsets(log: DataFrame, at: dt.datetime) -> DataFrame:
 
 
 def log_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First offset, end offset and first offset at or after a time, per partition."""
     return offsets(topic_records(spark, data_dir, columns=["ts"]), dt.datetime(2024, 3, 8, tzinfo=dt.timezone.utc))
 
 
@@ -91,6 +94,7 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def log_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Committed offset and lag of each consumer group per partition it reads."""
     return consumer_lag(topic_records(spark, data_dir, columns=[]), read_table(spark, data_dir, "consumer_commits"))
 
 
@@ -103,6 +107,7 @@ def mirror(log: DataFrame, include: str, exclude: str, prefix: str = "mirror.")
 
 
 def log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of chosen topics mirrored under 'mirror.' names with key, value and time kept."""
     return mirror(topic_records(spark, data_dir), "user_.*|page_views|course_clicks", ".*_clicks")
 
 
@@ -116,6 +121,7 @@ def offset_gaps(log: DataFrame) -> DataFrame:
 
 
 def log_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps between neighbouring offsets in each partition."""
     return offset_gaps(topic_records(spark, data_dir, columns=[]))
 
 

@@ -101,6 +101,7 @@ def lines_with_headers(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def join_shuffle_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct order line with its order header's location and date."""
     orders = read_table(spark, data_dir, "stock_orders")
     lines = read_table(spark, data_dir, "stock_details").distinct()
     return lines_with_headers(orders, lines)
@@ -124,6 +125,7 @@ def cogroup_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order number, its header dates and its line numbers side by side."""
     return cogroup_orders(read_table(spark, data_dir, "stock_orders"),
                           read_table(spark, data_dir, "stock_details"))
 
@@ -135,6 +137,7 @@ def orders_without_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def set_subtract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order headers that have no order lines."""
     return orders_without_lines(read_table(spark, data_dir, "stock_orders"),
                                 read_table(spark, data_dir, "stock_details"))
 
@@ -146,6 +149,7 @@ def lines_in_order(lines: DataFrame) -> DataFrame:
 
 
 def sort_secondary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's lines as an array sorted by line number."""
     return lines_in_order(read_table(spark, data_dir, "stock_details"))
 
 

@@ -17,6 +17,7 @@ def count_words(texts: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every lower-cased word over all documents."""
     return count_words(read_table(spark, data_dir, "documents").select("text"))
 
 
