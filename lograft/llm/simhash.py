@@ -81,20 +81,21 @@ def fingerprints(docs: DataFrame, shingle: int = 4, seed: int = 42) -> DataFrame
 
 
 def _cells(levels: int, radius: int) -> Column:
-    """The cells, as an array of ``(cell, home)``, that a slice's value lives in (home) or can have links to."""
-    cells = F.array(F.struct(F.lit(0).alias("cell"), F.lit(True).alias("home")))
-    for point in VANTAGE_POINTS[:levels]:
-        distance = F.bit_count(F.col("value").bitwiseXOR(F.lit(point)))
-        outside = distance > SPLIT_AT
-        near_border = distance.between(SPLIT_AT + 1 - radius, SPLIT_AT + radius)
+    """Twice the number of each cell that the slice ``value`` can have links to, plus one for the cell it lives in."""
+    def halve(cells: Column, point: Column) -> Column:
+        distance = F.bit_count(F.col("value").bitwiseXOR(point))
+        outer = (distance > SPLIT_AT).cast("int")
+        at_border = distance.between(SPLIT_AT + 1 - radius, SPLIT_AT + radius)
 
-        def side(c, outer, home):
-            return F.struct((c["cell"] * 2 + outer.cast("int")).alias("cell"), (c["home"] & F.lit(home)).alias("home"))
+        def halves(c: Column) -> Column:
+            home = c.bitwiseAND(F.lit(1))
+            own, other = (c - home) * 2 + outer * 2 + home, (c - home) * 2 + (1 - outer) * 2
+            return F.when(at_border, F.array(own, other)).otherwise(F.array(own))
 
-        own = F.transform(cells, lambda c, o=outside: side(c, o, True))
-        other = F.transform(cells, lambda c, o=outside: side(c, ~o, False))
-        cells = F.when(near_border, F.concat(own, other)).otherwise(own)
-    return cells
+        return F.flatten(F.transform(cells, halves))
+
+    points = F.array(*map(F.lit, VANTAGE_POINTS[:levels])).cast("array<int>")
+    return F.aggregate(points, F.array(F.lit(1)), halve)
 
 
 class _Forest:
@@ -146,12 +147,14 @@ def links(representatives: DataFrame, max_distance: int = 4, cell_size: int = 1
     fingerprint.  Cells are made smaller as their number grows, about ``cell_size`` each.
     """
     radius = max_distance // SLICES
+    representatives = representatives.where("doc_id is not null")
     cells = max(1, representatives.count() / cell_size)
     levels = min(len(VANTAGE_POINTS), int(np.ceil(np.log2(cells))))
     value = F.expr(f"cast(shiftrightunsigned(fingerprint, slice * {SLICE_BITS}) & {(1 << SLICE_BITS) - 1} as int)")
     dealt = (representatives.withColumn("slice", F.explode(F.array(*map(F.lit, range(SLICES)))))
              .withColumn("value", value).withColumn("at", F.explode(_cells(levels, radius)))
-             .select("slice", "at.cell", "at.home", "doc_id", "fingerprint"))
+             .select("slice", F.expr("at div 2").alias("cell"), F.expr("at % 2 = 1").alias("home"),
+                     "doc_id", "fingerprint"))
 
     def search(table: pa.Table) -> pa.Table:
         bits = table["fingerprint"].to_numpy().view(np.uint64)
@@ -172,6 +175,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
     smallest ``doc_id`` reachable over links, the document's own included.
     Null and empty texts have fingerprint 0 and are linked like any other; a
     repeated row is returned as often as it occurs; other columns are ignored.
+    A row without ``doc_id`` is grouped by its exact fingerprint only.
     """
     folder = shared_folder(docs.sparkSession, "simhash")
     prints = stored(fingerprints(docs, shingle), folder, "fingerprints")
