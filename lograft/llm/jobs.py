@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from lograft.llm import simhash
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lograft.llm import language, multiset_hash, packing, simhash, token_store
+from lograft.llm.storage import shared_folder
 from lograft.sources.tables import table_path
 
 
@@ -12,6 +16,43 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def _ids_crc32() -> Column:
+    return F.crc32("ids").alias("ids_crc32")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents into token files and read them back: where each starts, its length and checksum."""
+    folder = shared_folder(spark, "tokens")
+    files = token_store.save_documents(_table(spark, data_dir, "documents"), _vocabulary(), folder, end_id=0)
+    return token_store.load_documents(files).select(
+        "doc_id", "start", F.expr("cast(length(ids) div 4 as bigint)").alias("n_tokens"), _ids_crc32())
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of up to 2048 tokens: one row per piece of a document."""
+    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), _vocabulary(), end_id=1, size=2048)
+    return pieces.select("doc_id", "start", F.expr("cast(length(ids) div 4 as bigint)").alias("length"),
+                         _ids_crc32(), "doc_tokens", "sequence_id", "offset")
+
+
+def edited_document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraph-sum fingerprints of all documents and of their edited versions, with how alike they are."""
+    return multiset_hash.edited_fingerprints(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by centroids learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language.learn(docs.where(~held_out))
+    return language.identify(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")

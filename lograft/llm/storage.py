@@ -36,7 +36,7 @@ def create_file(folder: str, suffix: str):
     uri = f"{folder}/{uuid.uuid4().hex}{suffix}"
     store, path = pyarrow.fs.FileSystem.from_uri(uri)
     store.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    return uri, store.open_output_stream(path)
+    return uri, store.open_output_stream(path, compression=None)
 
 
 def open_file(uri: str):
