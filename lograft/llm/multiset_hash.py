@@ -123,16 +123,22 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     counts as empty; repeated rows are returned as often as they occur; other columns are ignored.
     """
     quarter = F.expr("n_chars div 4").cast("int")
-    rows = (with_next_document(docs).withColumn("n_chars", F.length("text").cast("bigint"))
-            .withColumn("edited", F.concat(F.left("text", (F.col("n_chars") - quarter).cast("int")),
-                                           F.left(F.coalesce("next_text", F.lit("")), quarter))))
+    rows = with_next_document(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    rows = (rows.withColumn("kept", F.left("text", (F.col("n_chars") - quarter).cast("int")))
+            .withColumn("new", F.left(F.coalesce("next_text", F.lit("")), quarter))
+            .withColumn("edited_sha256", F.sha2(F.concat("kept", "new"), 256)))
+    # The edit leaves all lines before the one it cuts: their sum is computed once and serves both versions.
+    cut_line = F.substring_index("kept", "\n", -1)
+    same = F.length("kept") - F.length(cut_line)
+    parts = F.array(F.when(same > 0, F.left("kept", same - 1)), F.substring("text", same + 1, F.length("text")),
+                    F.concat(cut_line, "new"))
     facts = ["_group", "_place", "_guest", "doc_id", "n_chars", "edited_sha256"]
-    versions = rows.withColumn("edited_sha256", F.sha2("edited", 256)).select(
-        *facts, F.posexplode(F.array("text", "edited")).alias("_version", "_text"))
-    prints = fingerprint(versions, [*facts, "_version"], "_text")
-    both = prints.groupBy(*facts).agg(
-        F.max(F.when(F.col("_version") == 0, F.col("fingerprint"))).alias("own"),
-        F.max(F.when(F.col("_version") == 1, F.col("fingerprint"))).alias("edited"))
+    prints = fingerprint(rows.select(*facts, F.posexplode(parts).alias("_part", "_text")).where(
+        "_text is not null"), [*facts, "_part"], "_text")
+    shared, old, new = (F.max(F.when(F.col("_part") == i, F.col("fingerprint"))) for i in range(3))
+    both = prints.groupBy(*facts).agg(shared.alias("shared"), old.alias("old"), new.alias("new")).select(
+        *facts, *[F.coalesce(plus(F.col("shared"), F.col(part)), F.col(part)).alias(name)
+                  for part, name in (("old", "own"), ("new", "edited"))])
     after = Window.partitionBy("_group").orderBy("_place")
     return both.withColumn("next", F.lead("own").over(after)).where(~F.col("_guest")).select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),

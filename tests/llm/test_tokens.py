@@ -62,10 +62,10 @@ def test_damaged_frame_is_noticed():
     out = io.BytesIO()
     token_store.write_tokens(out, [(1, np.arange(50)), (2, np.arange(50, 90))], 2)
     data = bytearray(out.getvalue())
-    (_, _, first), _ = token_store.read_tokens(io.BytesIO(data))
-    assert first.tolist() == list(range(50))
-    at = data.index(bytes([60, 0, 61, 0]))
-    data[at] ^= 1
+    assert [ids.tolist() for _, _, ids in token_store.read_tokens(io.BytesIO(data))] == [list(range(50)), list(range(50, 90))]
+    frames = np.frombuffer(data[-9 - 3 * 12:-9], token_store.FRAME).copy()
+    frames["checksum"][1] ^= 1
+    data[-9 - 3 * 12:-9] = frames.tobytes()
     with pytest.raises(ValueError, match="document 2"):
         list(token_store.read_tokens(io.BytesIO(data)))
 
