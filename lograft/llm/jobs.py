@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lograft.llm import language, multiset_hash, packing, simhash, token_store
+from lograft.llm import credentials, decontamination, language, multiset_hash, packing, simhash, token_store
 from lograft.llm.storage import shared_folder
 from lograft.sources.tables import table_path
 
@@ -24,6 +25,10 @@ def _ids_crc32() -> Column:
     return F.crc32("ids").alias("ids_crc32")
 
 
+def _of_kind(kind: str) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == kind
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"))
@@ -56,3 +61,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.learn(docs.where(~held_out))
     return language.identify(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole but for a few edits, with the item and its edit distance."""
+    return decontamination.leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of the strong findings, and the spans of all findings."""
+    found = credentials.find_secrets(_table(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("strong", _of_kind(kind))).cast("bigint").alias(f"n_{kind}")
+              for kind in credentials.STRONG]
+    every = F.array_sort(F.concat("strong", "linked"), lambda a, b: F.when(a["start"] < b["start"], -1).when(
+        a["start"] > b["start"], 1).when(a["end"] < b["end"], -1).when(a["end"] > b["end"], 1).otherwise(0))
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("strong")), 256).alias("base_sha256"),
+                        listed(every).alias("spans"))

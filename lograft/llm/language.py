@@ -134,3 +134,14 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         run, "doc_id bigint, lang_pred string, score double, rejected boolean")
+
+
+def in_known_language(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs(text, ...)`` that the model does not reject, with all their columns."""
+    ship_package(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([not model.predict(t.as_py())[2] for t in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
