@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lograft.llm import credentials, decontamination, language, multiset_hash, packing, simhash, token_store
+from lograft.llm import (credentials, decontamination, html_text, language, multiset_hash, packing, simhash, token_store,
+                         toxicity, warc)
 from lograft.llm.storage import shared_folder
 from lograft.sources.tables import table_path
 
@@ -25,6 +26,11 @@ def _ids_crc32() -> Column:
     return F.crc32("ids").alias("ids_crc32")
 
 
+def _draw(modulus: int) -> Column:
+    """The fold of a document among ``modulus``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
 def _of_kind(kind: str) -> Callable[[Column], Column]:
     return lambda span: span["kind"] == kind
 
@@ -57,7 +63,7 @@ def edited_document_fingerprints(spark: SparkSession, data_dir: str) -> DataFram
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by centroids learned from four fifths of the labelled ones."""
     docs = _table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = _draw(5) == 0
     model = language.learn(docs.where(~held_out))
     return language.identify(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")
@@ -81,3 +87,25 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         a["start"] > b["start"], 1).when(a["end"] < b["end"], -1).when(a["end"] > b["end"], 1).otherwise(0))
     return found.select("doc_id", *counts, F.sha2(listed(F.col("strong")), 256).alias("base_sha256"),
                         listed(every).alias("spans"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, learned from two thirds of the labelled ones."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    machine = toxicity.learn(docs, labels.where(_draw(3) != 1))
+    return toxicity.score(docs, machine).select(
+        "doc_id", F.coalesce(_draw(3) == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without what surrounds the article."""
+    pages = _table(spark, data_dir, "pages")
+    return html_text.extract(pages, html_text.learn_tag_costs(pages)).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all web pages, each payload once, and read every capture back through the index."""
+    index = warc.write_archive(_table(spark, data_dir, "pages"), shared_folder(spark, "archive"))
+    return warc.read_captures(warc.captures(index)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -17,9 +17,13 @@ import numpy as np
 from tokenizers import Tokenizer
 
 _WORD = re.compile(r"\s*\S+|\s+")
-#: Python counts these among white space, the tokenizer's patterns do not; texts with them are encoded in one go.
-_UNSURE = re.compile("[\x1c-\x1f᠎]")
+#: White space other than spaces and line ends, and what only Python or only the tokenizer counts as white space.
+_RARE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: Texts with these are encoded in one go.
+_UNSURE = re.compile("[\x1c-\x1f\u180e]")
 _PUNCTUATION = ".,;:!?"
+#: Marks a word that has no space before it.
+_FIRST = "\x1f"
 
 
 class Encoder:
@@ -29,7 +33,7 @@ class Encoder:
     ``remembered`` distinct words stay in memory: the common ones come early.
     """
 
-    def __init__(self, path: str, remembered: int = 1 << 19):
+    def __init__(self, path: str, remembered: int = 1 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -38,42 +42,50 @@ class Encoder:
         for token, i in self.tokenizer.get_vocab().items():
             self.widths[i] = len(token)
         self.remembered = remembered
-        self.words: dict[str, bytes] = {mark: self._encode(mark) for mark in _PUNCTUATION}
+        self.marks = {mark: self._encode(mark) for mark in _PUNCTUATION}
+        self.words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
 
     def _learn(self, new: list[str], known: dict[str, bytes]) -> None:
-        """Add the ids of ``new`` words to ``known``."""
-        cut = {w: w[:-1] for w in new if w[-1] in _PUNCTUATION and w[-2:-1].isalpha()}
-        stems = dict.fromkeys(w for w in (cut.get(w, w) for w in new) if w not in known)
+        """Add the ids of ``new`` words, each with the space or line end before it, to ``known``."""
+        cut = {w: w[:-1] for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()}
+        stems = [w for w in dict.fromkeys(cut.get(w, w) for w in new) if w not in known]
+        spelled = [w[1:] if w[:1] == _FIRST else w if w[:1] == "\n" else " " + w for w in stems]
         # Words that start with white space and end without it can be encoded side by side.
-        joined = [w for w in stems if w[0].isspace() and not w[-1].isspace()]
+        joined = [(w, s) for w, s in zip(stems, spelled) if s and s[0] in " \n" and not s[-1].isspace()]
         if joined:
-            ids = np.frombuffer(self._encode("".join(joined)), self.dtype)
-            ends = np.cumsum([len(w.encode()) for w in joined])
+            text = "".join(s for _, s in joined)
+            ids = np.frombuffer(self._encode(text), self.dtype)
+            ends = np.cumsum([len(s) if s.isascii() else len(s.encode()) for _, s in joined])
             at = np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1
             data, at = ids.tobytes(), (at * self.dtype.itemsize).tolist()
-            known.update((w, data[i:j]) for w, i, j in zip(joined, [0, *at], at))
-        for w in stems:
+            known.update((w, data[i:j]) for (w, _), i, j in zip(joined, [0, *at], at))
+        for w, s in zip(stems, spelled):
             if w not in known:
-                known[w] = self._encode(w)
+                known[w] = self._encode(s)
         for w, stem in cut.items():
-            known[w] = known[stem] + known[w[-1]]
+            known[w] = known[stem] + self.marks[w[-1]]
 
     def __call__(self, text: str | None) -> np.ndarray:
         """The ids of one text; none for a null or empty text."""
         if not text:
             return np.empty(0, self.dtype)
-        if _UNSURE.search(text):
+        if not (_RARE.search(text) or any(pair in text for pair in ("  ", " \n", "\n ", "\n\n"))):
+            words = text.replace("\n", " \n").split(" ")  # those without a line end have a space before them
+            words[0] = _FIRST + words[0]
+        elif _UNSURE.search(text):
             return np.frombuffer(self._encode(text), self.dtype)
-        words = _WORD.findall(text)
+        else:
+            words = [w if w[0] == "\n" else w[1:] if w[0] == " " and w[1:2] != "\n" else _FIRST + w
+                     for w in _WORD.findall(text)]
         known = self.words
         try:
             data = b"".join(map(known.__getitem__, words))
         except KeyError:
             if len(known) >= self.remembered:
-                known = {w: known[w] for w in {*words, *_PUNCTUATION} if w in known}
+                known = {w: known[w] for w in {*words} if w in known}
             self._learn([w for w in dict.fromkeys(words) if w not in known], known)
             data = b"".join(map(known.__getitem__, words))
         return np.frombuffer(data, self.dtype)
