@@ -3,11 +3,13 @@
 Jobs that write intermediate tables, stream checkpoints or published outputs
 need a folder every executor can reach.  A cluster names it in
 ``spark.checkpoint.dir``; :func:`work_dir` always derives folders from that
-setting and only falls back to a caller-supplied base when it is unset.
+setting; only a session that runs in a single process may do without it.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,8 +66,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder below the shared checkpoint folder."""
     root = checkpoint_root(spark)
     if root is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write state need a shared folder")
+        if not re.fullmatch(r"local(\[[^,]*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write state need a shared folder")
+        # One process runs everything, so its own temporary folder is shared by all tasks.
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="lograft-"))
     return f"{root.rstrip('/')}/lograft/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -77,7 +82,6 @@ def ship_package(spark: SparkSession) -> None:
     """
     import os
     import shutil
-    import tempfile
 
     if getattr(spark, "_lograft_shipped", False):
         return

@@ -14,16 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lograft.plans.access import clean_access_log, rejected_access_lines
 from lograft.sources.tables import SCHEMAS
-from lograft.streaming.sinks import write_batch
+from lograft.streaming.sinks import file_stream_reader, write_batch
 
 
-def access_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(SCHEMAS["access_log"])
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+def access_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return file_stream_reader(spark, files_per_batch).schema(SCHEMAS["access_log"]).parquet(landing_dir)
 
 
 def start_access_clean(spark: SparkSession, landing_dir: str, ranges: DataFrame, out_dir: str,
-                       quarantine_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
+                       quarantine_dir: str, checkpoint_dir: str, files_per_batch: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Start the streaming clean; with ``available_now`` it stops after the files present now."""
     def run(batch: DataFrame, batch_id: int) -> None:

@@ -10,16 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from lograft.plans.clicks import CLEAN_COLUMNS, drop_blocked
 from lograft.plans.pageviews import JOIN_COLUMNS, page_views, user_clicks
 from lograft.plans.words import count_words
-from lograft.streaming.records import clean_click_stream, deduplicated
-from lograft.streaming.sinks import batch_writer, latest_updates
-from lograft.streaming.state import start_append
+from lograft.streaming.records import click_records, kept_clicks, start_rows
+from lograft.streaming.sinks import batch_writer, file_stream_reader, latest_updates
+from lograft.streaming.state import deduplicated_within, start_append
 
 
 def start_unblocked_clicks(records: DataFrame, blocklist: DataFrame, out_dir: str, checkpoint_dir: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Clean clicks of a record stream minus blocked addresses (a static table), to a file sink."""
-    clicks = clean_click_stream(records).select(*CLEAN_COLUMNS)
-    return start_append(drop_blocked(clicks, blocklist), out_dir, checkpoint_dir, available_now)
+    """Clean clicks of a record stream minus blocked addresses (a static table)."""
+    def unblocked(fresh: DataFrame) -> DataFrame:
+        return drop_blocked(kept_clicks(fresh).select(*CLEAN_COLUMNS), blocklist)
+
+    return start_rows(click_records(records), unblocked, out_dir, checkpoint_dir, available_now)
 
 
 def window_join_stream(records: DataFrame, within_s: int = 10, lateness: str = "3 hours") -> DataFrame:
@@ -28,9 +30,9 @@ def window_join_stream(records: DataFrame, within_s: int = 10, lateness: str = "
     Both sides carry a watermark on their event time, and the time-range
     condition lets Spark drop join state once no future row can match.
     """
-    views = deduplicated(page_views(records.where(F.col("topic") == "page_views")), lateness, "event_time")
+    views = deduplicated_within(page_views(records.where(F.col("topic") == "page_views")), lateness, "event_time")
     clicks = user_clicks(records.where(F.col("topic") == "user_clicks")).withColumnRenamed("ts", "click_time")
-    clicks = deduplicated(clicks, lateness, "click_time")
+    clicks = deduplicated_within(clicks, lateness, "click_time")
     v = views.select("user", F.col("partition").alias("pv_partition"), F.col("offset").alias("pv_offset"),
                      "page", "event_time")
     c = clicks.select(F.col("user").alias("c_user"), F.col("partition").alias("click_partition"),
@@ -47,9 +49,9 @@ def start_window_join(records: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def start_word_count(spark: SparkSession, text_dir: str, out_dir: str, checkpoint_dir: str,
-                     files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                     files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Running word counts over text files as they land; updated counts are upserted per batch."""
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(text_dir)
+    lines = file_stream_reader(spark, files_per_batch).text(text_dir)
     counts = count_words(lines, "value")
     w = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir, lambda b: b))
          .option("checkpointLocation", checkpoint_dir))

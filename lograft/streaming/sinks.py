@@ -7,6 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader whose batches take every waiting file, or at most ``files_per_batch``."""
+    reader = spark.readStream
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def batch_path(base: str, batch_id: int) -> str:
@@ -43,8 +50,10 @@ def summed_counters(spark: SparkSession, base: str, keys: list[str], value: str)
     return read_batches(spark, base).groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
 
 
-def latest_updates(spark: SparkSession, base: str, keys: list[str]) -> DataFrame:
-    """Upsert table from per-batch updates: each key's row from its latest batch."""
+def latest_updates(spark: SparkSession, base: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """Upsert table from per-batch updates: each key's row from its latest batch, or latest ``before`` a batch."""
     rows = read_batches(spark, base)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "batch_id")

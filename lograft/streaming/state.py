@@ -19,8 +19,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lograft.functions.text import to_long_strict
 from lograft.plans.pageviews import page_views
-from lograft.streaming.records import deduplicated
-from lograft.streaming.sinks import batch_writer, latest_updates
+from lograft.sources.records import RECORD_ID
+from lograft.streaming.sinks import batch_writer, latest_updates, write_batch
 
 
 def _rows(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
@@ -31,6 +31,15 @@ def _rows(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
 
 
+def deduplicated_within(records: DataFrame, delay: str, time_col: str) -> DataFrame:
+    """Drop copies of a record (same topic, partition and offset), and records later than ``delay``.
+
+    For streams whose feature is a bound on lateness: the watermark on
+    ``time_col`` serves their later stateful steps too.
+    """
+    return records.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(RECORD_ID)
+
+
 def windowed_view_counts(views: DataFrame, size: str = "1 minute") -> DataFrame:
     """Views per user and tumbling window of a stream watermarked on ``event_time``.
 
@@ -46,7 +55,7 @@ def windowed_view_counts(views: DataFrame, size: str = "1 minute") -> DataFrame:
 def start_late_window_counts(records: DataFrame, out_dir: str, checkpoint_dir: str, size: str = "1 minute",
                              retention: str = "2 hours", available_now: bool = True) -> StreamingQuery:
     """Stream page-view window counts in update mode into a replay-safe upsert folder."""
-    views = deduplicated(page_views(records.where(F.col("topic") == "page_views")), retention, "event_time")
+    views = deduplicated_within(page_views(records.where(F.col("topic") == "page_views")), retention, "event_time")
     counts = windowed_view_counts(views, size)
     w = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir, lambda b: b))
          .option("checkpointLocation", checkpoint_dir))
@@ -85,8 +94,11 @@ def click_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def click_delta_stream(records: DataFrame) -> DataFrame:
-    """Stateful transform over ``user_clicks``: previous count and change per record."""
-    clicks = (deduplicated(records.where((F.col("topic") == "user_clicks") & F.col("key").isNotNull()))
+    """Stateful transform over ``user_clicks``: previous count and change per record, in order of arrival.
+
+    Records may come at any time, so the identities of all of them stay in the state store.
+    """
+    clicks = (records.where((F.col("topic") == "user_clicks") & F.col("key").isNotNull()).dropDuplicates(RECORD_ID)
               .select("partition", "offset", "ts", F.col("key").alias("user"), to_long_strict("value").alias("clicks"))
               .where(F.col("clicks").isNotNull()))
     return clicks.groupBy("user").applyInPandasWithState(
@@ -131,35 +143,40 @@ def _periodic(period_ms: int):
 
 def periodic_view_counts(records: DataFrame, period_ms: int = 60_000, lateness: str = "2 hours") -> DataFrame:
     """Running views per page, emitted once per period of stream (event) time in which the page changed."""
-    views = deduplicated(page_views(records.where(F.col("topic") == "page_views")), lateness, "event_time")
+    views = deduplicated_within(page_views(records.where(F.col("topic") == "page_views")), lateness, "event_time")
     return views.groupBy("page").applyInPandasWithState(
         _periodic(period_ms), PERIODIC_SCHEMA, PERIODIC_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 REGION_COUNT_SCHEMA = "region string, users bigint"
-USER_REGION_STATE = "region string"
+USER_REGION_STATE = "region string, ts timestamp, partition int, offset bigint"
 
 
 def _move_users(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user: emit -1 for the region left and +1 for the region joined."""
+    """Per user: emit -1 for the region left and +1 for the region joined.
+
+    The state holds the last applied record; one that is older, or the same again, moves nobody,
+    but its region is listed with 0.
+    """
     rows = _rows(batches, ["ts", "partition", "offset"])
-    current = state.get[0] if state.exists else None
+    current, *applied = state.get if state.exists else (None, None, None, None)
     out = []
-    for region in rows["region"].tolist():
+    for region, *order in rows[["region", "ts", "partition", "offset"]].itertuples(index=False):
         region = None if pd.isna(region) else region
-        if current is not None:
-            out.append((current, -1))
-        if region is not None:
-            out.append((region, 1))
-        current = region
-    state.update((current,))
+        if applied[0] is not None and tuple(order) <= tuple(applied):
+            out.append((region, 0))
+            continue
+        out += [(current, -1), (region, 1)]
+        current, applied = region, order
+    state.update((current, *applied))
+    out = [(region, users) for region, users in out if region is not None]
     if out:
         yield pd.DataFrame(out, columns=["region", "users"]).astype({"users": "int64"})
 
 
 def region_moves(records: DataFrame) -> DataFrame:
-    """Signed region membership changes from the profile changelog stream."""
-    profiles = deduplicated(records.where((F.col("topic") == "user_profiles") & F.col("key").isNotNull()))
+    """Signed region membership changes from the profile changelog stream, whatever order records come in."""
+    profiles = records.where((F.col("topic") == "user_profiles") & F.col("key").isNotNull())
     changes = profiles.select("partition", "offset", "ts", F.col("key").alias("user"),
                               F.when(F.col("value").isNotNull(), F.get_json_object("value", "$.region")).alias("region"))
     return changes.groupBy("user").applyInPandasWithState(
@@ -168,16 +185,25 @@ def region_moves(records: DataFrame) -> DataFrame:
 
 def start_region_counts(records: DataFrame, out_dir: str, checkpoint_dir: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Stream region membership deltas per batch; the counter table is their sum per region."""
-    def per_batch(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("region").agg(F.sum("users").alias("users"))
-
-    w = (region_moves(records).writeStream.foreachBatch(batch_writer(out_dir, per_batch))
-         .option("checkpointLocation", checkpoint_dir))
+    """Stream the updated number of users of every region that a micro-batch touches."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        moved = batch.groupBy("region").agg(F.sum("users").alias("users"))
+        if batch_id:
+            before = latest_updates(batch.sparkSession, out_dir, ["region"], batch_id)
+            moved = (moved.join(before.withColumnRenamed("users", "before"), "region", "left")
+                     .select("region", (F.col("users") + F.coalesce("before", F.lit(0))).alias("users")))
+        write_batch(moved, out_dir, batch_id)
+
+    w = region_moves(records).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
+def read_region_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current users per region: each region's latest emitted count."""
+    return latest_updates(spark, out_dir, ["region"])
+
+
 def start_append(df: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append a stream's rows to a Parquet file sink (exactly-once with its checkpoint)."""
     w = (df.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir)

@@ -12,7 +12,7 @@ from lograft.session import ship_package
 from lograft.sources.tables import SCHEMAS
 from lograft.streaming import records as rs
 from lograft.streaming import state
-from lograft.streaming.sinks import batch_writer, summed_counters
+from lograft.streaming.sinks import batch_writer
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -43,7 +43,7 @@ def test_click_counters_resume_and_ignore_replays(spark, scratch):
     expect = sorted(daily_course_clicks(clean_clicks(a.unionByName(b).dropDuplicates(["topic", "partition", "offset"])))
                     .collect())
     assert sorted(rs.read_daily_counters(spark, out).collect()) == expect
-    replay = batch_writer(out, daily_course_clicks)
+    replay = batch_writer(f"{out}/rows", daily_course_clicks)
     replay(clean_clicks(b.limit(5)), 0)
     replay(clean_clicks(a), 0)
     assert sorted(rs.read_daily_counters(spark, out).collect()) == expect
@@ -57,7 +57,7 @@ def test_subscription_copies_each_record_once(spark, scratch):
     rs.start_subscription(rs.record_file_stream(spark, landing), "user_.*", out, ck).awaitTermination()
     _land(spark, landing, "f2", rows[10:])
     rs.start_subscription(rs.record_file_stream(spark, landing), "user_.*", out, ck).awaitTermination()
-    got = sorted((r.topic, r.partition, r.offset) for r in rs.read_file_sink(spark, out).collect())
+    got = sorted((r.topic, r.partition, r.offset) for r in rs.read_rows(spark, out).collect())
     assert got == sorted((t, p, o) for t, p, o, *_ in rows if t.startswith("user_"))
 
 
@@ -81,7 +81,7 @@ def test_keyed_state_streams_equal_batch(spark, scratch):
         F.col("key").alias("user"), "ts", "partition", "offset", F.col("value").isNull().alias("deleted"),
         F.get_json_object("value", "$.region").alias("region"), F.lit(None).cast("timestamp").alias("profile_time"))
     expect = sorted((r.region, r.users) for r in users_per_region(ch).collect())
-    assert sorted((r.region, r.users) for r in summed_counters(spark, out1, ["region"], "users").collect()) == expect
+    assert sorted((r.region, r.users) for r in state.read_region_counts(spark, out1).collect()) == expect
     deltas = {r.offset: (r.previous_clicks, r.delta) for r in rs.read_file_sink(spark, out2).collect()}
     last, want = {}, {}
     for _, _, o, _, u, v in clicks:
@@ -89,3 +89,28 @@ def test_keyed_state_streams_equal_batch(spark, scratch):
         want[o] = (prev, None if prev is None else int(v) - prev)
         last[u] = int(v)
     assert deltas == want
+
+
+def test_records_that_arrive_days_late_count_once(spark, scratch):
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/counters", f"{scratch}/ck"
+    rows = [("course_clicks", 0, i, T0 + dt.timedelta(days=i % 5), None, _click(i, 1 + i % 3, minutes=1440 * (i % 5)))
+            for i in range(40)]
+    for start in (30, 15, 0):  # newest first, with some records sent again
+        _land(spark, landing, "f", rows[start:start + 20])
+        rs.start_click_counters(rs.record_file_stream(spark, landing), out, ck).awaitTermination()
+    assert sum(r.clicks for r in rs.read_daily_counters(spark, out).collect()) == 40
+
+
+def test_older_profiles_do_not_move_users(spark, scratch):
+    ship_package(spark)
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/regions", f"{scratch}/ck"
+
+    def profile(offset, minute, region):
+        value = None if region is None else json.dumps({"region": region})
+        return "user_profiles", 0, offset, T0 + dt.timedelta(minutes=minute), f"u{offset % 2}", value
+
+    for rows in ([profile(4, 40, "north"), profile(5, 50, "south")], [profile(2, 20, "east"), profile(4, 40, "north")],
+                 [profile(6, 60, "south"), profile(7, 70, None)]):
+        _land(spark, landing, "f", rows)
+        state.start_region_counts(rs.record_file_stream(spark, landing), out, ck).awaitTermination()
+    assert {r.region: r.users for r in state.read_region_counts(spark, out).collect()} == {"north": 0, "south": 1, "east": 0}
