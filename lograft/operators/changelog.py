@@ -30,16 +30,22 @@ def latest(changes: DataFrame, key: str, order: Sequence[str], values: Sequence[
 
 def merge_upserts(stored: DataFrame | None, changes: DataFrame, key: str, order: Sequence[str],
                   values: Sequence[str], deleted: str = "deleted") -> DataFrame:
-    """Merge a changelog into a stored table (last write wins, deletions remove rows).
+    """Merge a changelog into a stored table: the last record of each key, deletions included.
 
-    The stored table keeps each row's order columns, so merging the same
-    changes again returns the same table.
+    The stored table keeps each record's order columns and its deletion flag, so changes
+    merged again, in any order, return the same table.  :func:`live` reads it.
     """
-    cols = [key, *order, *values]
-    incoming = changes.select(*cols, deleted)
+    cols = [*order, deleted, *values]
+    incoming = changes.select(key, *cols)
     if stored is not None:
-        incoming = stored.select(*cols).withColumn(deleted, F.lit(False)).unionByName(incoming)
-    return latest(incoming, key, order, [*order, *values], deleted)
+        incoming = stored.select(key, *cols).unionByName(incoming)
+    last = F.max_by(F.struct(*cols), F.struct(*order))
+    return incoming.groupBy(key).agg(last.alias("__last")).select(key, "__last.*")
+
+
+def live(stored: DataFrame, deleted: str = "deleted") -> DataFrame:
+    """The rows of a stored upsert table that are not deleted."""
+    return stored.where(~F.col(deleted)).drop(deleted)
 
 
 def filtered_values(value: Column, predicate: Column) -> Column:

@@ -13,12 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lograft.operators.sizing import broadcast_if_small
 
 
 def range_lookup(facts: DataFrame, number_col: str, ranges: DataFrame, lo_col: str,
-                 hi_col: str, keep: list[str], bucket_bits: int = 16,
-                 max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                 hi_col: str, keep: list[str], bucket_bits: int = 16) -> DataFrame:
     """Left-join ``ranges`` columns ``keep`` onto ``facts`` where lo <= number <= hi.
 
     ``number_col`` and the bounds are non-negative bigints; a null number or a
@@ -31,7 +29,6 @@ def range_lookup(facts: DataFrame, number_col: str, ranges: DataFrame, lo_col: s
                                          F.shiftright(F.col(hi_col), shift))).alias("__bucket"),
                     F.col(lo_col).alias("__lo"), F.col(hi_col).alias("__hi"),
                     *[F.col(c) for c in keep]))
-    side = broadcast_if_small(side, max_broadcast_rows)
     probe = facts.withColumn("__bucket", F.shiftright(F.col(number_col), shift))
     cond = ((probe["__bucket"] == side["__bucket"])
             & (probe[number_col] >= side["__lo"]) & (probe[number_col] <= side["__hi"]))

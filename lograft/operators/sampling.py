@@ -11,7 +11,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lograft.operators.sizing import broadcast_if_small
 
 _UNIT = 1 << 53
 
@@ -65,14 +64,13 @@ def bloom_filter(values: DataFrame, value_col: str, m: int, k: int) -> DataFrame
             .groupBy("word").agg(F.bit_or("bit").alias("bits")))
 
 
-def bloom_probe(candidates: DataFrame, value_col: str, words: DataFrame, m: int, k: int,
-                max_broadcast_rows: int = 4_000_000) -> DataFrame:
+def bloom_probe(candidates: DataFrame, value_col: str, words: DataFrame, m: int, k: int) -> DataFrame:
     """Candidates whose ``k`` bits are all set: every member, plus rare false positives."""
     probes = (candidates.where(F.col(value_col).isNotNull())
               .select(value_col, F.explode(_positions(F.col(value_col), m, k)).alias("pos"))
               .select(value_col, (F.col("pos") / 64).cast("bigint").alias("word"),
                       _bit("pos").alias("bit")))
-    hits = probes.join(broadcast_if_small(words, max_broadcast_rows), "word", "left")
+    hits = probes.join(words, "word", "left")
     return (hits.groupBy(value_col)
             .agg(F.bool_and(F.coalesce((F.col("bits").bitwiseAND(F.col("bit"))) != 0,
                                        F.lit(False))).alias("maybe"))

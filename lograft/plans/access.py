@@ -15,9 +15,8 @@ from lograft.functions.net import ipv4_to_long
 from lograft.functions.text import split_fields, to_long_if_digits
 from lograft.functions.times import LOOSE_DATETIME, datetime_from_parts, datetime_parts
 from lograft.operators.ranges import range_lookup
-from lograft.operators.sizing import spread_narrow_input
 from lograft.operators.stages import evaluate_once
-from lograft.sources.tables import read_table
+from lograft.sources.tables import read_spread, read_table
 
 SITE_PREFIX = "http://www.coursesite.example/"
 
@@ -34,7 +33,7 @@ def parse_access_lines(lines: DataFrame, keep: tuple[str, ...] = ("path", "line_
     evaluated once per row.
     """
     keep = tuple(keep)
-    lines = spread_narrow_input(lines.select(*keep, *(() if "value" in keep else ("value",))))
+    lines = lines.select(*keep, *(() if "value" in keep else ("value",)))
     split = lines.select(*keep, *(() if "value" in keep else ("value",)), split_fields("value", "\t").alias("f"))
     fields = split.select(
         *keep, F.size("f").alias("n"), F.get("f", 0).alias("t_txt"),
@@ -94,13 +93,13 @@ def rejected_access_lines(lines: DataFrame) -> DataFrame:
 
 def access_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean visit rows of the ``access_log`` table, cities from ``ip_ranges``."""
-    return clean_access_log(read_table(spark, data_dir, "access_log"),
+    return clean_access_log(read_spread(spark, data_dir, "access_log"),
                             read_table(spark, data_dir, "ip_ranges"))
 
 
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined lines of the ``access_log`` table."""
-    return rejected_access_lines(read_table(spark, data_dir, "access_log"))
+    return rejected_access_lines(read_spread(spark, data_dir, "access_log"))
 
 
 def _videos(spark: SparkSession, data_dir: str) -> DataFrame:

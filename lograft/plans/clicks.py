@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.functions.text import split_fields
 from lograft.functions.times import STRICT_DATETIME, datetime_from_parts, datetime_parts
 from lograft.operators.stages import evaluate_once
-from lograft.operators.sizing import broadcast_if_small
 from lograft.sources.records import topic_records
 from lograft.sources.tables import read_table
 
@@ -116,7 +116,7 @@ def clicks_by_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_report(daily: DataFrame, courses: DataFrame, day: str) -> DataFrame:
     """One day's counters with course names (null for unknown courses)."""
-    names = broadcast_if_small(courses.select(F.col("course_id").alias("cid"), "course_name"), 1_000_000)
+    names = courses.select(F.col("course_id").alias("cid"), "course_name")
     rows = daily.where(F.col("day") == day)
     return (rows.join(names, rows["course_id"] == names["cid"], "left")
             .select("course_id", "course_name", "clicks"))
@@ -129,7 +129,7 @@ def clicks_report(spark: SparkSession, data_dir: str, day: str = "20240305") ->
 
 def drop_blocked(clicks: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Clicks whose ip equals no blocked address exactly."""
-    blocked = broadcast_if_small(blocklist.select("ip").where(F.col("ip").isNotNull()), 5_000_000)
+    blocked = blocklist.select("ip").where(F.col("ip").isNotNull())
     return clicks.join(blocked, "ip", "left_anti").select(*CLEAN_COLUMNS)
 
 
@@ -188,19 +188,33 @@ def sink_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_messages(click_log_clean(spark, data_dir))
 
 
+def next_offsets(spark: SparkSession, log_dir: str, topic: str) -> dict[int, int]:
+    """The first free offset of each partition of ``topic`` in an offline record log; none for a log yet to be written."""
+    try:
+        stored = spark.read.parquet(log_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    last = stored.where(F.col("topic") == topic).groupBy("partition").agg(F.max("offset").alias("last"))
+    return {row.partition: row["last"] + 1 for row in last.collect()}
+
+
 def write_topic(messages: DataFrame, out_dir: str, topic: str, partitions: int = 8) -> None:
     """Append messages to an offline record log ``(topic, partition, offset, ts, key, value)``.
 
-    The partition is a hash of the key; offsets increase within a partition
-    (gaps allowed), as in a record log.
+    The partition is a hash of the key.  Offsets go on from the highest stored
+    one (gaps allowed); only one writer may append to a topic at a time.
     """
+    free = next_offsets(messages.sparkSession, out_dir, topic)
+    starts = F.array(*[F.lit(free.get(p, 0)).cast("bigint") for p in range(partitions)])
     keyed = messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int"))
-    # Rows are ordered inside each task before numbering, so a retried task
-    # assigns the same offsets.
-    (keyed.repartition(partitions, "partition")
+    # A busy partition is written by many tasks.  Rows are ordered inside each
+    # task before numbering, so a retried task assigns the same offsets.
+    (keyed.repartition("partition", F.expr("src_offset div 100000"))
      .sortWithinPartitions("partition", "src_partition", "src_offset")
      .select(F.lit(topic).alias("topic"), "partition",
-             F.monotonically_increasing_id().alias("offset"),
+             (F.get(starts, F.col("partition")) + F.monotonically_increasing_id()).alias("offset"),
              F.current_timestamp().alias("ts"), "key", "value", "src_partition", "src_offset")
      .write.mode("append").partitionBy("topic").parquet(out_dir))
 

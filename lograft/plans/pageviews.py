@@ -57,6 +57,12 @@ def stream_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(F.col("reason").isNull()).select("partition", "offset", "user", "event_time", "ts")
 
 
+def page_view_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views without a usable event time, with the reason, for the quarantine output."""
+    rows = event_times(topic_records(spark, data_dir, "page_views"))
+    return rows.where(F.col("reason").isNotNull()).select("partition", "offset", "user", "value", "ts", "reason")
+
+
 def page_views(records: DataFrame) -> DataFrame:
     """Keyed page views with page and event time; records without a numeric timestamp are dropped."""
     parsed = (records.where(F.col("key").isNotNull())

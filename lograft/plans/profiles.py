@@ -54,7 +54,7 @@ def table_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_profiles(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Merge profile changes into a stored profile table (keeps order columns for idempotence)."""
+    """Merge profile changes into a stored profile table, which remembers order and deletions; read it with ``live``."""
     return merge_upserts(stored, changes, "user", ORDER, ["region", "profile_time"])
 
 
@@ -127,13 +127,14 @@ def table_group_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_profile_stats(changes: DataFrame) -> DataFrame:
-    """Per region: live users and the mean of their profile times (initializer 0, adder, subtractor)."""
+    """Per region: live users and the mean of the profile times they have (initializer 0, adder, subtractor)."""
     ch = (changes.withColumn("ms", F.unix_millis("profile_time"))
           .withColumn("__bucket", _hour_bucket()))
     d = regroup_deltas(ch, "user", ORDER, "__bucket", "region", "ms")
     agg = d.groupBy("region").agg(F.sum("sign").cast("bigint").alias("users"),
-                                  F.sum(F.col("sign") * F.col("ms")).alias("total_ms"))
-    mean = F.when(F.col("users") > 0, F.timestamp_millis((F.col("total_ms") / F.col("users")).cast("bigint")))
+                                  F.sum(F.when(F.col("ms").isNotNull(), F.col("sign"))).alias("timed"),
+                                  F.sum((F.col("sign") * F.col("ms")).cast("decimal(28,0)")).alias("total_ms"))
+    mean = F.when(F.col("timed") > 0, F.timestamp_millis((F.col("total_ms") / F.col("timed")).cast("bigint")))
     return agg.select("region", "users", mean.alias("mean_profile_time"))
 
 
@@ -249,6 +250,7 @@ TABLE_GROUP_AGGREGATE_SQL = _PROFILE_CHANGES_SQL + """
 d AS (SELECT old_region AS region, -1 AS sign, -old_ms AS ms FROM o WHERE old_region IS NOT NULL
       UNION ALL SELECT region, 1, ms FROM o WHERE region IS NOT NULL)
 SELECT region, sum(sign)::BIGINT AS users,
-       CASE WHEN sum(sign) > 0 THEN make_timestamp(CAST(trunc(sum(ms) / sum(sign)) AS BIGINT) * 1000) END
+       CASE WHEN sum(sign) FILTER (ms IS NOT NULL) > 0
+            THEN make_timestamp(CAST(sum(ms) // sum(sign) FILTER (ms IS NOT NULL) AS BIGINT) * 1000) END
          AS mean_profile_time
 FROM d GROUP BY region"""

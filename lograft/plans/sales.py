@@ -11,11 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lograft.operators.sizing import broadcast_if_small
 from lograft.sources.tables import read_table
 
-CALENDAR_MAX_BROADCAST_ROWS = 1_000_000
-
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     orders = read_table(spark, data_dir, "stock_orders").distinct()
@@ -25,7 +22,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
 
 
 def _dated_lines(orders: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    cal = broadcast_if_small(calendar.select("dateid", "theyear"), CALENDAR_MAX_BROADCAST_ROWS)
+    cal = calendar.select("dateid", "theyear")
     dated = orders.select("ordernumber", "dateid").join(cal, "dateid", "inner")
     return dated.join(lines.select("ordernumber", "number", "price", "amount"), "ordernumber", "inner")
 

@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.functions.text import words
-from lograft.operators.sizing import spread_narrow_input
-from lograft.sources.tables import read_table
+from lograft.sources.tables import read_spread
 
 
 def count_words(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Occurrences of each lower-cased word; partial counts are combined map-side."""
-    return (spread_narrow_input(texts.select(text_col)).select(F.explode(words(text_col)).alias("word"))
+    return (texts.select(F.explode(words(text_col)).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every lower-cased word over all documents."""
-    return count_words(read_table(spark, data_dir, "documents").select("text"))
+    return count_words(read_spread(spark, data_dir, "documents").select("text"))
 
 
 WORD_COUNT_SQL = """

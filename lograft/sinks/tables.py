@@ -9,7 +9,10 @@ output given by the caller is ever removed.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lograft.plans.access import clean_access_log, rejected_access_lines
 
@@ -35,9 +38,16 @@ def publish_access_log(lines: DataFrame, ranges: DataFrame, clean_dir: str, quar
     rejects.write.mode("errorifexists").parquet(quarantine_dir)
 
 
-def publish_day_stats(stats: DataFrame, out_dir: str) -> None:
-    """Publish a per-day report; each computed day's rows replace that day's stored rows."""
-    replace_partitions(stats, out_dir, ["day"])
+def publish_day_stats(stats: DataFrame, out_dir: str, days: Iterable[str]) -> None:
+    """Publish a per-day report; the rows of each of the computed ``days`` replace that day's stored rows.
+
+    A computed day without rows is left empty.
+    """
+    days = set(days)
+    replace_partitions(stats.where(F.col("day").isin(*days)), out_dir, ["day"])
+    filled = {row.day for row in stats.select("day").distinct().collect()}
+    for day in sorted(days - filled):
+        stats.drop("day").limit(0).write.mode("overwrite").parquet(f"{out_dir}/day={day}")
 
 
 def write_json_lines(df: DataFrame, out_dir: str) -> None:

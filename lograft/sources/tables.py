@@ -31,6 +31,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for CPU-heavy parsing: spread over all cores where its scan has fewer splits than there are cores.
+
+    Only the scan is planned to find out; no job runs.  Large tables have many more splits and are not shuffled.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``data_dir``, under its declared schema."""
     reader = spark.read

@@ -39,19 +39,32 @@ def test_group_reduce_matches_replay(spark, data_dir):
 
 def test_group_aggregate_matches_replay(spark, data_dir):
     changes = profiles.profile_changes(spark, data_dir)
-    current, users, total = {}, defaultdict(int), defaultdict(int)
+    current, users, total, timed = {}, defaultdict(int), defaultdict(int), defaultdict(int)
     for r in _ordered_changes(changes, ["deleted", "region", "profile_time"]):
         old = current.pop(r.user, None)
         if old is not None:
             users[old[0]] -= 1
             total[old[0]] -= old[1] or 0
+            timed[old[0]] -= old[1] is not None
         if not r.deleted and r.region is not None:
             ms = None if r.profile_time is None else int(r.profile_time.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
             current[r.user] = (r.region, ms)
             users[r.region] += 1
             total[r.region] += ms or 0
-    got = {r.region: r.users for r in profiles.table_group_aggregate(spark, data_dir).collect()}
-    assert got == dict(users)
+            timed[r.region] += ms is not None
+    rows = profiles.table_group_aggregate(spark, data_dir).select(
+        "region", "users", F.unix_millis("mean_profile_time").alias("mean")).collect()
+    assert {r.region: r.users for r in rows} == dict(users)
+    assert {r.region: r.mean for r in rows} == {g: total[g] // timed[g] if timed[g] else None for g in users}
+
+
+def test_group_aggregate_without_times_and_with_many_users(spark):
+    row = "named_struct('user', concat('u', id), 'ts', now(), 'partition', 0, 'offset', id, 'deleted', false, 'region', 'r'"
+    few = spark.range(2).selectExpr(f"inline(array({row}, 'profile_time', if(id = 0, timestamp'2024-03-01', null))))")
+    stats = profiles.region_profile_stats(few).first()
+    assert stats.users == 2 and stats.mean_profile_time == dt.datetime(2024, 3, 1)
+    far = spark.range(2000).selectExpr(f"inline(array({row}, 'profile_time', timestamp_millis(9000000000000000))))")
+    assert profiles.region_profile_stats(far).selectExpr("unix_millis(mean_profile_time) AS ms").first().ms == 9 * 10**15
 
 
 def test_eager_outer_join_matches_replay(spark, data_dir):

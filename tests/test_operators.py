@@ -37,22 +37,20 @@ def test_words_are_unicode_and_lowercase(spark):
     assert df.first().w == ["élan", "élan__x", "42", "ça", "va"]
 
 
-def test_word_count_golden(spark):
-    lines = [("all streams lead to lakes",), ("hello LAKES streams",), ("join lakes summit",)]
-    got = {r.word: r["count"] for r in count_words(spark.createDataFrame(lines, "text string")).collect()}
-    assert got["lakes"] == 3 and got["streams"] == 2
-    assert all(v == 1 for k, v in got.items() if k not in ("lakes", "streams"))
+def test_word_count_ignores_case_and_punctuation(spark):
+    texts = [("Snow fell; the snow stayed.",), ("",), (None,), ("Stayed? It stayed until May",)]
+    got = {r.word: r["count"] for r in count_words(spark.createDataFrame(texts, "text string")).collect()}
+    assert got == {"snow": 2, "fell": 1, "the": 1, "stayed": 3, "it": 1, "until": 1, "may": 1}
 
 
-def test_range_lookup_broadcast_and_shuffle_agree(spark):
+def test_range_lookup(spark):
     ranges = spark.createDataFrame([(1, 0, 99, "a"), (2, 100, 70000, "b"), (3, 200000, 200001, "c")],
                                    "id long, lo long, hi long, name string")
     facts = spark.createDataFrame([(i, n) for i, n in enumerate([0, 99, 100, 65536, 70000, 70001, 200001, None])],
                                   "i long, n long")
     expect = {0: "a", 1: "a", 2: "b", 3: "b", 4: "b", 5: None, 6: "c", 7: None}
-    for limit in (10_000, 0):
-        got = range_lookup(facts, "n", ranges, "lo", "hi", ["name"], max_broadcast_rows=limit)
-        assert {r.i: r.name for r in got.collect()} == expect
+    got = range_lookup(facts, "n", ranges, "lo", "hi", ["name"])
+    assert {r.i: r.name for r in got.collect()} == expect
 
 
 def _random_events(n, keys, seed):

@@ -1,9 +1,11 @@
 """Publishing steps: partition replacement, quarantines, routed outputs, JSON and version writes."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from lograft.operators.changelog import live
 from lograft.plans import access, clicks, envelopes, landing, numbers, profiles, ratings, rawlines, recordlog
 from lograft.sinks.tables import publish_access_log, publish_day_stats, read_table_dir, write_json_lines
 from lograft.sources.records import topic_records
@@ -31,10 +33,14 @@ def test_publish_access_log_replaces_only_written_days(spark, tiny_dir, scratch)
 def test_day_stats_rerun_changes_nothing(spark, tiny_dir, scratch):
     stats = access.top_content_by_city(spark, tiny_dir)
     out = f"{scratch}/stats"
-    publish_day_stats(stats, out)
+    days = [r.day for r in stats.select("day").distinct().collect()]
+    publish_day_stats(stats, out, days)
     first = sorted(read_table_dir(spark, out).collect(), key=repr)
-    publish_day_stats(stats, out)
+    publish_day_stats(stats, out, days)
     assert sorted(read_table_dir(spark, out).collect(), key=repr) == first
+    publish_day_stats(stats.where(F.col("day") != days[0]), out, days)  # the first day has lost its rows
+    left = read_table_dir(spark, out).select(F.col("day").cast("string")).distinct().collect()
+    assert {r.day for r in left} == set(days[1:])
 
 
 def test_routed_and_branch_outputs(spark, tiny_dir, scratch):
@@ -58,7 +64,9 @@ def test_topic_and_container_and_version_writes(spark, tiny_dir, scratch):
     clicks.write_topic(msgs, f"{scratch}/log", "clean_clicks")
     log = read_table_dir(spark, f"{scratch}/log")
     assert log.count() == msgs.count()
-    assert log.groupBy("partition", "offset").count().where("count > 1").count() == 0
+    clicks.write_topic(msgs, f"{scratch}/log", "clean_clicks")
+    log = read_table_dir(spark, f"{scratch}/log")
+    assert log.select("partition", "offset").distinct().count() == 2 * msgs.count()
     landing.write_containers(landing.compact_small_files(spark, tiny_dir), f"{scratch}/containers")
     assert read_table_dir(spark, f"{scratch}/containers").count() == landing.scan_whole_files(spark, tiny_dir).count()
     path = recordlog.write_log_version(recordlog.log_compact(spark, tiny_dir), f"{scratch}/compacted", "1")
@@ -72,8 +80,19 @@ def test_profile_upsert_store_is_idempotent(spark, tiny_dir, scratch):
     stored = read_table_dir(spark, f"{scratch}/v1")
     second = profiles.upsert_profiles(stored, changes).select(*stored.columns)
     assert sorted(second.collect()) == sorted(stored.collect())
-    live = profiles.table_latest(spark, tiny_dir)
-    assert sorted((r.user, r.region) for r in second.collect()) == sorted((r.user, r.region) for r in live.collect())
+    current = profiles.table_latest(spark, tiny_dir)
+    assert sorted((r.user, r.region) for r in live(second).collect()) == sorted((r.user, r.region) for r in current.collect())
+
+
+def test_merged_deletion_is_remembered(spark):
+    schema = "user string, ts timestamp, partition int, offset bigint, deleted boolean, region string, profile_time timestamp"
+    start = dt.datetime(2024, 3, 1)
+    added = spark.createDataFrame([("u", start, 0, 1, False, "north", start)], schema)
+    removed = spark.createDataFrame([("u", start, 0, 2, True, None, None)], schema)
+    stored = None
+    for changes in (added, removed, added):
+        stored = profiles.upsert_profiles(stored, changes)
+    assert stored.count() == 1 and live(stored).count() == 0
 
 
 def test_quarantines_and_side_outputs(spark, tiny_dir, scratch):
