@@ -1,9 +1,9 @@
 """Main text of web pages: the best-scoring contiguous region of words and tags.
 
 A page is read as a row of text blocks with tags between them.  Words score one
-each, and a tag costs up to ``TAG_COST`` words, the less the more often it lies
-inside the articles of labelled pages.  One scan finds the region with
-the largest sum.  Pages that mark their article with an ``article`` element serve as labelled ones.
+each, and every tag costs something: a tag that lies at the border or outside
+of the articles of labelled pages costs more, by the logarithm of its odds.  One scan
+finds the region with the largest sum.  Pages that mark their article with an ``article`` element serve as labelled ones.
 
 Elements that are never part of an article (menus, page headers and footers,
 sidebars, notices, adverts, forms, comments of readers, scripts) are left out
@@ -13,6 +13,7 @@ by their name, role, class or id, also inside the region.
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 
 from lograft.llm.storage import ship_package
 
-TAG_COST = 40
-#: What a tag counts as before any labelled page is seen: this many times inside an article, and once outside.
-PRIOR = 99
+#: What any tag costs, in words.
+TAG_COST = 0.1
+#: What a tag costs more for each factor of e that it is found outside articles rather than inside.
+ODDS_COST = 6.0
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -44,6 +46,8 @@ LEFT_OUT_NAMES = frozenset(
     "consent contentinfo cookie cookies disqus footer form masthead menu modal nav navbar navigation newsletter notice "
     "notices pagination popup promo promoted promotion related reply replies respond share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
+#: With one of these in its name, a header belongs to the article and has its title.
+ARTICLE_NAMES = frozenset("article content entry post section story".split())
 #: Elements that hold the whole article, whatever their names say; a left-out element does not reach across them.
 WHOLE = frozenset("html body main article".split())
 
@@ -53,7 +57,8 @@ def _left_out(name: str, attributes: str, in_article: bool) -> bool:
         return False
     if name in LEFT_OUT_ELEMENTS:
         return not (name == "header" and in_article)  # an article's own header has its title
-    return any(part.lower() in LEFT_OUT_NAMES for value in _NAMES.findall(attributes) for part in _NAME_PARTS.findall(value))
+    parts = {part.lower() for value in _NAMES.findall(attributes) for part in _NAME_PARTS.findall(value)}
+    return bool(parts & LEFT_OUT_NAMES) or "header" in parts and not in_article and not parts & ARTICLE_NAMES
 
 
 def blocks(page: str) -> Iterator[tuple[str, list[str], bool]]:
@@ -108,7 +113,7 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     found = list(blocks(page or ""))
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
     for i, (text, tags, _) in enumerate(found):
-        total -= sum(costs.get(tag, TAG_COST / (PRIOR + 1)) for tag in tags)
+        total -= sum(costs.get(tag, TAG_COST) for tag in tags)
         if total <= 0:
             total, start = 0.0, i
         total += text.count(" ") + 1
@@ -140,8 +145,8 @@ def learn_tag_costs(pages: DataFrame, sample: int = 1000) -> dict[str, float]:
     # One row per tag name.
     for row in chosen.select("html").mapInArrow(count, "tag string, within boolean, n bigint").groupBy(
             "tag", "within").agg(F.sum("n").alias("n")).collect():
-        counts.setdefault(row.tag, [1, PRIOR])[row.within] += row.n
-    return {tag: TAG_COST * outside / (outside + within) for tag, (outside, within) in counts.items()}
+        counts.setdefault(row.tag, [1, 1])[row.within] += row.n
+    return {tag: TAG_COST + ODDS_COST * max(0.0, math.log(outside / within)) for tag, (outside, within) in counts.items()}
 
 
 def extract(pages: DataFrame, costs: dict[str, float]) -> DataFrame:

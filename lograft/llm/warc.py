@@ -30,6 +30,7 @@ from lograft.llm import storage
 BLOCK = 2000
 FILE_SIZE = 1 << 30
 READ_AT_ONCE = 8 << 20
+READ_PER_TASK = 16 << 20
 _RECORD = "<urn:page:{}>"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
@@ -229,7 +230,9 @@ def read_captures(found: DataFrame) -> DataFrame:
                 yield _batch([tuple(parse_record(data[o - first:o - first + n]).values()) for _, o, n in rows[i:j]], RECORD)
                 i = j
 
-    return (found.select("file", "offset", "length").repartitionByRange("file", "offset")
+    # The places are few bytes, the records behind them many: the number of tasks follows the latter.
+    size = found.agg(F.sum("length")).first()[0] or 0
+    return (found.select("file", "offset", "length").repartitionByRange(1 + size // READ_PER_TASK, "file", "offset")
             .sortWithinPartitions("file", "offset").mapInArrow(run, _ddl(RECORD)))
 
 
