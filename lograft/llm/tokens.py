@@ -48,25 +48,29 @@ class Encoder:
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
 
-    def _learn(self, new: list[str], known: dict[str, bytes]) -> None:
-        """Add the ids of ``new`` words, each with the space or line end before it, to ``known``."""
-        cut = {w: w[:-1] for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()}
-        stems = [w for w in dict.fromkeys(cut.get(w, w) for w in new) if w not in known]
-        spelled = [w[1:] if w[:1] == _FIRST else w if w[:1] == "\n" else " " + w for w in stems]
-        # Words that start with white space and end without it can be encoded side by side.
-        joined = [(w, s) for w, s in zip(stems, spelled) if s and s[0] in " \n" and not s[-1].isspace()]
-        if joined:
-            text = "".join(s for _, s in joined)
-            ids = np.frombuffer(self._encode(text), self.dtype)
-            ends = np.cumsum([len(s) if s.isascii() else len(s.encode()) for _, s in joined])
+    def _learn(self, new: set[str], known: dict[str, bytes], target: dict[str, bytes]) -> None:
+        """Add the ids of ``new`` words, each with the space or line end before it, to ``target``."""
+        cut = [w for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()]
+        stems = new.difference(cut)
+        stems.update([stem for w in cut if (stem := w[:-1]) not in known])
+        side_by_side, spelled = [], []
+        for w in stems:
+            text = w[1:] if w[:1] == _FIRST else w if w[:1] == "\n" else " " + w
+            # Words that start with white space and end without it can be encoded in one go.
+            if text and text[0] in " \n" and not text[-1].isspace():
+                side_by_side.append(w)
+                spelled.append(text)
+            else:
+                target[w] = self._encode(text)
+        if spelled:
+            ids = np.frombuffer(self._encode("".join(spelled)), self.dtype)
+            ends = np.cumsum([len(s) if s.isascii() else len(s.encode()) for s in spelled])
             at = np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1
             data, at = ids.tobytes(), (at * self.dtype.itemsize).tolist()
-            known.update((w, data[i:j]) for (w, _), i, j in zip(joined, [0, *at], at))
-        for w, s in zip(stems, spelled):
-            if w not in known:
-                known[w] = self._encode(s)
-        for w, stem in cut.items():
-            known[w] = known[stem] + self.marks[w[-1]]
+            target.update(zip(side_by_side, [data[i:j] for i, j in zip([0, *at], at)]))
+        for w in cut:
+            stem = w[:-1]
+            target[w] = (target[stem] if stem in target else known[stem]) + self.marks[w[-1]]
 
     def __call__(self, text: str | None) -> np.ndarray:
         """The ids of one text; none for a null or empty text."""
@@ -80,15 +84,15 @@ class Encoder:
         else:
             words = [w if w[0] == "\n" else w[1:] if w[0] == " " and w[1:2] != "\n" else _FIRST + w
                      for w in _WORD.findall(text)]
-        known = self.words
-        try:
-            data = b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) >= self.remembered:
-                known = {w: known[w] for w in {*words} if w in known}
-            self._learn([w for w in dict.fromkeys(words) if w not in known], known)
-            data = b"".join(map(known.__getitem__, words))
-        return np.frombuffer(data, self.dtype)
+        known, here = self.words, {}
+        new = set(words).difference(known)
+        if new:
+            if len(known) < self.remembered:
+                self._learn(new, known, known)
+            else:
+                self._learn(new, known, here)
+                return np.frombuffer(b"".join([known[w] if w in known else here[w] for w in words]), self.dtype)
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), self.dtype)
 
 
 @cache
