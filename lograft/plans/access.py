@@ -129,9 +129,14 @@ def video_traffic(clean: DataFrame) -> DataFrame:
             .orderBy(F.desc("traffics"), "day", "cms_id"))
 
 
+def valid_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid access lines as typed visit rows, for reports that do not ask for the city."""
+    return parse_access_lines(read_spread(spark, data_dir, "access_log"), ()).where(F.col("reason").isNull())
+
+
 def top_content_by_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per day for every video, most visited first."""
-    return video_visits(access_log_clean(spark, data_dir))
+    return video_visits(valid_visits(spark, data_dir))
 
 
 def top_content_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +146,22 @@ def top_content_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_content_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total traffic per day for every video, largest first."""
-    return video_traffic(access_log_clean(spark, data_dir))
+    return video_traffic(valid_visits(spark, data_dir))
+
+
+def sessions(visits: DataFrame, idle_seconds: int = 1800) -> DataFrame:
+    """Visits of one address grouped while no pause between them is longer than ``idle_seconds``."""
+    # Times are whole seconds: half a second more keeps a pause of exactly the limit inside.
+    span = F.session_window("ts", f"{idle_seconds} seconds 500 milliseconds")
+    return (visits.groupBy("ip", span)
+            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+                 F.count(F.lit(1)).alias("visits"), F.sum("traffic").alias("traffic"))
+            .select("ip", "session_start", "session_end", "visits", "traffic"))
+
+
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's requests grouped into sessions: a pause of over 30 minutes starts a new one."""
+    return sessions(valid_visits(spark, data_dir).select("ip", F.to_timestamp("time", "yyyy-MM-dd HH:mm:ss").alias("ts"), "traffic"))
 
 
 def join_ip_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +182,7 @@ def daily_visitors(clean: DataFrame) -> DataFrame:
 
 def agg_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, distinct visitor addresses and traffic per day."""
-    return daily_visitors(access_log_clean(spark, data_dir))
+    return daily_visitors(valid_visits(spark, data_dir))
 
 
 def top_traffic_contents(clean: DataFrame, n: int = 10) -> DataFrame:
@@ -178,7 +198,7 @@ def top_traffic_contents(clean: DataFrame, n: int = 10) -> DataFrame:
 
 def topk_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten contents with the most traffic over the whole log, ranked."""
-    return top_traffic_contents(access_log_clean(spark, data_dir))
+    return top_traffic_contents(valid_visits(spark, data_dir))
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the
@@ -272,3 +292,10 @@ ranges AS (
          {IPV4_NUMBER_SQL.format(ip='ip_to')} AS hi FROM ip_ranges)
 SELECT n.path, n.line_no, n.ip, n.ip_num, r.range_id, r.city
 FROM nums n LEFT JOIN ranges r ON n.ip_num BETWEEN r.lo AND r.hi"""
+
+VISIT_SESSIONS_SQL = CLEAN_ACCESS_LOG_SQL + """
+, v AS (SELECT ip, strptime(time, '%Y-%m-%d %H:%M:%S') AS ts, traffic FROM clean),
+g AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTES, TRUE) AS fresh FROM v WINDOW w AS (PARTITION BY ip ORDER BY ts)),
+s AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY ip ORDER BY ts) AS n FROM g)
+SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS visits, sum(traffic)::BIGINT AS traffic
+FROM s GROUP BY ip, n"""

@@ -114,6 +114,26 @@ def clicks_by_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
     return referrer_course_clicks(click_log_clean(spark, data_dir))
 
 
+def counters_with_prefix(counters: DataFrame, prefix: str) -> DataFrame:
+    """Referrer counters whose text key ``day_host_course`` starts with ``prefix``."""
+    return counters.where(F.concat_ws("_", "day", "host", "course_id").startswith(prefix))
+
+
+def referrer_summary(counters: DataFrame, courses: DataFrame) -> DataFrame:
+    """Clicks per referring host with its most clicked course (ties to the smaller id)."""
+    per_course = counters.groupBy("host", "course_id").agg(F.sum("clicks").alias("clicks"))
+    top = F.max_by("course_id", F.struct("clicks", -F.col("course_id")))
+    hosts = per_course.groupBy("host").agg(F.sum("clicks").alias("clicks"), top.cast("int").alias("top_course_id"))
+    names = courses.select(F.col("course_id").alias("top_course_id"), F.col("course_name").alias("top_course_name"))
+    return hosts.join(names, "top_course_id", "left").select("host", "clicks", "top_course_id", "top_course_name")
+
+
+def referrer_report(spark: SparkSession, data_dir: str, prefix: str = "202403") -> DataFrame:
+    """One month's referring hosts with their clicks and most clicked course, read by key prefix."""
+    counters = counters_with_prefix(clicks_by_referrer(spark, data_dir), prefix)
+    return referrer_summary(counters, read_table(spark, data_dir, "courses"))
+
+
 def day_report(daily: DataFrame, courses: DataFrame, day: str) -> DataFrame:
     """One day's counters with course names (null for unknown courses)."""
     names = courses.select(F.col("course_id").alias("cid"), "course_name")
@@ -299,3 +319,11 @@ SELECT r.partition, r."offset", rec.value,
        CASE WHEN r.course_id IS NULL THEN 'bad_course_id' WHEN r.t IS NULL THEN 'bad_time' ELSE 'bad_status' END AS reason
 FROM r JOIN rec ON rec.partition = r.partition AND rec."offset" = r."offset"
 WHERE r.course_id IS NULL OR (r.course_id <> 0 AND (r.t IS NULL OR r.status_code IS NULL))"""
+
+REFERRER_REPORT_SQL = f"""
+WITH counters AS ({CLICKS_BY_REFERRER_SQL}),
+c AS (SELECT host, course_id, sum(clicks)::BIGINT AS clicks FROM counters WHERE starts_with(day, '202403') GROUP BY ALL),
+t AS (SELECT DISTINCT ON (host) host, course_id FROM c ORDER BY host, clicks DESC, course_id)
+SELECT s.host, s.clicks, t.course_id AS top_course_id, n.course_name AS top_course_name
+FROM (SELECT host, sum(clicks)::BIGINT AS clicks FROM c GROUP BY host) s JOIN t USING (host)
+LEFT JOIN courses n ON n.course_id = t.course_id"""

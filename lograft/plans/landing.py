@@ -76,6 +76,25 @@ def udtf_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return video_categories(video_metadata_clean(spark, data_dir))
 
 
+def category_links(clean: DataFrame) -> DataFrame:
+    """Categories ranked by how many related-video entries name one of their videos.
+
+    Entries are counted per video id before they meet the categories, so a popular video costs one row.
+    """
+    members = video_categories(clean).select("video_id", "category").distinct()
+    related = clean.select(F.explode(F.split(F.get(F.split("value", "\t"), 9), "&")).alias("video_id"))
+    entries = related.where("video_id <> ''").groupBy("video_id").agg(F.count(F.lit(1)).alias("entries"))
+    totals = (members.join(entries, "video_id", "left").groupBy("category")
+              .agg(F.count(F.lit(1)).alias("videos"), F.coalesce(F.sum("entries"), F.lit(0)).alias("links")))
+    # One row per category.
+    return totals.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("links"), "category")))
+
+
+def video_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Video categories ranked by how often the related-video lists lead to them."""
+    return category_links(video_metadata_clean(spark, data_dir))
+
+
 def subscriber_traffic(lines: DataFrame) -> DataFrame:
     """Up, down and total bytes per phone; amounts are third and second from the end."""
     f = split_fields("value", "\t")
@@ -137,8 +156,8 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_containers(packed: DataFrame, out_dir: str) -> None:
-    """Write one Parquet container of (path, content) per folder."""
-    (packed.repartition("folder").write.mode("errorifexists").partitionBy("folder")
+    """Write a Parquet container of (path, content) per folder; a large one is written by several tasks, as several files."""
+    (packed.repartition("folder", F.pmod(F.xxhash64("path"), F.lit(16))).write.mode("errorifexists").partitionBy("folder")
      .parquet(out_dir))
 
 
@@ -233,3 +252,11 @@ WITH l AS (
 SELECT ts, topic, partition, path, line_no, value AS line FROM l
 WHERE topic = 'page_views' AND ts BETWEEN TIMESTAMP '2024-03-02 00:00:00' AND TIMESTAMP '2024-03-05 23:59:59.999'
 ORDER BY ts, path, line_no"""
+
+VIDEO_CATEGORY_LINKS_SQL = f"""
+WITH v AS ({VIDEO_METADATA_CLEAN_SQL}), k AS ({UDTF_SPLIT_SQL}),
+m AS (SELECT DISTINCT video_id, category FROM k),
+e AS (SELECT unnest(string_split(string_split(value, chr(9))[10], '&')) AS video_id FROM v),
+n AS (SELECT category, count(DISTINCT m.video_id) AS videos, count(e.video_id) AS links
+      FROM m LEFT JOIN e ON e.video_id = m.video_id AND e.video_id <> '' GROUP BY category)
+SELECT *, row_number() OVER (ORDER BY links DESC, category)::INT AS rank FROM n"""

@@ -24,9 +24,9 @@ def _hour_bucket() -> F.Column:
     return s - F.pmod(s, F.lit(HOUR))
 
 
-def profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_changes(spark: SparkSession, data_dir: str, copies: bool = False) -> DataFrame:
     """Profile changelog: user, region, profile_time, order columns and the deletion flag."""
-    recs = topic_records(spark, data_dir, "user_profiles", keyed=True)
+    recs = topic_records(spark, data_dir, "user_profiles", keyed=True, copies=copies)
     deleted = F.col("value").isNull()
     return recs.select(
         F.col("key").alias("user"), "ts", "partition", "offset",
@@ -36,9 +36,9 @@ def profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("profile_time"))
 
 
-def click_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_changes(spark: SparkSession, data_dir: str, copies: bool = False) -> DataFrame:
     """Click-count changelog: user, clicks (null when not an integer), order columns, deletion flag."""
-    recs = topic_records(spark, data_dir, "user_clicks", keyed=True)
+    recs = topic_records(spark, data_dir, "user_clicks", keyed=True, copies=copies)
     return recs.select(F.col("key").alias("user"), "ts", "partition", "offset",
                        F.col("value").isNull().alias("deleted"), to_long_strict("value").alias("clicks"))
 
@@ -50,7 +50,7 @@ def current_profiles(changes: DataFrame) -> DataFrame:
 
 def table_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current profile per live user."""
-    return current_profiles(profile_changes(spark, data_dir))
+    return current_profiles(profile_changes(spark, data_dir, copies=True))
 
 
 def upsert_profiles(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def users_per_region(changes: DataFrame) -> DataFrame:
 
 def table_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users currently in each region, listing regions that emptied with zero."""
-    return users_per_region(profile_changes(spark, data_dir))
+    return users_per_region(profile_changes(spark, data_dir, copies=True))
 
 
 def count_updates_by_region(changes: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def join_tables(profiles: DataFrame, clicks: DataFrame, how: str) -> DataFrame:
 
 
 def _profile_and_click_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return table_latest(spark, data_dir), current_clicks(click_changes(spark, data_dir))
+    return table_latest(spark, data_dir), current_clicks(click_changes(spark, data_dir, copies=True))
 
 
 def join_table_inner(spark: SparkSession, data_dir: str) -> DataFrame:

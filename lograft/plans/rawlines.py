@@ -161,9 +161,9 @@ def set_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "access_log").select("path", "line_no")
     records = read_table(spark, data_dir, "topic_log").select("topic", "partition", "offset")
     return zip_by_position(
-        lines, ["path", "line_no"], F.col("path"),
+        lines, ["path", "line_no"], F.concat("path", F.lit("\x01"), F.lpad(F.expr("string(line_no div 65536)"), 19, "0")),
         records, ["topic", "partition", "offset"],
-        F.concat_ws("/", "topic", F.lpad(F.col("partition").cast("string"), 10, "0"),
+        F.concat_ws("\x01", "topic", F.lpad(F.col("partition").cast("string"), 10, "0"),
                     F.lpad(F.floor(F.col("offset") / 65536).cast("string"), 19, "0")))
 
 SET_ZIP_SQL = """

@@ -42,7 +42,7 @@ def compact(log: DataFrame, delete_horizon: dt.datetime) -> DataFrame:
 def log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record log compacted to the newest record per key, expired deletions dropped."""
     horizon = dt.datetime(2024, 3, 13, tzinfo=dt.timezone.utc)
-    return compact(topic_records(spark, data_dir), horizon)
+    return compact(topic_records(spark, data_dir, copies=True), horizon)
 
 
 def write_log_version(log: DataFrame, versions_dir: str, version: str) -> str:
@@ -98,6 +98,31 @@ def log_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer_lag(topic_records(spark, data_dir, columns=[]), read_table(spark, data_dir, "consumer_commits"))
 
 
+def backlog(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records that each reader has still to read, from ``positions(group_id, topic, partition, position)``.
+
+    A null partition stands for all partitions of the topic that have no position of their own; a null
+    position for the first record.
+    """
+    own = positions.where(F.col("partition").isNotNull())
+    grid = (positions.select("group_id", "topic").distinct().join(log.select(*TP).distinct(), "topic")
+            .join(own, ["group_id", *TP], "left"))
+    at_or_after = F.col("position").isNull() | (F.col("offset") >= F.col("position"))
+    return log.join(grid, TP).where(at_or_after).select("group_id", *TP, "offset", "ts", "key", "value")
+
+
+def committed_positions(commits: DataFrame) -> DataFrame:
+    """Each group's next offset per partition, by its latest commit; -1 means none."""
+    latest = F.max_by("committed_offset", F.struct("commit_ts", "committed_offset"))
+    return (commits.groupBy("group_id", *TP).agg(latest.alias("c"))
+            .select("group_id", *TP, F.when(F.col("c") != -1, F.col("c")).alias("position")))
+
+
+def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that each consumer group has not read yet, from its committed offsets."""
+    return backlog(topic_records(spark, data_dir), committed_positions(read_table(spark, data_dir, "consumer_commits")))
+
+
 def mirror(log: DataFrame, include: str, exclude: str, prefix: str = "mirror.") -> DataFrame:
     """Records of topics wholly matching ``include`` and not wholly matching ``exclude``, renamed."""
     chosen = F.col("topic").rlike(f"^(?:{include})$") & ~F.col("topic").rlike(f"^(?:{exclude})$")
@@ -187,3 +212,11 @@ SELECT topic, partition, prev_offset, "offset" AS next_offset, "offset" - prev_o
   SELECT topic, partition, "offset", lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS prev_offset
   FROM (SELECT DISTINCT topic, partition, "offset" FROM log))
 WHERE "offset" - prev_offset > 1"""
+
+CONSUMER_BACKLOG_SQL = """
+WITH log AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", ts, key, value FROM topic_log),
+c AS (SELECT DISTINCT ON (group_id, topic, partition) * FROM consumer_commits
+      ORDER BY group_id, topic, partition, commit_ts DESC, committed_offset DESC)
+SELECT r.group_id, log.* FROM (SELECT DISTINCT group_id, topic FROM consumer_commits) r JOIN log USING (topic)
+LEFT JOIN c ON c.group_id = r.group_id AND c.topic = log.topic AND c.partition = log.partition
+WHERE log."offset" >= coalesce(c.committed_offset, -1)"""

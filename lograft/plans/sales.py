@@ -8,6 +8,8 @@ which adaptive execution splits when one order number is hot.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
     return orders, lines, calendar
 
 
-def _dated_lines(orders: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
+def _dated_lines(orders: DataFrame, lines: DataFrame, calendar: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     cal = calendar.select("dateid", "theyear")
     dated = orders.select("ordernumber", "dateid").join(cal, "dateid", "inner")
-    return dated.join(lines.select("ordernumber", "number", "price", "amount"), "ordernumber", "inner")
+    return dated.join(lines.select("ordernumber", "number", "price", "amount", *more), "ordernumber", "inner")
 
 
 def yearly_orders_and_amount(orders: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -49,6 +51,28 @@ def sales_yearly_max_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_max_line(*_inputs(spark, data_dir))
 
 
+def yearly_leaders(orders: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per calendar year the order and the item with the largest total amount, compared to the cent.
+
+    Orders and items without any amount cannot lead; ties go to the smaller number or id.
+    """
+    dated = _dated_lines(orders, lines.withColumnRenamed("itemid", "item"), calendar, ["item"])
+
+    def leader(kind: str, name: str, amount: str) -> DataFrame:
+        totals = dated.groupBy("theyear", kind).agg(F.sum("amount").alias("total"))
+        led = F.struct((-F.round("total", 2)).alias("order"), F.col(kind).alias("id"), F.col("total"))
+        best = F.min(F.when(F.col("total").isNotNull(), led))
+        return totals.groupBy("theyear").agg(best.alias("best")).select(
+            "theyear", F.col("best.id").alias(name), F.col("best.total").alias(amount))
+
+    return leader("ordernumber", "top_order", "order_amount").join(leader("item", "top_item", "item_amount"), "theyear")
+
+
+def sales_yearly_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest order and the best-selling item of each calendar year, by amount."""
+    return yearly_leaders(*_inputs(spark, data_dir))
+
+
 def _calendar_sales(orders: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Calendar left-joined to orders and lines: every calendar year survives.
 
@@ -220,3 +244,15 @@ SELECT ordernumber,
        list({'rownum': rownum, 'itemid': itemid, 'amount': amount}
             ORDER BY rownum NULLS FIRST, itemid NULLS FIRST, amount NULLS FIRST) AS lines
 FROM stock_details GROUP BY 1"""
+
+SALES_YEARLY_LEADERS_SQL = """
+WITH j AS (
+  SELECT theyear, o.ordernumber, itemid, amount
+  FROM (SELECT DISTINCT * FROM stock_orders) o JOIN calendar_days USING (dateid)
+  JOIN (SELECT DISTINCT * FROM stock_details) d ON d.ordernumber = o.ordernumber),
+a AS (SELECT theyear, ordernumber, sum(amount) AS s FROM j GROUP BY ALL),
+b AS (SELECT theyear, itemid, sum(amount) AS s FROM j GROUP BY ALL),
+a1 AS (SELECT DISTINCT ON (theyear) * FROM a WHERE s IS NOT NULL ORDER BY theyear, round(s, 2) DESC, ordernumber),
+b1 AS (SELECT DISTINCT ON (theyear) * FROM b WHERE s IS NOT NULL ORDER BY theyear, round(s, 2) DESC, itemid)
+SELECT y.theyear, a1.ordernumber AS top_order, a1.s AS order_amount, b1.itemid AS top_item, b1.s AS item_amount
+FROM (SELECT DISTINCT theyear FROM j) y LEFT JOIN a1 USING (theyear) LEFT JOIN b1 USING (theyear)"""

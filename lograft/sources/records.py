@@ -31,11 +31,12 @@ def distinct_records(log: DataFrame, columns: Iterable[str] | None = None) -> Da
 
 
 def topic_records(spark: SparkSession, data_dir: str, topics: str | Iterable[str] | None = None,
-                  keyed: bool = False, columns: Iterable[str] | None = None) -> DataFrame:
+                  keyed: bool = False, columns: Iterable[str] | None = None, copies: bool = False) -> DataFrame:
     """Distinct records of ``topics`` (all topics when None) from the ``topic_log`` table.
 
     ``keyed`` drops records with a null key, as keyed tables and joins require;
-    ``columns`` limits the columns read beside the record identity.
+    ``columns`` limits the columns read beside the record identity.  ``copies``
+    leaves re-delivered copies in, for aggregates that they cannot change.
     """
     log = read_table(spark, data_dir, "topic_log")
     if topics is not None:
@@ -43,4 +44,4 @@ def topic_records(spark: SparkSession, data_dir: str, topics: str | Iterable[str
         log = log.where(F.col("topic").isin(names))
     if keyed:
         log = log.where(F.col("key").isNotNull())
-    return distinct_records(log, columns)
+    return log if copies else distinct_records(log, columns)
