@@ -318,3 +318,7 @@ UNION ALL
 SELECT NULL, NULL, partition, "offset", "user", NULL, clicks FROM uc
 WHERE NOT EXISTS (SELECT 1 FROM pairs WHERE pairs.click_partition = uc.partition AND pairs.click_offset = uc."offset"
                   AND NOT pairs.click_first)"""
+
+REGION_CLICK_TOTALS_SQL = f"""
+SELECT region, count(*) AS records, sum(clicks)::BIGINT AS total_clicks, max(clicks) AS largest
+FROM ({CLICKS_BY_REGION_SQL}) GROUP BY region"""

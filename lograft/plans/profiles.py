@@ -26,7 +26,11 @@ def _hour_bucket() -> F.Column:
 
 def profile_changes(spark: SparkSession, data_dir: str, copies: bool = False) -> DataFrame:
     """Profile changelog: user, region, profile_time, order columns and the deletion flag."""
-    recs = topic_records(spark, data_dir, "user_profiles", keyed=True, copies=copies)
+    return profile_rows(topic_records(spark, data_dir, "user_profiles", keyed=True, copies=copies))
+
+
+def profile_rows(recs: DataFrame) -> DataFrame:
+    """Keyed profile records as changelog rows."""
     deleted = F.col("value").isNull()
     return recs.select(
         F.col("key").alias("user"), "ts", "partition", "offset",
