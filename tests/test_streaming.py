@@ -114,3 +114,19 @@ def test_older_profiles_do_not_move_users(spark, scratch):
         _land(spark, landing, "f", rows)
         state.start_region_counts(rs.record_file_stream(spark, landing), out, ck).awaitTermination()
     assert {r.region: r.users for r in state.read_region_counts(spark, out).collect()} == {"north": 0, "south": 1, "east": 0}
+
+
+def _view(offset, page, minute):
+    value = json.dumps({"user": "u", "page": page, "timestamp": int(T0.timestamp() * 1000) + minute * 60_000 + 500})
+    return "page_views", 0, offset, T0 + dt.timedelta(minutes=minute), "u", value
+
+
+def test_running_views_are_emitted_as_stream_time_advances(spark, scratch):
+    ship_package(spark)
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    for rows in ([_view(0, "a", 0), _view(1, "a", 0), _view(2, "a", 1), _view(3, "a", 3)], [_view(4, "b", 300)]):
+        _land(spark, landing, "f", rows)
+        state.start_append(state.periodic_view_counts(rs.record_file_stream(spark, landing)), out, ck).awaitTermination()
+    got = [(r.page, r.m, r.views) for r in rs.read_file_sink(spark, out).selectExpr(
+        "page", f"(unix_seconds(emit_at) - {int(T0.timestamp())}) div 60 AS m", "views").collect()]
+    assert sorted(got) == [("a", 1, 2), ("a", 2, 3), ("a", 4, 4)]
