@@ -19,7 +19,7 @@ from lograft.operators.scan import last_non_null
 
 
 def as_of_lookup(events: DataFrame, table: DataFrame, key: str, ts: str, tie: Sequence[str],
-                 value_cols: Sequence[str], deleted: str, bucket_seconds: int = 60,
+                 value_cols: Sequence[str], deleted: str, bucket_seconds: int = 3600,
                  prefix: str = "tb_") -> DataFrame:
     """Attach to each event the table value of its key as of the event's ``ts``.
 

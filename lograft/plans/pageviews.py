@@ -23,12 +23,12 @@ from lograft.plans.profiles import profile_changes
 from lograft.sources.records import topic_records
 
 ORDER = ["ts", "partition", "offset"]
-MINUTE = 60
+HOUR = 3600
 
 
-def _minute_bucket(col: str = "ts") -> F.Column:
+def _hour_bucket(col: str = "ts") -> F.Column:
     s = F.unix_seconds(col)
-    return s - F.pmod(s, F.lit(MINUTE))
+    return s - F.pmod(s, F.lit(HOUR))
 
 
 def event_times(records: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def clicks_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running click total per region, each click counted in its user's region at arrival."""
     enriched = _with_region(_clicks(spark, data_dir), spark, data_dir)
     rows = (enriched.withColumn("region", F.coalesce("region", F.lit("UNKNOWN")))
-            .withColumn("__bucket", _minute_bucket()))
+            .withColumn("__bucket", _hour_bucket()))
     out = running(rows, ["region"], ORDER, "__bucket", {"running_total": ("clicks", "sum")})
     return out.select("partition", "offset", "user", "region", "clicks",
                       F.col("running_total").cast("bigint").alias("running_total"))
@@ -213,7 +213,7 @@ def join_window_outer(spark: SparkSession, data_dir: str, within_ms: int = 10_00
 
 def running_clicks(clicks: DataFrame) -> DataFrame:
     """Running sum and running maximum of clicks per user, one row per record."""
-    rows = clicks.withColumn("__bucket", _minute_bucket())
+    rows = clicks.withColumn("__bucket", _hour_bucket())
     out = running(rows, ["user"], ORDER, "__bucket",
                   {"running_sum": ("clicks", "sum"), "running_max": ("clicks", "max")})
     return out.select("partition", "offset", "user", "clicks", F.col("running_sum").cast("bigint").alias("running_sum"),
