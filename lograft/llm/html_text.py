@@ -7,7 +7,10 @@ finds the region with the largest sum.  Pages that mark their article with an ``
 
 Elements that are never part of an article (menus, page headers and footers,
 sidebars, notices, adverts, forms, comments of readers, scripts) are left out
-by their name, role, class or id, also inside the region.
+by their name, role, class or id, also inside the region.  Where a name only
+hints at one of these (``has-sidebar``, ``related-work``), its tags cost more and
+the text stays.  A form or the like that holds nearly all text of a page wraps
+the article, and is read as if it were not there.
 """
 
 from __future__ import annotations
@@ -28,6 +31,10 @@ from lograft.llm.storage import ship_package
 TAG_COST = 0.1
 #: What a tag costs more for each factor of e that it is found outside articles rather than inside.
 ODDS_COST = 6.0
+#: What the tags of an element cost more, in words, if its name hints at something outside articles.
+NAME_COST = 5.0
+#: An element wraps the article if the text within scores so many times as much as the text around it.
+WRAPS = 4.0
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -48,78 +55,151 @@ LEFT_OUT_NAMES = frozenset(
     "sponsor sponsored subscribe toolbar widget".split())
 #: With one of these in its name, a header belongs to the article and has its title.
 ARTICLE_NAMES = frozenset("article content entry post section story".split())
+#: Parts of names that say where or how something is shown, not what it is.
+LAYOUT_NAMES = ARTICLE_NAMES | frozenset(
+    "area articles bar block blog bottom box button buttons center column container group inner item items left link "
+    "links list main outer page panel posts primary right row secondary site slot stories top unit wrap wrapper".split())
+#: Elements, and names of elements, that can also lie around a whole page.
+WRAPPERS = frozenset("form fieldset dialog modal popup sidebar widget".split())
 #: Elements that hold the whole article, whatever their names say; a left-out element does not reach across them.
 WHOLE = frozenset("html body main article".split())
-
-
-def _left_out(name: str, attributes: str, in_article: bool) -> bool:
-    if name in WHOLE or name in ("br", "hr", "img", "input", "meta", "link"):
-        return False
-    if name in LEFT_OUT_ELEMENTS:
-        return not (name == "header" and in_article)  # an article's own header has its title
-    parts = {part.lower() for value in _NAMES.findall(attributes) for part in _NAME_PARTS.findall(value)}
-    return bool(parts & LEFT_OUT_NAMES) or "header" in parts and not in_article and not parts & ARTICLE_NAMES
-
-
-def blocks(page: str) -> Iterator[tuple[str, list[str], bool]]:
-    """Text blocks in page order: the text, the block-level tags before it, and whether an article element is open.
-
-    Left-out elements are skipped; closing tags are given as ``/name``.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Open elements that end, without a closing tag, where the given one starts.
+ENDED_BY = {name: frozenset(["p"]) for name in (
+    "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
+    "main menu nav ol p pre section table ul").split()} | {
+        "li": frozenset(["p", "li"]), "dt": frozenset(["p", "dt", "dd"]), "dd": frozenset(["p", "dt", "dd"]),
+        "td": frozenset(["p", "td", "th"]), "th": frozenset(["p", "td", "th"]), "tr": frozenset(["p", "td", "th", "tr"])}
+#: Stands among the tags of a block for a name that hints at something outside articles.
+HINT = "?"
+#: Levels of elements that are left out: those that can wrap a page, and those that cannot.
+WRAPPER, OUTSIDE = 1, 1 << 20
+
+Block = tuple[str, list[tuple[str, int]], bool, int]
+
+
+def _left_out(name: str, attributes: str, in_article: bool) -> tuple[int, bool]:
+    """By how many levels an element is left out, 0 if it stays, and whether its name hints at such an element."""
+    if name in WHOLE or name in VOID:
+        return 0, False
+    if name in LEFT_OUT_ELEMENTS and not (name == "header" and in_article):  # an article's own header has its title
+        return WRAPPER if name in WRAPPERS else OUTSIDE, True
+    level, hint = 0, False
+    for value in _NAMES.findall(attributes) if name not in LEFT_OUT_ELEMENTS else ():
+        for word in value.strip("\"'").split():
+            parts = {part.lower() for part in _NAME_PARTS.findall(word)}
+            listed = parts & LEFT_OUT_NAMES
+            if "header" in parts and not in_article and not parts & ARTICLE_NAMES:
+                listed.add("header")
+            if listed:
+                hint = True
+                if parts <= listed | LAYOUT_NAMES:
+                    level = max(level, WRAPPER if listed <= WRAPPERS else OUTSIDE)
+    return level, hint
+
+
+def blocks(page: str) -> Iterator[Block]:
+    """Text blocks in page order: the text, the tags before it, whether an article element is open, and the level.
+
+    The level is 0 for text outside of all left-out elements.  Each block-level tag has its own level;
+    closing tags are given as ``/name``.
     """
     text: list[str] = []
-    tags: list[str] = []
-    at, inside, skipped, depth = 0, 0, "", 0
+    tags: list[tuple[str, int]] = []
+    opened: list[tuple[str, int, bool]] = []  # name, level and hint of the open elements
+    places: dict[str, list[int]] = {}  # where in ``opened`` each name is
+    at, inside = 0, 0
+
+    def level() -> int:
+        return opened[-1][1] if opened else 0
 
-    def finished() -> Iterator[tuple[str, list[str], bool]]:
+    def finished() -> Iterator[Block]:
         nonlocal text, tags
         line = " ".join(html.unescape("".join(text)).split())
         text = []
         if line:
-            yield line, tags, inside > 0
+            yield line, tags, inside > 0, level()
             tags = []
 
+    def end() -> None:
+        name, its_level, hint = opened.pop()
+        places[name].pop()
+        if hint:
+            tags.append((HINT, its_level))
+
     for token in _TOKEN.finditer(page):
-        if not skipped:
-            text.append(page[at:token.start()])
+        text.append(page[at:token.start()])
         at = token.end()
         if not token["name"]:
             continue
         name, closes = token["name"].lower(), bool(token["close"])
-        if skipped and name not in WHOLE:
-            if name == skipped:
-                depth += -1 if closes else 1
-                skipped = skipped if depth else ""
-            continue
-        skipped = ""
-        if name in INLINE and not (token["attributes"] and _left_out(name, token["attributes"], inside > 0)):
+        left, hint = (0, False) if closes or name in INLINE and not token["attributes"] else _left_out(
+            name, token["attributes"], inside > 0)
+        # Inline elements count only where they are left out, or lie in one of the same name that is.
+        if name in INLINE and not left and not places.get(name):
             continue
         yield from finished()
-        if not closes and _left_out(name, token["attributes"], inside > 0):
-            skipped, depth = name, 1
-            continue
-        tags.append("/" + name if closes else name)
+        if closes:
+            if name not in INLINE:
+                tags.append(("/" + name, level() if not places.get(name) else opened[places[name][-1]][1]))
+            # A closing tag inside an article does not end what lies around the article.
+            if places.get(name) and (name in WHOLE or places[name][-1] > max(
+                    (places[w][-1] for w in WHOLE if places.get(w)), default=-1)):
+                for _ in range(len(opened) - places[name][-1]):
+                    end()
+        else:
+            while opened and opened[-1][0] in ENDED_BY.get(name, ()):
+                end()
+            its_level = 0 if name in WHOLE else level() + left
+            if name not in INLINE:
+                tags.append((name, its_level))
+            if hint:
+                tags.append((HINT, its_level))
+            if name not in VOID:
+                places.setdefault(name, []).append(len(opened))
+                opened.append((name, its_level, hint))
         if name == "article":
             inside = max(0, inside + (-1 if closes else 1))
-    if not skipped:
-        text.append(page[at:])
+    text.append(page[at:])
     yield from finished()
 
 
-def main_text(page: str | None, costs: dict[str, float]) -> str:
-    """The text of the best region, its blocks joined by spaces; empty for a null page or one without text.
+def up_to(level: int, found: list[Block]) -> Iterator[tuple[str, list[str], bool]]:
+    """The blocks of up to a level, each with the tags of up to that level before it."""
+    tags: list[str] = []
+    for text, between, inside, its_level in found:
+        tags += [tag for tag, tag_level in between if tag_level <= level]
+        if its_level <= level:
+            yield text, tags, inside
+            tags = []
 
-    Among equal regions the first is taken, and the longest of those that start there.
-    """
-    found = list(blocks(page or ""))
+
+def _best_region(found: list[tuple[str, list[str], bool]], costs: dict[str, float]) -> tuple[float, str]:
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
     for i, (text, tags, _) in enumerate(found):
-        total -= sum(costs.get(tag, TAG_COST) for tag in tags)
+        total -= sum(NAME_COST if tag == HINT else costs.get(tag, TAG_COST) for tag in tags)
         if total <= 0:
             total, start = 0.0, i
         total += text.count(" ") + 1
         if total > best or total == best and start == best_span[0]:
             best, best_span = total, (start, i + 1)
-    return " ".join(text for text, _, _ in found[slice(*best_span)])
+    return best, " ".join(text for text, _, _ in found[slice(*best_span)])
+
+
+def main_text(page: str | None, costs: dict[str, float]) -> str:
+    """The text of the best region, its blocks joined by spaces; empty for a null page or one without text.
+
+    Among equal regions the first is taken, and the longest of those that start there.
+    """
+    found = list(blocks(page or ""))
+    best, chosen = 0.0, ""
+    for level in sorted({level for *_, level in found}):
+        if best and level >= OUTSIDE:
+            break
+        score, text = _best_region(list(up_to(level, found)), costs)
+        if score > WRAPS * best:
+            best, chosen = score, text
+    return chosen
 
 
 def learn_tag_costs(pages: DataFrame, sample: int = 1000) -> dict[str, float]:
@@ -134,8 +214,8 @@ def learn_tag_costs(pages: DataFrame, sample: int = 1000) -> dict[str, float]:
         for batch in batches:
             for page in batch.column(0):
                 before = False
-                for _, tags, inside in blocks(page.as_py()):
-                    seen.update((tag, before and inside and tag.strip("/") != "article") for tag in tags)
+                for _, tags, inside in up_to(0, list(blocks(page.as_py()))):
+                    seen.update((tag, before and inside and tag.strip("/") != "article") for tag in tags if tag != HINT)
                     before = inside
         rows = [(tag, within, n) for (tag, within), n in seen.items()]
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(

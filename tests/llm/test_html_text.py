@@ -34,3 +34,26 @@ def test_learned_costs_keep_the_region_inside_the_article(spark):
     rows = html_text.extract(pages, html_text.learn_tag_costs(pages)).collect()
     assert len(rows) == 32 and {r.text for r in rows if r.page_id != 99} == {TEXT}
     assert html_text.extract(pages.limit(0), html_text.learn_tag_costs(pages.limit(0))).count() == 0
+
+
+@pytest.mark.parametrize("around", [
+    "<div class='page has-sidebar'><nav>Home</nav>{}</div>", "<form id=page><nav>Home</nav>{}<footer>End</footer></form>",
+    "<div class='sidebar-right'>{}<div class=ad>Buy</div></div>", "<div class=comments>{}</div>"])
+def test_elements_around_the_whole_text_are_kept(around):
+    assert html_text.main_text(f"<body>{around.format(ARTICLE)}</body>", {}) == TEXT
+
+
+def test_sections_whose_names_only_hint_are_kept():
+    work = " ".join(["Earlier work is compared here."] * 4)
+    page = f"<article>{ARTICLE}<section class='related-work'><p>{work}</p></section><div class=related-posts>More</div></article>"
+    assert html_text.main_text(page, {}) == f"{TEXT} {work}"
+
+
+def test_left_out_elements_end_where_html_implies_it():
+    assert html_text.main_text("<article><p class=notice>Note<p>First text<p>second text</article>", {}) == "First text second text"
+    assert html_text.main_text("<ul><li class=ad>Buy<li>one thing<li>another</ul><p>end", {}) == "one thing another end"
+
+
+def test_long_comments_do_not_replace_a_short_article():
+    page = f"<div>{ARTICLE}</div><section class='comments-area'>{'<p>A reader says much.</p>' * 90}</section>"
+    assert html_text.main_text(page, {}) == TEXT
