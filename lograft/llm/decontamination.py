@@ -6,6 +6,11 @@ unchanged.  All pieces of all items are searched in one pass over a document
 (Aho-Corasick), and each hit is checked around the place where the item would
 lie, with Myers' bit-parallel edit distance.
 
+Short pieces also occur by chance, so a hit is first checked with the piece next
+to it, then with the next two, and so on.  Of n neighbouring pieces with fewer than n
+edits, one half has fewer edits than pieces too; an occurrence therefore
+has a piece that passes all these checks.
+
 Letter case, punctuation and white space do not count.
 """
 
@@ -54,7 +59,9 @@ class Items:
 
     def __init__(self, items: Iterable[tuple[int, str]], edits: float, least: int):
         self.items, self.pieces = [], ahocorasick.Automaton()
-        places: dict[str, list[tuple[int, int]]] = {}
+        places: dict[str, list[tuple[int, int, int, str, int, int, str, int, int]]] = {}
+        self.before = ""  # goes before a text, so that no place next to a piece lies outside
+        self.groups: dict[tuple[int, int, int], dict[str, int]] = {}
         for item_id, text in items:
             if len(text) < least:
                 continue
@@ -63,30 +70,62 @@ class Items:
             for i, c in enumerate(text):
                 bits[c] = bits.get(c, 0) | 1 << i
             cuts = [len(text) * i // (limit + 1) for i in range(limit + 2)]
-            for i, j in zip(cuts, cuts[1:]):
-                places.setdefault(text[i:j], []).append((len(self.items), j))
-            self.items.append((item_id, text, limit, bits))
+            for piece, (i, j) in enumerate(zip(cuts, cuts[1:])):
+                # With at most one edit in the other piece of its pair, one half of that is unchanged: the near one in
+                # its place, or the far one up to a character off.  The last piece may be alone.
+                a, b = cuts[piece ^ 1:][:2] if piece ^ 1 <= limit else (j, j)
+                middle = (a + b) // 2
+                near, far = ((a, middle), (middle, b)) if a >= j else ((middle, b), (a, middle))
+                places.setdefault(text[i:j], []).append((
+                    len(self.items), piece, j, text[slice(*near)], near[0] - j, near[1] - j,
+                    text[slice(*far)], far[0] - j - 1, far[1] - j + 1))
+                self.before = max(self.before, "\0" * (j - a + 1), key=len)
+            self.items.append((item_id, text, limit, bits, cuts))
         for piece, where in places.items():
             self.pieces.add_word(piece, where)
         if places:
             self.pieces.make_automaton()
 
+    def _grows(self, text: str, n: int, piece: int, start: int) -> bool:
+        """Whether the groups of 2, 4, ... pieces around a piece lie in the text, each with fewer edits than pieces."""
+        _, item, limit, _, cuts = self.items[n]
+        size = 2
+        while size <= limit:
+            first = piece // size * size
+            last = min(first + size, limit + 1)
+            a, b, edits = cuts[first], cuts[last], last - first - 1
+            bits = self.groups.get((n, first, last))
+            if bits is None:
+                bits = self.groups[n, first, last] = {}
+                for i, c in enumerate(item[a:b]):
+                    bits[c] = bits.get(c, 0) | 1 << i
+            if least_distance(bits, b - a, text[max(0, start + a - edits):max(0, start + b + edits)], edits) is None:
+                return False
+            size *= 2
+        return True
+
     def search(self, text: str) -> dict[int, int]:
         """The items that occur in a normalised text, each with its smallest distance."""
         found: dict[int, int] = {}
         tried = set()
+        text = self.before + text
         for end, where in self.pieces.iter(text) if self.items else ():
-            for n, piece_end in where:
-                start = end + 1 - piece_end
-                item_id, item, limit, bits = self.items[n]
+            end += 1
+            for n, piece, piece_end, near, a, b, far, c, d in where:
+                if text[end + a:end + b] != near and far not in text[end + c:end + d]:
+                    continue
+                start = end - piece_end
+                item_id, item, limit, bits, _ = self.items[n]
                 if found.get(item_id) == 0 or (n, start) in tried:
                     continue
-                tried.add((n, start))
                 if start >= 0 and text.startswith(item, start):
                     distance = 0
-                else:
+                elif self._grows(text, n, piece, start):
                     around = text[max(0, start - limit):max(0, start + len(item) + limit)]
                     distance = least_distance(bits, len(item), around, limit)
+                else:
+                    continue
+                tried.add((n, start))
                 if distance is not None:
                     found[item_id] = min(distance, found.get(item_id, distance))
         return found
@@ -103,7 +142,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     yield block
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.06, least: int = 24) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.15, least: int = 24) -> DataFrame:
     """``(doc_id, item_id, distance)`` for each item of ``benchmark(item_id, text)`` in a document of ``docs(doc_id, text)``.
 
     An item occurs if some part of the document is within ``edits`` times the item's length of it.  Items

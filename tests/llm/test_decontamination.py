@@ -56,3 +56,23 @@ def test_leaks_in_a_table(spark):
     assert sorted((r.doc_id or 0, r.item_id, r.distance) for r in found) == [
         (0, 9, 0), (1, 9, 0), (2, 9, 0), (6, 9, 0), (6, 9, 4), (7, 9, 0)]
     assert leaks(table.limit(0), benchmark).count() == 0 and leaks(table, benchmark.limit(0)).count() == 0
+
+
+def test_reworded_items_are_found_by_default(spark):
+    item = "What is the tallest mountain that stands on the island, and who climbed it first?"
+    texts = [item.replace("mountain", "volcano"), item.replace("tallest", "highest").replace("climbed", "reached"),
+             "What is the longest river that flows through the valley, and who crossed it first?"]
+    docs = spark.createDataFrame([(i, f"Intro. {t} Outro") for i, t in enumerate(texts)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(9, item)], "item_id bigint, text string")
+    assert sorted(r.doc_id for r in leaks(docs, benchmark).collect()) == [0, 1]
+
+
+def test_every_item_within_a_wide_budget_is_found():
+    pick = random.Random(3)
+    items = [(i, normalised(" ".join(pick.choices(WORDS, k=pick.randint(4, 30))))) for i in range(20)]
+    search = Items(items, 0.15, 24).search
+    for _ in range(60):
+        _, item = pick.choice(items)
+        text = edited(pick, item, pick.randint(0, len(item) // 6)) + pick.choice(["", " end"])
+        expected = {i: d for i, t in items if len(t) >= 24 and (d := plain_distance(t, text)) <= int(len(t) * 0.15)}
+        assert search(text) == expected
