@@ -5,7 +5,8 @@ identifiers (``access``) and long hexadecimal strings (``hex``).  A login
 name, a random-looking string or the address of a service means nothing by
 itself.  Each plays one part of a credential, and they are reported only where
 complementary parts lie in one scope: a secret with a login, an access key or
-an address, all within ``SCOPE`` characters.  The parts of a document are joined as intervals,
+an address, all within ``SCOPE`` characters.  An address that holds a secret, as its
+password or in its query, is taken apart, so that its parts belong together.  The parts of a document are joined as intervals,
 in one sweep over them in order.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +32,9 @@ _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 _LOGIN = re.compile(r"""\b(?:user(?:name)?|login|account|client_id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.A | re.I)
 _RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[^\s0-9]*[0-9])(?=[^\sA-Z]*[A-Z])(?=[^\sa-z]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}")
 _ADDRESS = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+""", re.A | re.I)
+#: Login and password before the host of an address, and a value in its query or fragment.
+_USER_INFO = re.compile(r"://([^\s/?#:@]*)(?::([^\s/?#]*))?@")
+_VALUE = re.compile(r"[?&;#][^=?&;#\s]*=([^&;#\s]+)")
 
 Span = tuple[str, int, int]
 
@@ -46,6 +51,30 @@ def strong_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], STRONG.index(s[0])))
 
 
+def _is_random(value: str) -> bool:
+    return any(_RANDOM.fullmatch(part) for part in unquote(value).split("."))
+
+
+def _address_parts(text: str, start: int, end: int) -> list[tuple[int, int, str, str]]:
+    """The secrets in an address with their logins and the host and path; the whole address if it has no secret."""
+    parts = []
+    for info in _USER_INFO.finditer(text, start, end):
+        if info[2]:
+            parts.append((*info.span(2), "secret", "key"))
+            if info[1]:
+                parts.append((*info.span(1), "name", "login"))
+        elif _is_random(info[1]):
+            parts.append((*info.span(1), "secret", "key"))
+    parts += [(*value.span(1), "secret", "key") for value in _VALUE.finditer(text, start, end) if _is_random(value[1])]
+    if not parts:
+        return [(start, end, "name", "address")]
+    info = _USER_INFO.match(text, text.index("://", start), end)
+    host = info.end() if info else start
+    query = text.find("?", host, end)
+    stop = min([part[0] for part in parts if part[0] >= host] + [end if query < 0 else query])
+    return parts + [(host, stop, "name", "address")] * (stop > host)
+
+
 def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     """Weak parts of credentials next to a complementary part, strong or weak, by start."""
     parts = [(start, end, "secret" if kind != "access" else "name", None) for kind, start, end in strong]
@@ -54,12 +83,13 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     if ":" in text or "=" in text:
         weak += [(*m.span(), "name", "login") for m in _LOGIN.finditer(text)]
     if "://" in text:
-        weak += [(*m.span(), "name", "address") for m in _ADDRESS.finditer(text)]
+        weak += [part for m in _ADDRESS.finditer(text) for part in _address_parts(text, *m.span())]
     if not weak and not any(role == "name" for _, _, role, _ in parts):
         return []  # nothing that a secret could belong to
-    weak += [(*m.span(), "secret", "key") for m in _RANDOM.finditer(text)]
+    known = {end for _, end, _, kind in weak if kind != "address"}  # a slash before one of these is not part of it
+    weak += [(*m.span(), "secret", "key") for m in _RANDOM.finditer(text) if m.end() not in known]
     i = 0
-    for part in sorted(weak):  # leave out what a strong finding or an earlier part covers
+    for part in sorted(weak, key=lambda p: (p[0], -p[1])):  # leave out what a strong finding or an earlier part covers
         while i < len(taken) and taken[i][1] <= part[0]:
             i += 1
         if i == len(taken) or taken[i][0] >= part[1]:

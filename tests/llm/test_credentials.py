@@ -35,6 +35,18 @@ def test_weak_parts_need_each_other():
     assert kinds("https://a.example/ https://b.example/") == ([], [])
 
 
+def test_secrets_inside_addresses():
+    # All addresses and credentials are made up for the test.
+    for text, clean in [
+            (f"at postgres://admin:{RANDOM}@db.example/x now", "at postgres://<login>:<key>@<address> now"),
+            ("redis://:p@ss-w0rd@cache.example:6379", "redis://:<key>@<address>"),
+            (f"https://{RANDOM}@git.example/a.git", "https://<key>@<address>"),
+            (f"https://a.example/v1?x=1&sig={RANDOM}%3D&y=2", "<address>?x=1&sig=<key>&y=2"),
+            (f"ftp://bob:hunter22@a.example/?token={RANDOM}", "ftp://<login>:<key>@<address>?<assign>"),
+            ("https://a.example:80/@bob?page=2 ssh://git@b.example/c", "https://a.example:80/@bob?page=2 ssh://git@b.example/c")]:
+        assert credentials.redacted(text) == clean
+
+
 def test_tables(spark):
     text = f"é {KEY} with {RANDOM}."
     docs = spark.createDataFrame([(1, text, 2), (1, text, 2), (2, None, 0), (None, "", 0), (3, "plain " * 50000, 1)],
