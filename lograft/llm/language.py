@@ -119,7 +119,9 @@ def learn(docs: DataFrame, per_language: int = 300, clusters: int = 3) -> Model:
             centroids.append(found)
     centroids = np.concatenate(centroids)
     nearest = (vectors @ centroids.T).max(1)
-    return Model(languages, centroids, weights, float(nearest.min() / 2))
+    # Short texts are never rejected and often lie far from all others, so the floor comes from the long ones.
+    long = counts.sum(1) >= _ENOUGH
+    return Model(languages, centroids, weights, float(np.quantile(nearest[long] if long.any() else nearest, 0.01) / 2))
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

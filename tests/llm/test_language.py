@@ -37,3 +37,13 @@ def test_long_texts_are_counted_in_parts(monkeypatch):
     whole = language.ngram_counts(text)
     monkeypatch.setattr(language, "_AT_ONCE", 7)
     assert (language.ngram_counts(text) == whole).all()
+
+
+def test_short_texts_do_not_lower_the_rejection_floor(spark):
+    pick = random.Random(6)
+    schema = "doc_id bigint, text string, lang string"
+    rows = [(i, sentence(pick, lang), lang) for i, lang in enumerate(pick.choices(list(STEMS), k=120))]
+    # Made-up words of letters that no other text has.
+    short = [(500 + i, "".join(pick.choices("jkqxyzåøæ", k=4)), "aa") for i in range(20)]
+    floor = language.learn(spark.createDataFrame(rows, schema)).floor
+    assert language.learn(spark.createDataFrame(rows + short, schema)).floor > 0.8 * floor
