@@ -144,7 +144,7 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, date: str
     pages = pages.select(F.col("page_id").cast("bigint"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     digests = pages.where(F.length("payload") >= least_bytes).select("page_id", F.sha1("payload").alias("digest"))
     shared = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(shared, "digest").where("page_id <> first").select("page_id", "first").distinct()
+    revisits = digests.join(shared, "digest").where("page_id <> first").select("page_id", "digest", "first").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uri = out = None
@@ -172,7 +172,9 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, date: str
             found = write_index(out, (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))))
         yield _batch([(uri, *found)] if found else [], PART)
 
-    written = pages.join(revisits, "page_id", "left").select("page_id", "url", "payload", "first").mapInArrow(write, _ddl(ENTRY))
+    # Rows that repeat a page_id can have different payloads.
+    written = pages.withColumn("digest", F.sha1("payload")).join(revisits, ["page_id", "digest"], "left").select(
+        "page_id", "url", "payload", "first").mapInArrow(write, _ddl(ENTRY))
     entries = storage.stored(written, folder, "captures")
     in_order = entries.repartitionByRange("key", "page_id", "offset").sortWithinPartitions("key", "page_id", "offset")
     return storage.stored(in_order.mapInArrow(index, _ddl(PART)), folder, "index-files")

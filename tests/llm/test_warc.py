@@ -64,3 +64,11 @@ def test_no_pages(spark):
     _, table = pages(spark, 1)
     index = warc.write_archive(table.limit(0), shared_folder(spark, "test"))
     assert warc.read_captures(warc.captures(index)).count() == 0
+
+
+def test_rows_of_one_page_keep_their_own_payloads(spark, scratch):
+    rows = [(1, "A"), (5, "A"), (5, "B"), (2, "B"), (5, "C")]
+    table = spark.createDataFrame([(i, "http://a.example/", html) for i, html in rows], "page_id bigint, url string, html string")
+    found = warc.read_captures(warc.captures(warc.write_archive(table, scratch))).collect()
+    assert sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"")) for r in found) == [
+        (1, 0, b"A"), (2, 0, b"B"), (5, 0, b"C"), (5, 1, b""), (5, 2, b"")]
