@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lograft.llm import (credentials, decontamination, html_text, language, multiset_hash, packing, simhash, token_store,
-                         toxicity, warc)
+from lograft.llm import (credentials, decontamination, html_text, language, multiset_hash, packing, repeated_passages,
+                         simhash, source_divergence, token_store, toxicity, warc)
 from lograft.llm.storage import shared_folder
 from lograft.sources.tables import table_path
 
@@ -109,3 +109,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     index = warc.write_archive(_table(spark, data_dir, "pages"), shared_folder(spark, "archive"))
     return warc.read_captures(warc.captures(index)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 50 words or more that an earlier document holds; a digest of what is kept of each document."""
+    cleaned = repeated_passages.without_repeats(_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that tell each source."""
+    return source_divergence.divergence(_table(spark, data_dir, "documents"))
