@@ -47,9 +47,18 @@ def parse_strict_datetime(text: ColumnOrName) -> Column:
     return _from_parts(col_of(text), STRICT_DATETIME)
 
 
+#: Epoch milliseconds of the first and the last instant that a TIMESTAMP can hold, years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def usable_millis(ms: ColumnOrName) -> Column:
+    """Epoch milliseconds, or null where no TIMESTAMP can hold them."""
+    return F.when(col_of(ms).between(FIRST_MS, LAST_MS), col_of(ms))
+
+
 def epoch_millis_to_ts(ms: ColumnOrName) -> Column:
-    """Epoch milliseconds (bigint) to a TIMESTAMP instant."""
-    return F.timestamp_millis(col_of(ms))
+    """Epoch milliseconds (bigint) to a TIMESTAMP instant; null where none can hold them."""
+    return F.timestamp_millis(usable_millis(ms))
 
 
 def floor_time(ts: ColumnOrName, seconds: int) -> Column:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lograft.functions import json as J
+from lograft.functions.times import epoch_millis_to_ts
+from lograft.operators.projection import first_mismatch, projected
 from lograft.operators.stages import evaluate_once
 from lograft.sources.records import topic_records
 
@@ -31,6 +33,9 @@ BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 _INT_RANGES = {"int8": (-(1 << 7), (1 << 7) - 1), "int16": (-(1 << 15), (1 << 15) - 1),
                "int32": (-(1 << 31), (1 << 31) - 1), "int64": (-(1 << 63), (1 << 63) - 1)}
 
+#: Any number of so many bytes has at most 38 digits.
+DECIMAL_BYTES = 15
+
 TYPED_COLUMNS = ["partition", "offset", "schema_version", "id", "student", "score", "enrolled_at", "fee",
                  "quiz_scores", "tier"]
 
@@ -156,8 +161,8 @@ def _typed(name: str, type_name: str, fits: Column) -> Column:
 
 
 def _unscaled_decimal(b64: Column, scale: Column) -> Column:
-    """Base64 big-endian two's-complement bytes with ``scale`` as decimal(38, 2)."""
-    raw = F.unbase64(b64)
+    """Base64 big-endian two's-complement bytes with ``scale`` as decimal(38, 2); null where that cannot hold them."""
+    raw = F.unbase64(F.when(F.octet_length(F.unbase64(b64)) <= DECIMAL_BYTES, b64))
     hexs = F.hex(raw)
     n = F.octet_length(raw)
     digits = F.transform(F.sequence(F.lit(0), n - 1),
@@ -167,7 +172,7 @@ def _unscaled_decimal(b64: Column, scale: Column) -> Column:
     span = F.aggregate(digits, F.lit(1).cast("decimal(38,0)"), lambda acc, d: (acc * F.lit(256)).cast("decimal(38,0)"))
     negative = F.get(digits, 0) >= 128
     signed = F.when(negative, (unsigned - span).cast("decimal(38,0)")).otherwise(unsigned)
-    scaled = (signed / F.pow(F.lit(10), scale).cast("decimal(38,0)")).cast("decimal(38,2)")
+    scaled = F.concat(signed.cast("string"), F.lit("E"), -scale).try_cast("decimal(38,2)")
     return F.when(n > 0, scaled)
 
 
@@ -211,7 +216,7 @@ def decode(envelopes: DataFrame) -> DataFrame:
         _typed("id", "bigint", is_int("id")).alias("id"),
         _typed("student", "string", vt("student") == "STRING").alias("student"),
         score.alias("score"),
-        F.timestamp_millis(_typed("enrolled_at", "bigint", is_int("enrolled_at"))).alias("enrolled_at"),
+        epoch_millis_to_ts(_typed("enrolled_at", "bigint", is_int("enrolled_at"))).alias("enrolled_at"),
         fee.alias("fee"),
         quiz.alias("quiz_scores"),
         tier.alias("tier"))
@@ -239,6 +244,33 @@ def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_to_v2(envelope_ingest(spark, data_dir))
 
 
+#: What the course reports read of an enrollment, whatever version it was written with.
+REPORT_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType(), False), T.StructField("student", T.StringType()),
+    T.StructField("score", T.FloatType()), T.StructField("quiz_scores", T.MapType(T.LongType(), T.DoubleType())),
+    T.StructField("tier", T.StringType(), False, {"default": "basic"})])
+
+
+def project_envelopes(records: DataFrame, target: T.StructType) -> DataFrame:
+    """Valid envelopes with a schema, projected from that onto ``target`` by the rules of :mod:`lograft.operators.projection`.
+
+    ``failed_field`` names the first field that cannot be projected; the target's columns are null then.
+    """
+    valid = parse_envelopes(records).where(F.col("reason").isNull() & ~F.col("schemaless"))
+    parts = evaluate_once(valid.select("partition", "offset", J.parse("value").alias("v")).select(
+        "partition", "offset", F.try_variant_get("v", "$.schema", "variant").alias("source"),
+        F.try_variant_get("v", "$.payload", "variant").alias("payload")))
+    failed = evaluate_once(parts.withColumn("failed_field", first_mismatch(F.col("source"), target)))
+    row = F.when(F.col("failed_field").isNull(), projected(F.col("payload"), F.col("source"), target))
+    rows = evaluate_once(failed.select("partition", "offset", "failed_field", row.alias("row")))
+    return rows.select("partition", "offset", "failed_field", *[F.col("row")[name].alias(name) for name in target.names])
+
+
+def schema_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollments projected from the schema each carries onto the one that course reports read."""
+    return project_envelopes(_records(spark, data_dir), REPORT_SCHEMA)
+
+
 _CONNECT_TYPES = {T.ByteType: "int8", T.ShortType: "int16", T.IntegerType: "int32", T.LongType: "int64",
                   T.FloatType: "float", T.DoubleType: "double", T.BooleanType: "boolean",
                   T.StringType: "string", T.BinaryType: "bytes"}
@@ -271,12 +303,15 @@ def envelope_schema(schema: T.StructType, name: str, version: int) -> dict:
 
 def _decimal_base64(c: Column, scale: int) -> Column:
     """Minimal big-endian two's-complement bytes of the unscaled value, base64 encoded."""
-    unscaled = (c * F.lit(10 ** scale)).cast("decimal(38,0)").cast("bigint")
-    h = F.hex(unscaled)
-    pos = F.when(F.length(h) % 2 == 1, F.concat(F.lit("0"), h)).otherwise(h)
-    pos = F.when(F.substr(pos, F.lit(1), F.lit(1)).rlike("[89A-F]"), F.concat(F.lit("00"), pos)).otherwise(pos)
-    neg = F.regexp_replace(h, "^(FF)+(?=[89A-F])", "")
-    return F.when(c.isNotNull(), F.base64(F.unhex(F.when(unscaled < 0, neg).otherwise(pos))))
+    high, low = F.replace(c.cast("string"), F.lit(".")).cast("decimal(38,0)"), []
+    word = F.lit(1 << 32).cast("decimal(10,0)")
+    for _ in range(2):
+        rest = F.pmod(high, word).cast("bigint")
+        low.insert(0, F.lpad(F.hex(rest), 8, "0"))
+        high = ((high - rest) / word).cast("decimal(38,0)")
+    # 128 bits; leading bytes that only repeat the sign are left out.
+    digits = F.concat(F.lpad(F.hex(high.cast("bigint")), 16, "0"), *low)
+    return F.base64(F.unhex(F.regexp_replace(digits, "^(00)+(?=[0-7].)|^(FF)+(?=[89A-F].)", "")))
 
 
 def to_envelopes(rows: DataFrame, name: str, version: int, key_cols: list[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lograft.functions import json as J
 from lograft.functions.text import to_long_strict
+from lograft.functions.times import epoch_millis_to_ts, usable_millis
 from lograft.operators.scan import running
 from lograft.operators.stages import evaluate_once
 from lograft.operators.temporal import arrival_left_join, as_of_lookup, eager_outer_join, interval_join
@@ -35,7 +36,7 @@ def event_times(records: DataFrame) -> DataFrame:
     """Page-view records with event time from the JSON payload, plus ``reason`` for rejects.
 
     A record is rejected when its value is null or not JSON, or its timestamp
-    is missing, not an integer, or negative.
+    is missing, not an integer, negative, or beyond what a timestamp can hold.
     """
     parsed = records.select("partition", "offset", "key", "ts", "value", J.parse("value").alias("v"))
     v = F.col("v")
@@ -45,9 +46,10 @@ def event_times(records: DataFrame) -> DataFrame:
               .when(v.isNull(), F.lit("not_json"))
               .when(F.col("t_type").isNull(), F.lit("missing_timestamp"))
               .when(~F.col("t_type").isin(J.INTEGER_TYPES), F.lit("timestamp_not_integer"))
-              .when(F.col("ms") < 0, F.lit("negative_timestamp")))
+              .when(F.col("ms") < 0, F.lit("negative_timestamp"))
+              .when(usable_millis("ms").isNull(), F.lit("timestamp_out_of_range")))
     return evaluate_once(typed.select("partition", "offset", F.col("key").alias("user"),
-                                      F.timestamp_millis("ms").alias("event_time"), "ts", "value",
+                                      epoch_millis_to_ts("ms").alias("event_time"), "ts", "value",
                                       reason.alias("reason")))
 
 
@@ -64,13 +66,13 @@ def page_view_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_views(records: DataFrame) -> DataFrame:
-    """Keyed page views with page and event time; records without a numeric timestamp are dropped."""
+    """Keyed page views with page and event time; records without a usable timestamp are dropped."""
     parsed = (records.where(F.col("key").isNotNull())
               .select("topic", "partition", "offset", "ts", "key", J.parse("value").alias("v")))
     v = F.col("v")
     ms = F.when(J.is_number(v, "$.timestamp"), J.get(v, "$.timestamp", "bigint"))
     views = evaluate_once(parsed.select("topic", "partition", "offset", "ts", F.col("key").alias("user"),
-                                        J.get(v, "$.page", "string").alias("page"), ms.alias("event_ms")))
+                                        J.get(v, "$.page", "string").alias("page"), usable_millis(ms).alias("event_ms")))
     return views.where(F.col("event_ms").isNotNull()).withColumn("event_time", F.timestamp_millis("event_ms"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.functions.text import to_long_strict
+from lograft.functions.times import epoch_millis_to_ts
 from lograft.operators.changelog import filtered_values, latest, merge_upserts, regroup_deltas
 from lograft.operators.scan import previous
 from lograft.sources.records import topic_records
@@ -36,7 +37,7 @@ def profile_rows(recs: DataFrame) -> DataFrame:
         F.col("key").alias("user"), "ts", "partition", "offset",
         deleted.alias("deleted"),
         F.when(~deleted, F.get_json_object("value", "$.region")).alias("region"),
-        F.when(~deleted, F.timestamp_millis(F.get_json_object("value", "$.timestamp").try_cast("bigint")))
+        F.when(~deleted, epoch_millis_to_ts(F.get_json_object("value", "$.timestamp").try_cast("bigint")))
         .alias("profile_time"))
 
 
