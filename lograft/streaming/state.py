@@ -20,7 +20,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from lograft.functions.text import to_long_strict
 from lograft.plans.pageviews import page_views
 from lograft.sources.records import RECORD_ID
-from lograft.streaming.sinks import batch_writer, latest_updates, write_batch
+from lograft.streaming.merged import merged_before, merged_now, total_of
+from lograft.streaming.sinks import batch_path, batch_writer, latest_updates, write_batch
 
 
 def _rows(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
@@ -149,6 +150,7 @@ def periodic_view_counts(records: DataFrame, period_ms: int = 60_000, lateness:
 
 
 REGION_COUNT_SCHEMA = "region string, users bigint"
+_add_up = total_of(["region"], ["users"])
 USER_REGION_STATE = "region string, ts timestamp, partition int, offset bigint"
 
 
@@ -187,12 +189,14 @@ def start_region_counts(records: DataFrame, out_dir: str, checkpoint_dir: str,
                         available_now: bool = True) -> StreamingQuery:
     """Stream the updated number of users of every region that a micro-batch touches."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        moved = batch.groupBy("region").agg(F.sum("users").alias("users"))
-        if batch_id:
-            before = latest_updates(batch.sparkSession, out_dir, ["region"], batch_id)
-            moved = (moved.join(before.withColumnRenamed("users", "before"), "region", "left")
-                     .select("region", (F.col("users") + F.coalesce("before", F.lit(0))).alias("users")))
-        write_batch(moved, out_dir, batch_id)
+        spark, folder = batch.sparkSession, f"{out_dir}/moves"
+        write_batch(batch.groupBy("region").agg(F.sum("users").alias("users")), folder, batch_id)
+        counts = moved = spark.read.schema(REGION_COUNT_SCHEMA).parquet(batch_path(folder, batch_id))
+        before = merged_before(spark, folder, batch_id, REGION_COUNT_SCHEMA, _add_up)
+        if before is not None:
+            counts = moved.join(before.withColumnRenamed("users", "before"), "region", "left").select(
+                "region", (F.col("users") + F.coalesce("before", F.lit(0))).alias("users"))
+        write_batch(counts, f"{out_dir}/rows", batch_id)
 
     w = region_moves(records).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -200,8 +204,8 @@ def start_region_counts(records: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def read_region_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current users per region: each region's latest emitted count."""
-    return latest_updates(spark, out_dir, ["region"])
+    """Current users per region, those that emptied included."""
+    return merged_now(spark, f"{out_dir}/moves", REGION_COUNT_SCHEMA, _add_up)
 
 
 def start_append(df: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lograft.functions.net import ipv4_to_long
 from lograft.functions.text import split_fields, words
+from lograft.operators import folds
 from lograft.operators.changelog import latest, merge_upserts, regroup_deltas
 from lograft.operators.ranges import range_lookup
 from lograft.operators.sampling import bernoulli_sample, bloom_filter, bloom_parameters, bloom_probe
@@ -264,3 +265,16 @@ def test_map_table_values_keeps_deletions(spark):
     got = {r.k: r.m for r in df.select("k", map_table_values(F.col("v"), lambda x: x * 10).alias("m")).collect()}
     assert got == {"a": 20, "b": None}
     assert rows_per_partition(df.repartition(3)).agg(F.sum("rows")).first()[0] == 2
+
+
+def test_ordered_fold_of_ranges(spark, monkeypatch):
+    """Joining texts in order: neither commutative nor invertible, and one key with most rows."""
+    monkeypatch.setattr(folds, "RANGE", 3)
+    rows = [("hot" if i % 10 else f"k{i}", i, chr(97 + i % 26)) for i in range(200)]
+    table = spark.createDataFrame(rows, "key string, at int, letter string").repartition(5)
+    fold = folds.Fold(lambda: F.lit(""), lambda text, row: F.concat(text, row["letter"]), F.concat)
+    found = folds.fold_ranges(table.withColumn("bucket", F.expr("at div 50")), ["key"], ["at"], "bucket", fold)
+    expected = {}
+    for key, _, letter in rows:
+        expected[key] = expected.get(key, "") + letter
+    assert {r.key: r.folded for r in found.collect()} == expected
