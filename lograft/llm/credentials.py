@@ -29,8 +29,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: One of these is in every text with an assignment; looking for them first is much faster.
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
-_LOGIN = re.compile(r"""\b(?:user(?:name)?|login|account|client_id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.A | re.I)
-_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[^\s0-9]*[0-9])(?=[^\sA-Z]*[A-Z])(?=[^\sa-z]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}")
+_LOGIN = re.compile(r"""(?<!://)\b(?:user(?:name)?|login|account|client_id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.A | re.I)
+#: 20 characters or more with a digit, an upper-case and a lower-case letter among them.
+_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
+                     r"[A-Za-z0-9+/_-]{20,}={0,2}")
 _ADDRESS = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+""", re.A | re.I)
 #: Login and password before the host of an address, and a value in its query or fragment.
 _USER_INFO = re.compile(r"://([^\s/?#:@]*)(?::([^\s/?#]*))?@")
@@ -113,7 +115,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """``(doc_id, strong, linked)`` per row of ``docs(doc_id, text, ...)``.
 
     Both are arrays of ``(kind, start, end)`` in code points, the end exclusive.
-    A null text has none; other columns are ignored.
+    A null text has none; a text of any length is searched whole, in time that grows with its length.  Other
+    columns are ignored.
     """
     ship_package(docs.sparkSession)
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -146,7 +149,7 @@ def redacted(text: str | None) -> str | None:
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
-    """``docs(text, ...)`` with every finding redacted; the other columns stay as they are."""
+    """``docs(text, ...)`` with every finding redacted; null texts, repeated rows and the other columns stay as they are."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

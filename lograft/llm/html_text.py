@@ -20,6 +20,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +36,7 @@ ODDS_COST = 6.0
 NAME_COST = 5.0
 #: An element wraps the article if the text within scores so many times as much as the text around it.
 WRAPS = 4.0
+LEVELS = 8
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -98,6 +100,20 @@ def _left_out(name: str, attributes: str, in_article: bool) -> tuple[int, bool]:
     return level, hint
 
 
+def _ends(page: str) -> tuple[int, int]:
+    """Where the last tag can end, and where the text after it ends: no tag begins after the last ``>``."""
+    last = page.rfind(">") + 1
+    comment = page.find("<!--", last)
+    return last, len(page) if comment < 0 else comment
+
+
+def _is_open(token: str, element: str | None) -> bool:
+    """Whether a comment, or an element whose content is no text, lacks its end."""
+    if element:
+        return not re.search(rf"</{element}\s*>\Z", token, re.I)
+    return token.startswith("<!--") and not (token.endswith("-->") and len(token) > 6)
+
+
 def blocks(page: str) -> Iterator[Block]:
     """Text blocks in page order: the text, the tags before it, whether an article element is open, and the level.
 
@@ -127,7 +143,10 @@ def blocks(page: str) -> Iterator[Block]:
         if hint:
             tags.append((HINT, its_level))
 
-    for token in _TOKEN.finditer(page):
+    last_tag_end, text_end = _ends(page)
+    for token in _TOKEN.finditer(page, 0, last_tag_end):
+        if token.end() == last_tag_end and _is_open(token[0], token[1]):
+            text_end = last_tag_end
         text.append(page[at:token.start()])
         at = token.end()
         if not token["name"]:
@@ -160,7 +179,7 @@ def blocks(page: str) -> Iterator[Block]:
                 opened.append((name, its_level, hint))
         if name == "article":
             inside = max(0, inside + (-1 if closes else 1))
-    text.append(page[at:])
+    text.append(page[at:text_end])
     yield from finished()
 
 
@@ -190,12 +209,19 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     """The text of the best region, its blocks joined by spaces; empty for a null page or one without text.
 
     Among equal regions the first is taken, and the longest of those that start there.
+    Beyond ``LEVELS`` levels of wrapping elements, only those are tried that double the text.
     """
     found = list(blocks(page or ""))
-    best, chosen = 0.0, ""
-    for level in sorted({level for *_, level in found}):
+    best, chosen, tried, read = 0.0, "", 0, 0
+    sizes: Counter[int] = Counter()
+    for text, *_, level in found:
+        sizes[level] += len(text)
+    for level, size in zip(sorted(sizes), accumulate(sizes[level] for level in sorted(sizes))):
         if best and level >= OUTSIDE:
             break
+        if tried >= LEVELS and size < 2 * read:
+            continue
+        tried, read = tried + 1, size
         score, text = _best_region(list(up_to(level, found)), costs)
         if score > WRAPS * best:
             best, chosen = score, text
@@ -230,7 +256,11 @@ def learn_tag_costs(pages: DataFrame, sample: int = 1000) -> dict[str, float]:
 
 
 def extract(pages: DataFrame, costs: dict[str, float]) -> DataFrame:
-    """``(page_id, url, text)`` for each row of ``pages(page_id, url, html, ...)``; other columns are ignored."""
+    """``(page_id, url, text)`` for each row of ``pages(page_id, url, html, ...)``.
+
+    A null page has an empty text.  Pages of any length are read whole, in time that grows with their
+    length; other columns are ignored.
+    """
     ship_package(pages.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

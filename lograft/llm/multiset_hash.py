@@ -18,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lograft.llm.storage import shared_folder, stored
+from lograft.operators.scan import row_index
+
 EXACT, BITS = 4, 64
 LOW = (1 << 32) - 1
 #: Documents side by side in one window; they are never all in one task.
@@ -97,15 +100,15 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     shuffle brings all neighbours together.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    low, high, count = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    width = max(1, (high - low + 1) * NEIGHBOURS // count) if low is not None else 1
-    group = F.coalesce(F.expr(f"(doc_id - {low or 0}) div {width}"), F.lit(-1)).cast("bigint")
-    ranges = docs.select("doc_id", group.alias("_group")).groupBy("_group").agg(F.min("doc_id").alias("_first"))
-    # One row per range of documents.
-    in_order = Window.orderBy("_group")
-    last = F.max("_group").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    visits = ranges.select("_first", F.coalesce(F.lag("_group").over(in_order), last).alias("_visits"))
-    placed = docs.withColumn("_group", group).join(visits, F.col("doc_id").eqNullSafe(F.col("_first")), "left")
+    folder = shared_folder(docs.sparkSession, "neighbours")
+    # Ids alone are put in order, by ranges that follow how they are spread.
+    ids = docs.select("doc_id").distinct().repartitionByRange("doc_id").withColumn("_range", F.spark_partition_id())
+    ids = stored(row_index(stored(ids, folder, "ranges"), ["doc_id"], "_range", "_at"), folder, "ids")
+    last = F.lit(((ids.agg(F.max("_at")).first()[0] or 0)) // NEIGHBOURS)
+    group = F.expr(f"_at div {NEIGHBOURS}")
+    visits = F.when(F.col("_at") % NEIGHBOURS == 0, F.when(F.col("_at") == 0, last).otherwise(group - 1))
+    ids = ids.select(F.col("doc_id").alias("_id"), group.alias("_group"), visits.alias("_visits"))
+    placed = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")))
     seats = F.array(F.struct(F.col("_group"), F.lit(False).alias("_guest")),
                     F.struct(F.col("_visits").alias("_group"), F.lit(True).alias("_guest")))
     seated = placed.select("doc_id", "text", F.inline(F.filter(seats, lambda s: s["_group"].isNotNull())))

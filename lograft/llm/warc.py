@@ -116,7 +116,7 @@ class Index:
         source.seek(end)
         size, = struct.unpack("<Q", source.read(8))
         source.seek(end - size)
-        rows = [line.split("\t") for line in zlib.decompress(source.read(size)).decode().splitlines()]
+        rows = [line.split("\t") for line in zlib.decompress(source.read(size)).decode().split("\n")[:-1]]
         self.firsts = [row[0] for row in rows]
         self.places = [(int(offset), int(length)) for _, offset, length in rows]
 
@@ -126,7 +126,7 @@ class Index:
         while at < len(self.firsts) and (last is None or self.firsts[at] <= last):
             offset, length = self.places[at]
             self.source.seek(offset)
-            for line in zlib.decompress(self.source.read(length)).decode().splitlines():
+            for line in zlib.decompress(self.source.read(length)).decode().split("\n")[:-1]:
                 key, _, file, start, size = line.split("\t")
                 if key >= first and (last is None or key <= last):
                     yield key, file, int(start), int(size)

@@ -1,6 +1,8 @@
 """Secrets in made-up texts: strong patterns, and weak parts only in company."""
 
+import random
 import re
+import time
 
 from lograft.llm import credentials
 
@@ -58,3 +60,28 @@ def test_tables(spark):
     assert clean.schema == docs.schema
     assert sorted(r.text or "" for r in clean.collect())[-2:] == ["é <access> with <key>."] * 2
     assert credentials.find_secrets(docs.limit(0)).count() == 0
+
+
+def test_time_grows_with_the_text():
+    """Made-up text without white space, and one address."""
+    def seconds(n):
+        text = "密码文本" * n + " https://user:Xk29fLq81mZpTr5WcVb7@db.example/x"
+        begin = time.process_time()
+        assert credentials.linked_spans(text, credentials.strong_spans(text))
+        return time.process_time() - begin
+    assert seconds(100_000) < 2
+
+
+def test_linked_parts_are_those_with_a_partner_nearby():
+    """Made-up logins and keys, against comparing every login with every key."""
+    rng = random.Random(4)
+    for _ in range(60):
+        text, logins, keys = "", [], []
+        for _ in range(rng.randrange(1, 9)):
+            text += " word" * rng.choice([1, 3, 30, 60]) + " "
+            kind, part = rng.choice([(logins, "user=someone"), (keys, "Ab1" + "xY9" * 7)])
+            kind.append((len(text), len(text) + len(part)))
+            text += part
+        expected = {("login", *a) for a in logins for b in keys if max(a[0], b[0]) - min(a[1], b[1]) <= credentials.SCOPE}
+        expected |= {("key", *b) for a in logins for b in keys if max(a[0], b[0]) - min(a[1], b[1]) <= credentials.SCOPE}
+        assert set(credentials.linked_spans(text, [])) == expected

@@ -1,5 +1,8 @@
 """Main text of small pages written for the test."""
 
+import random
+import time
+
 import pytest
 
 from lograft.llm import html_text
@@ -57,3 +60,28 @@ def test_left_out_elements_end_where_html_implies_it():
 def test_long_comments_do_not_replace_a_short_article():
     page = f"<div>{ARTICLE}</div><section class='comments-area'>{'<p>A reader says much.</p>' * 90}</section>"
     assert html_text.main_text(page, {}) == TEXT
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a x='", "<div class='sidebar'>word ", "<!-- <p ", "</p", "<script "])
+def test_time_grows_with_the_page(part):
+    begin = time.process_time()
+    html_text.main_text("text " + part * 40_000, {})
+    assert time.process_time() - begin < 6
+
+
+def test_text_after_the_last_tag():
+    assert html_text.main_text("<p>one</p> two <b three", {}) == "one two <b three"
+    assert html_text.main_text("<p>one</p> two <!-- three", {}) == "one two"
+    assert html_text.main_text("<p>one</p><script>var two = 2", {}) == "one"
+    assert html_text.main_text("<p>one</p><!-- <b> two", {}) == "one"
+
+
+def test_best_region_against_all_regions():
+    rng = random.Random(2)
+    for _ in range(300):
+        found = [("word " * rng.randrange(4) + "end", rng.choices("abc", k=rng.randrange(4)), True) for _ in range(rng.randint(1, 12))]
+        costs = {"a": 0.5, "b": 2.25, "c": 4.0}
+        words = [text.count(" ") + 1 for text, *_ in found]
+        price = [sum(costs[tag] for tag in tags) for _, tags, _ in found]
+        every = [sum(words[i:j]) - sum(price[i + 1:j]) for i in range(len(found)) for j in range(i + 1, len(found) + 1)]
+        assert html_text._best_region(found, costs)[0] == pytest.approx(max(every))

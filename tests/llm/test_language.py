@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pytest
 from lograft.llm import language
 
 STEMS = {"aa": "tho ing wer and ste ble", "bb": "ção não esta para com ões", "cc": "ung sch ein über ßen kei"}
@@ -47,3 +49,15 @@ def test_short_texts_do_not_lower_the_rejection_floor(spark):
     short = [(500 + i, "".join(pick.choices("jkqxyzåøæ", k=4)), "aa") for i in range(20)]
     floor = language.learn(spark.createDataFrame(rows, schema)).floor
     assert language.learn(spark.createDataFrame(rows + short, schema)).floor > 0.8 * floor
+
+
+def test_prediction_is_the_nearest_centroid():
+    rng = np.random.default_rng(0)
+    centroids = rng.random((6, language.SIZE)).astype(np.float32)
+    centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
+    model = language.Model(list("aabbcc"), centroids, rng.random(language.SIZE), 0.0)
+    for text in ("one text", "ein anderer Text", "é" * 50, "abc def " * 40):
+        vector = np.log1p(language.ngram_counts(text)) * model.weights
+        cosines = [sum(c * vector) / np.sqrt(sum(vector ** 2)) for c in centroids.astype(float)]
+        found, score, _ = model.predict(text)
+        assert found == model.languages[int(np.argmax(cosines))] and score == pytest.approx(max(cosines), abs=1e-5)

@@ -3,6 +3,7 @@
 import hashlib
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lograft.llm import multiset_hash
@@ -54,3 +55,37 @@ def test_few_rows(spark):
     assert multiset_hash.edited_fingerprints(spark.createDataFrame(rows, schema)).count() == 3
     alone = multiset_hash.edited_fingerprints(spark.createDataFrame(rows[:1], schema)).first()
     assert alone.edited_sha256 == hashlib.sha256(b"one two three one ").hexdigest() and alone.near_next == 1.0
+
+
+def test_counters_are_sums_over_lines_and_word_pairs(spark):
+    def hashed(*parts):
+        seed = 42
+        for part in parts:
+            seed = xxhash.xxh64_intdigest(part.encode(), seed)
+        return seed
+
+    texts = ["a b c\nd\n\nd", "one", "é  x\n" * 5]
+    found = prints(spark, texts)
+    for i, text in enumerate(texts):
+        counters = [0] * 69
+        for line in text.split("\n"):
+            words = line.split(" ")
+            whole = [hashed(line), hashed("exact", line)]
+            for k in range(4):
+                counters[k] += whole[k // 2] >> 32 * (k % 2) & 0xFFFFFFFF
+            for pair in [words[n:n + 2] for n in range(len(words))]:
+                counters[68] += 1
+                for bit in range(64):
+                    counters[4 + bit] += hashed(*pair) >> bit & 1
+        assert found[i] == [c % (1 << 32) for c in counters]
+
+
+def test_ids_of_any_spread(spark):
+    ids = [-9 * 10**18, 5, 9 * 10**18, *range(100, 160)]
+    table = spark.createDataFrame([(i, f"text {i} with some words") for i in ids], "doc_id bigint, text string")
+    found = {r.doc_id: r.edited_sha256 for r in multiset_hash.edited_fingerprints(table).collect()}
+    ids.sort()
+    for doc_id, after in zip(ids, ids[1:] + ids[:1]):
+        text, following = f"text {doc_id} with some words", f"text {after} with some words"
+        edited = text[:len(text) - len(text) // 4] + following[:len(text) // 4]
+        assert found[doc_id] == hashlib.sha256(edited.encode()).hexdigest()

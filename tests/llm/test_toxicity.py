@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from lograft.llm import toxicity
 
@@ -34,3 +35,12 @@ def test_scores_of_a_table(spark):
     for few in (labels.limit(0), labels.where("toxic = 0")):
         assert 0 <= toxicity.score(docs, toxicity.learn(docs, few)).first().score <= 0.5
     assert toxicity.score(docs.limit(0), toxicity.learn(docs.limit(0), labels)).count() == 0
+
+
+def test_margin_is_the_sum_over_all_pairs():
+    rng = np.random.default_rng(0)
+    machine = toxicity.FactorizationMachine(np.arange(9), 0.3, rng.normal(size=9), rng.normal(size=(9, 4)))
+    for size in range(9):
+        known = rng.permutation(9)[:size]
+        pairs = sum(machine.factors[i] @ machine.factors[j] for n, i in enumerate(known) for j in known[:n])
+        assert machine.margin(known) == pytest.approx(0.3 + sum(machine.weights[i] for i in known) + pairs)

@@ -72,3 +72,10 @@ def test_rows_of_one_page_keep_their_own_payloads(spark, scratch):
     found = warc.read_captures(warc.captures(warc.write_archive(table, scratch))).collect()
     assert sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"")) for r in found) == [
         (1, 0, b"A"), (2, 0, b"B"), (5, 0, b"C"), (5, 1, b""), (5, 2, b"")]
+
+
+def test_addresses_with_unusual_line_separators(spark):
+    urls = [f"http://site.example/a{c}b" for c in " \u0085\x0b\x1c"]
+    table = spark.createDataFrame([(i, url, "x") for i, url in enumerate(urls)], "page_id bigint, url string, html string")
+    found = warc.read_captures(warc.captures(warc.write_archive(table, shared_folder(spark, "test"))))
+    assert sorted(r.page_id for r in found.collect()) == [0, 1, 2, 3]
