@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 _WORD = re.compile(r"\s*\S+|\s+")
 #: White space other than spaces and line ends, and what only Python or only the tokenizer counts as white space.
@@ -24,6 +26,8 @@ _UNSURE = re.compile("[\x1c-\x1f\u180e]")
 _PUNCTUATION = ".,;:!?"
 #: Marks a word that has no space before it.
 _FIRST = "\x1f"
+#: Words of these letters are one unit for the pre-tokenizer, so the model can take them as they are.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class Encoder:
@@ -42,12 +46,22 @@ class Encoder:
         for token, i in self.tokenizer.get_vocab().items():
             self.widths[i] = len(token)
         self.remembered = remembered
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.model, self.space = self.tokenizer.model, spell(" ")[0][0]
+        self.spelling = {i: spell(chr(i))[0][0] for i in range(0xC0, 0x100)}  # how the vocabulary writes their bytes
+        self.line_end = self._encode("\n")
         self.marks = {mark: self._encode(mark) for mark in _PUNCTUATION}
         self.words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
 
+    def _word(self, letters: str, before: str) -> bytes:
+        """The ids of a word of letters, written right after ``before``."""
+        written = letters if letters.isascii() else letters.translate(self.spelling)
+        return array("H" if self.dtype.itemsize == 2 else "I", [
+            token.id for token in self.model.tokenize(before + written)]).tobytes()
+
     def _learn(self, new: set[str], known: dict[str, bytes], target: dict[str, bytes]) -> None:
         """Add the ids of ``new`` words, each with the space or line end before it, to ``target``."""
         cut = [w for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()]
@@ -55,6 +69,12 @@ class Encoder:
         stems.update([stem for w in cut if (stem := w[:-1]) not in known])
         side_by_side, spelled = [], []
         for w in stems:
+            if _LETTERS.fullmatch(w):
+                target[w] = self._word(w, self.space)
+                continue
+            if w[:1] in "\n" + _FIRST and _LETTERS.fullmatch(w, 1):
+                target[w] = (self.line_end if w[0] == "\n" else b"") + self._word(w[1:], "")
+                continue
             text = w[1:] if w[:1] == _FIRST else w if w[:1] == "\n" else " " + w
             # Words that start with white space and end without it can be encoded in one go.
             if text and text[0] in " \n" and not text[-1].isspace():
