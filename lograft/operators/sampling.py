@@ -7,6 +7,7 @@ not depend on how the input is split into partitions or files.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,10 @@ def _bit(pos: str) -> Column:
     return F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(pmod({pos}, 64) AS INT))")
 
 
+def _bit_of(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(position, F.lit(64)).cast("int"))
+
+
 def bloom_filter(values: DataFrame, value_col: str, m: int, k: int) -> DataFrame:
     """A Bloom filter over ``value_col`` as a table of 64-bit words ``(word, bits)``.
 
@@ -64,12 +69,30 @@ def bloom_filter(values: DataFrame, value_col: str, m: int, k: int) -> DataFrame
             .groupBy("word").agg(F.bit_or("bit").alias("bits")))
 
 
+#: A filter of up to so many 64-bit words (8 MB) goes to the candidates; larger ones are joined word by word.
+SENT_WORDS = 1 << 20
+
+
+def _in_one_value(words: DataFrame, m: int) -> DataFrame:
+    """All ``m / 64`` words of a filter in one array, empty ones included."""
+    every = words.sparkSession.range(m // 64).withColumnRenamed("id", "word").join(words, "word", "left")
+    pairs = F.array_sort(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0)).alias("bits"))))
+    return every.agg(F.transform(pairs, lambda pair: pair["bits"]).alias("filter"))
+
+
 def bloom_probe(candidates: DataFrame, value_col: str, words: DataFrame, m: int, k: int) -> DataFrame:
-    """Candidates whose ``k`` bits are all set: every member, plus rare false positives."""
-    probes = (candidates.where(F.col(value_col).isNotNull())
-              .select(value_col, F.explode(_positions(F.col(value_col), m, k)).alias("pos"))
-              .select(value_col, (F.col("pos") / 64).cast("bigint").alias("word"),
-                      _bit("pos").alias("bit")))
+    """Distinct candidates whose ``k`` bits are all set: every member, plus rare false positives.
+
+    A small filter is one value that is tested beside the scan, so only candidates that pass are shuffled.
+    """
+    candidates = candidates.where(F.col(value_col).isNotNull())
+    if m // 64 <= SENT_WORDS:
+        bits, positions = _in_one_value(words, m).scalar(), _positions(F.col(value_col), m, k)
+        tests = [F.get(bits, F.shiftright(p, 6).cast("int")).bitwiseAND(_bit_of(p)) != 0
+                 for p in (F.get(positions, F.lit(i)) for i in range(k))]
+        return candidates.where(reduce(Column.__and__, tests)).select(value_col).distinct()
+    probes = candidates.distinct().select(value_col, F.explode(_positions(F.col(value_col), m, k)).alias("pos")).select(
+        value_col, (F.col("pos") / 64).cast("bigint").alias("word"), _bit("pos").alias("bit"))
     hits = probes.join(words, "word", "left")
     return (hits.groupBy(value_col)
             .agg(F.bool_and(F.coalesce((F.col("bits").bitwiseAND(F.col("bit"))) != 0,

@@ -227,6 +227,21 @@ def window_running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_clicks(_clicks(spark, data_dir))
 
 
+def retention(views: DataFrame) -> DataFrame:
+    """Users who view a page again, by the day of their first view and the days since then."""
+    days = views.select("user", F.to_date("event_time").alias("day")).distinct()
+    first = days.groupBy("user").agg(F.min("day").alias("cohort"))
+    back = days.join(first, "user").groupBy("cohort", F.date_diff("day", "cohort").alias("day_number")).agg(
+        F.count(F.lit(1)).alias("users"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_users"))  # one row per day
+    return back.join(sizes, "cohort").withColumn("share", F.col("users") / F.col("cohort_users"))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users come back to the site, by the day of their first page view."""
+    return retention(_views(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) over the landed tables as views.
 
 _VIEWS_SQL = """
@@ -324,3 +339,14 @@ WHERE NOT EXISTS (SELECT 1 FROM pairs WHERE pairs.click_partition = uc.partition
 REGION_CLICK_TOTALS_SQL = f"""
 SELECT region, count(*) AS records, sum(clicks)::BIGINT AS total_clicks, max(clicks) AS largest
 FROM ({CLICKS_BY_REGION_SQL}) GROUP BY region"""
+
+USER_RETENTION_SQL = """
+WITH v AS (
+  SELECT key, CASE WHEN json_valid(value) THEN value END AS v FROM topic_log
+  WHERE topic = 'page_views' AND key IS NOT NULL),
+d AS (SELECT DISTINCT key, CAST(epoch_ms(CAST(json_extract(v, '$.timestamp') AS BIGINT)) AS DATE) AS day
+      FROM v WHERE json_type(v, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')),
+f AS (SELECT *, min(day) OVER (PARTITION BY key) AS cohort FROM d),
+n AS (SELECT cohort, CAST(day - cohort AS INTEGER) AS day_number, count(*) AS users FROM f GROUP BY ALL)
+SELECT cohort, day_number, users, first_value(users) OVER w AS cohort_users, users / first_value(users) OVER w AS share
+FROM n WINDOW w AS (PARTITION BY cohort ORDER BY day_number)"""

@@ -109,8 +109,7 @@ def set_membership(spark: SparkSession, data_dir: str, false_positive_rate: floa
     n = seen.agg(F.approx_count_distinct("ip", 0.05).alias("n")).first()["n"]
     m, k = bloom_parameters(int(n * 1.1) + 1, false_positive_rate)
     words = bloom_filter(seen, "ip", m, k)
-    candidates = click_ips(spark, data_dir).distinct()
-    return bloom_probe(candidates, "ip", words, m, k)
+    return bloom_probe(click_ips(spark, data_dir), "ip", words, m, k)
 
 
 # Reference SQL (DuckDB dialect) over the landed tables as views.

@@ -3,12 +3,13 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lograft.functions.net import ipv4_to_long
 from lograft.functions.text import split_fields, words
-from lograft.operators import folds
+from lograft.operators import folds, sampling
 from lograft.operators.changelog import latest, merge_upserts, regroup_deltas
 from lograft.operators.ranges import range_lookup
 from lograft.operators.sampling import bernoulli_sample, bloom_filter, bloom_parameters, bloom_probe
@@ -223,7 +224,9 @@ def test_two_level_aggregate_golden(spark):
     assert got == {"a": 3, "b": 3, "c": 12}
 
 
-def test_bloom_filter_has_no_false_negatives_and_few_false_positives(spark):
+@pytest.mark.parametrize("sent_words", [1 << 20, 1])
+def test_bloom_filter_has_no_false_negatives_and_few_false_positives(spark, monkeypatch, sent_words):
+    monkeypatch.setattr(sampling, "SENT_WORDS", sent_words)
     seen = [f"10.0.{i // 256}.{i % 256}" for i in range(3000)]
     absent = [f"172.16.{i // 256}.{i % 256}" for i in range(3000)]
     m, k = bloom_parameters(len(seen), 0.005)
