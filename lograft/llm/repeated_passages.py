@@ -16,6 +16,7 @@ in a third of all documents is a short list of parts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,22 @@ def _once(columns: list[np.ndarray], docs: np.ndarray) -> pa.Table:
     return pa.table([*(c[starts] for c in columns), lows, highs], [*names, "low", "high"])
 
 
+class Lookup:
+    """Finds values in a sorted array; most that are not there are told apart by a table of their low bits."""
+
+    def __init__(self, ordered: np.ndarray):
+        self.ordered, self.mask = ordered, (8 << len(ordered).bit_length()) - 1
+        self.seen = np.zeros(self.mask + 1, bool)
+        self.seen[ordered & self.mask] = True
+
+    def __call__(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Indices of the values that are there, and where each is first found."""
+        maybe = np.flatnonzero(self.seen[values & self.mask])
+        at = np.searchsorted(self.ordered, values[maybe])
+        found = self.ordered[np.minimum(at, len(self.ordered) - 1)] == values[maybe] if len(maybe) else np.empty(0, bool)
+        return maybe[found], at[found]
+
+
 class Passages:
     """The steps over one part of the texts, for windows of a number of words."""
 
@@ -95,9 +112,6 @@ class Passages:
         at = np.flatnonzero(np.resize(self.places, len(hashes)))
         return at, hashes[at]
 
-    def _windows(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self.first(values, self.window), self.second(values, self.window)
-
     def anchors(self, texts: Iterator[tuple[int | None, bytes]], found: pa.Table) -> Iterator[pa.Table]:
         """The anchors of a part."""
         hashes, docs = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
@@ -110,23 +124,23 @@ class Passages:
 
     def extended(self, texts: Iterator[tuple[int | None, bytes]], found: pa.Table) -> Iterator[pa.Table]:
         """The full windows around the anchors that several documents hold."""
-        shared = np.sort(found["a"].to_numpy())
+        shared = Lookup(np.sort(found["a"].to_numpy()))
         columns, docs = [[np.empty(0, np.int64)], [np.empty(0, np.int64)]], [np.empty(0, np.int64)]
-        for doc_id, text in texts if len(shared) else ():
+        for doc_id, text in texts if len(found) else ():
             words = text.split()
             if len(words) < self.window:
                 continue
             values = word_hashes(words)
             at, hashes = self._anchors(values)
-            at = at[shared[np.minimum(np.searchsorted(shared, hashes), len(shared) - 1)] == hashes]
+            at = at[shared(hashes)[0]]
             if len(at):
                 size = len(words) - self.window + 1
                 change = np.zeros(len(words) + 1, np.int64)
                 np.add.at(change, np.maximum(at - self.period + 1, 0), 1)
                 np.add.at(change, at + 1, -1)
                 around = np.flatnonzero(np.cumsum(change)[:size])
-                for column, hashes in zip(columns, self._windows(values)):
-                    column.append(hashes[around])
+                for column, rolling in zip(columns, (self.first, self.second)):
+                    column.append(rolling(values, self.window)[around])
                 docs.append(np.full(len(around), LAST if doc_id is None else doc_id))
         yield _once([np.concatenate(c) for c in columns], np.concatenate(docs))
 
@@ -134,22 +148,23 @@ class Passages:
         """The documents of a part without the words of windows that an earlier document holds."""
         a, b, least = (found[name].to_numpy() for name in ("a", "b", "least"))
         order = np.argsort(a)
-        a, b, least = a[order], b[order], least[order]
+        known, b, least = Lookup(a[order]), b[order], least[order]
         rows, size = [], 0
         for doc_id, text in texts:
             words = text.split()
-            removed = np.zeros(len(words), bool)
+            kept = words
             if len(a) and len(words) >= self.window:
-                first, second = self._windows(word_hashes(words))
-                i = np.minimum(np.searchsorted(a, first), len(a) - 1)
-                known = (a[i] == first) & (b[i] == second) & (least[i] < (LAST if doc_id is None else doc_id))
-                change = np.zeros(len(words) + 1, np.int64)
-                change[:len(known)] += known
-                change[self.window:] -= known
-                removed = np.cumsum(change)[:-1] > 0
-            kept = b" ".join([w for w, gone in zip(words, removed.tolist()) if not gone] if removed.any() else words)
-            rows.append((doc_id, kept, len(words), int(removed.sum())))
-            size += len(kept)
+                values = word_hashes(words)
+                at, i = known(self.first(values, self.window))
+                if len(at):
+                    earlier = least[i] < (LAST if doc_id is None else doc_id)
+                    at = at[earlier & (b[i] == self.second(values, self.window)[at])]
+                    change = np.zeros(len(words) + 1, np.int64)
+                    change[at] += 1
+                    change[at + self.window] -= 1
+                    kept = list(compress(words, (np.cumsum(change)[:-1] == 0).tolist()))
+            rows.append((doc_id, b" ".join(kept), len(words), len(words) - len(kept)))
+            size += len(rows[-1][1])
             if size > PART_BYTES:
                 yield _documents(rows)
                 rows, size = [], 0
