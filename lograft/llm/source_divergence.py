@@ -36,13 +36,15 @@ def _count_terms(docs: DataFrame) -> DataFrame:
         uses, docs = defaultdict(Counter), defaultdict(Counter)
 
         def counted() -> pa.RecordBatch:
-            rows = [(*group, term, n, docs[group][term]) for group, terms in uses.items() for term, n in terms.items()]
-            rows += [(*group, None, 0, 0) for group in uses]
+            sizes = [len(terms) + 1 for terms in uses.values()]
+            names = [pa.array(name, pa.string()).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+                     for name in (zip(*uses) if uses else ((), ()))]
+            terms = pa.array([term for group in uses.values() for term in (*group, None)], pa.binary())
+            counts = [np.fromiter((n for group, found in uses.items() for n in (*map(of[group].__getitem__, found), 0)),
+                                  np.int64, len(terms)) for of in (uses, docs)]
             uses.clear()
             docs.clear()
-            kinds = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-                                              ["lang", "source", "term", "uses", "docs"])
+            return pa.RecordBatch.from_arrays([*names, terms, *map(pa.array, counts)], ["lang", "source", "term", "uses", "docs"])
 
         for batch in batches:
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
@@ -154,13 +156,13 @@ def divergence(docs: DataFrame, least_docs: int = 30, top_terms: int = 50) -> Da
         "lang", "lang_total", F.coalesce("terms", F.lit(0)).alias("terms"))
     groups = stored(groups.join(languages, "lang"), folder, "groups")
 
-    blocks = F.expr(f"greatest(1, (terms + {BLOCK_TERMS - 1}) div {BLOCK_TERMS})")
+    blocks = 1 + (languages.agg(F.max("terms")).first()[0] or 0) // BLOCK_TERMS
     in_block = Window.partitionBy("lang", "block").orderBy("all_docs", "term")  # alike counts lie side by side
-    placed = kept.join(languages.select("lang", "terms"), "lang").select(
-        "lang", "source", "uses", "terms", "all_docs", "term", F.pmod(F.xxhash64("term"), blocks).alias("block"))
-    placed = placed.withColumn("place", F.dense_rank().over(in_block) - 1)
+    placed = kept.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks))).select(
+        "lang", "source", "uses", F.lit(None).cast("bigint").alias("terms"), "block",
+        (F.dense_rank().over(in_block) - 1).alias("place"))
     everywhere = groups.select("lang", "source", F.col("total").alias("uses"), "terms",
-                               F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"),
+                               F.explode(F.sequence(*[F.lit(n).cast("bigint") for n in (0, blocks - 1)])).alias("block"),
                                F.lit(None).cast("int").alias("place"))
     distances = placed.select(everywhere.columns).unionByName(everywhere).groupBy("lang", "block").applyInArrow(
         _block_distances, "lang string, a string, b string, distance bigint")
