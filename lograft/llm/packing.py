@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ NEAR = 16
 PER_PARTITION = 1 << 40
 
 
+@cache
 def sentence_marks(path: str) -> tuple[np.ndarray, np.ndarray]:
     """By token id of a vocabulary file: whether a sentence can end with it, and whether a new word can start with it."""
     tokenizer = Tokenizer.from_file(path)
