@@ -76,3 +76,30 @@ def test_every_item_within_a_wide_budget_is_found():
         text = edited(pick, item, pick.randint(0, len(item) // 6)) + pick.choice(["", " end"])
         expected = {i: d for i, t in items if len(t) >= 24 and (d := plain_distance(t, text)) <= int(len(t) * 0.15)}
         assert search(text) == expected
+
+
+def test_pieces_of_any_length_and_texts_over_many_steps(monkeypatch):
+    monkeypatch.setattr("lograft.llm.decontamination.STEP", 200)
+    pick = random.Random(4)
+    for budget in (0.0, 0.02, 0.08, 0.2):
+        items = [(i, normalised(" ".join(pick.choices(WORDS, k=pick.randint(5, 25))))) for i in range(10)]
+        search = Items(items, budget, 24)
+        texts = [" ".join(pick.choices(WORDS, k=pick.randint(0, 60))) + " "
+                 + edited(pick, item, pick.randint(0, int(len(item) * budget) + 1)) + " é漢🙂" for _, item in items]
+        texts[3:3] = ["", "a"]
+        expected = [{i: d for i, t in items if len(t) >= 24 and (d := plain_distance(t, text)) <= int(len(t) * budget)}
+                    for text in texts]
+        assert search.search_all(texts) == expected
+        long = "a b" + items[0][1] * 20
+        assert Items([(7, long)], budget, 24).search_all(["x " + long, long[1:] + " y"]) == [
+            {7: 0}, {7: 1} if budget else {}]
+
+
+def test_benchmark_in_blocks_gives_the_same(spark, monkeypatch):
+    pick = random.Random(5)
+    items = [(i, " ".join(pick.choices(WORDS, k=12))) for i in range(30)]
+    docs = spark.createDataFrame([(i, "Intro " + t) for i, t in items], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    whole = leaks(docs, benchmark).collect()
+    monkeypatch.setattr("lograft.llm.decontamination.BLOCK_CHARS", 500)
+    assert sorted(leaks(docs, benchmark).collect()) == sorted(whole) and len(whole) >= 30
