@@ -150,13 +150,23 @@ def top_content_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessions(visits: DataFrame, idle_seconds: int = 1800) -> DataFrame:
-    """Visits of one address grouped while no pause between them is longer than ``idle_seconds``."""
+    """Visits of one address grouped while no pause between them is longer than ``idle_seconds``.
+
+    Each day is grouped by itself and then joined to the day before, so a busy address is spread over many tasks.
+    """
     # Times are whole seconds: half a second more keeps a pause of exactly the limit inside.
     span = F.session_window("ts", f"{idle_seconds} seconds 500 milliseconds")
-    return (visits.groupBy("ip", span)
-            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("visits"), F.sum("traffic").alias("traffic"))
-            .select("ip", "session_start", "session_end", "visits", "traffic"))
+    daily = (visits.groupBy("ip", F.to_date("ts").alias("day"), span)
+             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+                  F.count(F.lit(1)).alias("visits"), F.sum("traffic").alias("traffic")))
+    in_time = Window.partitionBy("ip").orderBy("session_start")
+    pause = F.unix_timestamp("session_start") - F.unix_timestamp(F.lag("session_end").over(in_time))
+    numbered = daily.withColumn("starts", (pause > idle_seconds).cast("int")).withColumn(
+        "number", F.coalesce(F.sum("starts").over(in_time), F.lit(0)))
+    return (numbered.groupBy("ip", "number")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("visits").alias("visits"), F.sum("traffic").alias("traffic"))
+            .drop("number"))
 
 
 def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

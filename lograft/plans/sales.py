@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.sources.tables import read_table
@@ -68,6 +68,35 @@ def yearly_leaders(orders: DataFrame, lines: DataFrame, calendar: DataFrame) ->
     return leader("ordernumber", "top_order", "order_amount").join(leader("item", "top_item", "item_amount"), "theyear")
 
 
+def pairs_in_baskets(lines: DataFrame) -> DataFrame:
+    """Both directions of every two items that share an order, with support, confidence and lift.
+
+    An item counts once per order.  Lines without order number or item belong to no basket.  Each pair is
+    counted in one direction and mirrored afterwards.
+    """
+    baskets = lines.select("ordernumber", "itemid").where("ordernumber is not null and itemid is not null").distinct()
+    sizes = baskets.groupBy("itemid").agg(F.count(F.lit(1)).alias("baskets"))
+    every = baskets.agg(F.count_distinct("ordernumber")).scalar()
+    one, other = baskets.alias("one"), baskets.withColumnRenamed("itemid", "other_itemid").alias("other")
+    pairs = one.join(other, "ordernumber").where("itemid < other_itemid").groupBy("itemid", "other_itemid").agg(
+        F.count(F.lit(1)).alias("orders_together"))
+    counted = pairs.join(sizes, "itemid").join(
+        sizes.select(F.col("itemid").alias("other_itemid"), F.col("baskets").alias("other_baskets")), "other_itemid")
+    lift = F.col("orders_together") * every / (F.col("baskets").cast("double") * F.col("other_baskets"))
+
+    def direction(item: str, other: str, total: str) -> Column:
+        return F.struct(F.col(item).alias("itemid"), F.col(other).alias("other_itemid"), "orders_together",
+                        (F.col("orders_together") / F.col(total)).alias("confidence"), lift.alias("lift"))
+
+    return counted.select(F.inline(F.array(direction("itemid", "other_itemid", "baskets"),
+                                           direction("other_itemid", "itemid", "other_baskets"))))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two items are ordered together, and how much likelier one makes the other."""
+    return pairs_in_baskets(read_table(spark, data_dir, "stock_details"))
+
+
 def sales_yearly_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest order and the best-selling item of each calendar year, by amount."""
     return yearly_leaders(*_inputs(spark, data_dir))
@@ -256,3 +285,12 @@ a1 AS (SELECT DISTINCT ON (theyear) * FROM a WHERE s IS NOT NULL ORDER BY theyea
 b1 AS (SELECT DISTINCT ON (theyear) * FROM b WHERE s IS NOT NULL ORDER BY theyear, round(s, 2) DESC, itemid)
 SELECT y.theyear, a1.ordernumber AS top_order, a1.s AS order_amount, b1.itemid AS top_item, b1.s AS item_amount
 FROM (SELECT DISTINCT theyear FROM j) y LEFT JOIN a1 USING (theyear) LEFT JOIN b1 USING (theyear)"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT ordernumber, itemid FROM stock_details WHERE ordernumber IS NOT NULL AND itemid IS NOT NULL),
+n AS (SELECT itemid, count(*) AS baskets FROM b GROUP BY itemid),
+p AS (SELECT x.itemid, y.itemid AS other_itemid, count(*) AS orders_together
+      FROM b x JOIN b y ON x.ordernumber = y.ordernumber AND x.itemid <> y.itemid GROUP BY ALL)
+SELECT p.itemid, p.other_itemid, orders_together, orders_together / n.baskets AS confidence,
+       orders_together * (SELECT count(DISTINCT ordernumber) FROM b) / (n.baskets::DOUBLE * o.baskets) AS lift
+FROM p JOIN n ON n.itemid = p.itemid JOIN n o ON o.itemid = p.other_itemid"""

@@ -281,3 +281,14 @@ def test_ordered_fold_of_ranges(spark, monkeypatch):
     for key, _, letter in rows:
         expected[key] = expected.get(key, "") + letter
     assert {r.key: r.folded for r in found.collect()} == expected
+
+
+def test_sessions_go_on_over_midnight(spark):
+    from lograft.plans.access import sessions
+
+    times = ["2024-05-01 23:20:00", "2024-05-01 23:50:00", "2024-05-02 00:20:00", "2024-05-02 00:50:01", "2024-05-04 00:10:00"]
+    visits = spark.createDataFrame([("a", t, 2) for t in times + times[:1]], "ip string, ts string, traffic long").withColumn(
+        "ts", F.col("ts").cast("timestamp"))
+    found = sessions(visits).select(F.col("session_start").cast("string"), F.col("session_end").cast("string"), "visits", "traffic")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (times[0], times[2], 4, 8), (times[3], times[3], 1, 2), (times[4], times[4], 1, 2)]
