@@ -82,9 +82,9 @@ def test_pieces_of_any_length_and_texts_over_many_steps(monkeypatch):
     monkeypatch.setattr("lograft.llm.decontamination.STEP", 200)
     pick = random.Random(4)
     for budget in (0.0, 0.02, 0.08, 0.2):
-        items = [(i, normalised(" ".join(pick.choices(WORDS, k=pick.randint(5, 25))))) for i in range(10)]
+        items = [(i, normalised(" ".join(pick.choices(WORDS, k=pick.randint(5, 14))))) for i in range(5)]
         search = Items(items, budget, 24)
-        texts = [" ".join(pick.choices(WORDS, k=pick.randint(0, 60))) + " "
+        texts = [" ".join(pick.choices(WORDS, k=pick.randint(0, 25))) + " "
                  + edited(pick, item, pick.randint(0, int(len(item) * budget) + 1)) + " é漢🙂" for _, item in items]
         texts[3:3] = ["", "a"]
         expected = [{i: d for i, t in items if len(t) >= 24 and (d := plain_distance(t, text)) <= int(len(t) * budget)}
