@@ -6,6 +6,10 @@
   groups and no key ever pairs all of its rows with each other.
 * ``arrival_left_join`` / ``eager_outer_join``: window joins whose padding
   depends on arrival order, evaluated from explicit arrival columns.
+
+Both sides of these joins grow with the log, so they are always shuffled:
+estimates of parsed and exploded rows are far too low, and a side broadcast
+by them would pass through the driver whole.
 """
 
 from __future__ import annotations
@@ -66,7 +70,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ms: str, rig
     lft = (left.where(F.col(key).isNotNull() & F.col(left_ms).isNotNull())
            .withColumn("__b", F.explode(F.sequence(lo, hi))))
     cond = (F.col(right_ms) >= F.col(left_ms) - F.lit(before_ms)) & (F.col(right_ms) <= F.col(left_ms) + F.lit(after_ms))
-    return lft.join(r, [key, "__b"], "inner").where(cond).drop("__b")
+    return lft.join(r.hint("merge"), [key, "__b"], "inner").where(cond).drop("__b")
 
 
 def arrival_left_join(left: DataFrame, right: DataFrame, key: str, left_ms: str, right_ms: str,
@@ -90,7 +94,7 @@ def arrival_left_join(left: DataFrame, right: DataFrame, key: str, left_ms: str,
     cond = ((lft[key] == r[key]) & (lft["__b"] == r["__b"])
             & (r[right_ms] >= lft[left_ms] - F.lit(before_ms)) & (r[right_ms] <= lft[left_ms] + F.lit(after_ms))
             & (r[right_arrival] < lft[left_arrival]))
-    joined = lft.join(r, cond, "left").select(lft["*"], *[r[c] for c in r.columns if c not in (key, "__b")])
+    joined = lft.join(r.hint("merge"), cond, "left").select(lft["*"], *[r[c] for c in r.columns if c not in (key, "__b")])
     per_left = Window.partitionBy(*left_id)
     matched = F.col(right_arrival).isNotNull()
     ranked = (joined.withColumn("__hits", F.count_if(matched).over(per_left))
@@ -111,7 +115,7 @@ def eager_outer_join(left: DataFrame, right: DataFrame, key: str, left_ms: str,
     pairs = interval_join(left, right, key, left_ms, right_ms, before_ms, after_ms)
     left_hit = pairs.where(F.col(right_arrival) < F.col(left_arrival)).select(*left_id).distinct()
     right_hit = pairs.where(F.col(left_arrival) < F.col(right_arrival)).select(*right_id).distinct()
-    left_pad = left.where(F.col(key).isNotNull()).join(left_hit, list(left_id), "left_anti")
-    right_pad = right.where(F.col(key).isNotNull()).join(right_hit, list(right_id), "left_anti")
+    left_pad = left.where(F.col(key).isNotNull()).join(left_hit.hint("merge"), list(left_id), "left_anti")
+    right_pad = right.where(F.col(key).isNotNull()).join(right_hit.hint("merge"), list(right_id), "left_anti")
     return (pairs.unionByName(left_pad, allowMissingColumns=True)
             .unionByName(right_pad, allowMissingColumns=True))

@@ -48,3 +48,9 @@ def test_topic_filter_reaches_the_scan(spark, data_root):
     scan = [line for line in plan.splitlines() if "topic_log.parquet" in line][0]
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,course_clicks)]" in scan
     assert "key" not in scan.split("ReadSchema:")[1]
+
+
+@pytest.mark.parametrize("job", [pageviews.join_window_inner, pageviews.join_window_left, pageviews.join_window_outer],
+                         ids=lambda j: j.__name__)
+def test_window_joins_send_no_side_through_the_driver(spark, data_root, job):
+    assert "Broadcast" not in _plan(job(spark, os.path.join(data_root, "sf0.001")))
