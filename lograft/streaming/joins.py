@@ -28,16 +28,22 @@ def window_join_stream(records: DataFrame, within_s: int = 10, lateness: str = "
     """Page views joined to clicks of the same user within ``within_s`` seconds, as a stream.
 
     Both sides carry a watermark on their event time, and the time-range
-    condition lets Spark drop join state once no future row can match.
+    condition lets Spark drop join state once no future row can match.  The
+    join key adds a time slice, so that a view is compared with the clicks
+    around it and not with all that its user has in the state; a click waits
+    in each slice that its range touches.
     """
     views = deduplicated_within(page_views(records.where(F.col("topic") == "page_views")), lateness, "event_time")
     clicks = user_clicks(records.where(F.col("topic") == "user_clicks")).withColumnRenamed("ts", "click_time")
     clicks = deduplicated_within(clicks, lateness, "click_time")
+    width = max(2000 * within_s, 1)
+    near = [F.floor((F.unix_millis("click_time") + ms) / width) for ms in (-1000 * within_s, 1000 * within_s)]
     v = views.select("user", F.col("partition").alias("pv_partition"), F.col("offset").alias("pv_offset"),
-                     "page", "event_time")
+                     "page", "event_time", F.floor(F.unix_millis("event_time") / width).alias("slice"))
     c = clicks.select(F.col("user").alias("c_user"), F.col("partition").alias("click_partition"),
-                      F.col("offset").alias("click_offset"), "clicks", "click_time")
-    cond = ((F.col("user") == F.col("c_user"))
+                      F.col("offset").alias("click_offset"), "clicks", "click_time",
+                      F.explode(F.sequence(*near)).alias("c_slice"))
+    cond = ((F.col("user") == F.col("c_user")) & (F.col("slice") == F.col("c_slice"))
             & (F.col("click_time") >= F.col("event_time") - F.expr(f"INTERVAL {within_s} SECONDS"))
             & (F.col("click_time") <= F.col("event_time") + F.expr(f"INTERVAL {within_s} SECONDS")))
     return v.join(c, cond, "inner").select(*JOIN_COLUMNS)

@@ -1,7 +1,9 @@
 """Streaming jobs on small record logs the tests write: stream equals batch,
 restarts resume from the checkpoint, and replayed batches add nothing."""
 
+import contextlib
 import datetime as dt
+import io
 import json
 
 from pyspark.sql import functions as F
@@ -10,8 +12,8 @@ from lograft.plans.clicks import clean_clicks, daily_course_clicks
 from lograft.plans.profiles import users_per_region
 from lograft.session import ship_package
 from lograft.sources.tables import SCHEMAS
+from lograft.streaming import joins, state
 from lograft.streaming import records as rs
-from lograft.streaming import state
 from lograft.streaming.sinks import batch_writer
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -130,3 +132,20 @@ def test_running_views_are_emitted_as_stream_time_advances(spark, scratch):
     got = [(r.page, r.m, r.views) for r in rs.read_file_sink(spark, out).selectExpr(
         "page", f"(unix_seconds(emit_at) - {int(T0.timestamp())}) div 60 AS m", "views").collect()]
     assert sorted(got) == [("a", 1, 2), ("a", 2, 3), ("a", 4, 4)]
+
+
+def test_window_join_compares_a_view_with_clicks_of_its_time(spark, scratch):
+    at = [0, 9, 10, 11, 20, 30, 31, 40]  # seconds, on and beside the borders of slices
+    views = [("page_views", 0, i, T0 + dt.timedelta(seconds=s), "u", json.dumps(
+        {"page": "/p", "timestamp": int(T0.timestamp() + s) * 1000})) for i, s in enumerate(at)]
+    clicks = [("user_clicks", 0, i, T0 + dt.timedelta(seconds=s), "u", "1") for i, s in enumerate(at)]
+    _land(spark, f"{scratch}/landing", "f1", views + clicks)
+    joined = joins.window_join_stream(rs.record_file_stream(spark, f"{scratch}/landing"))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        joined.explain()
+    keys = plan.getvalue().split("StreamingSymmetricHashJoin [")[1].split("]")[0]
+    assert len(keys.split(", ")) == 2, keys  # the user and a slice of time
+    state.start_append(joined, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    found = sorted((r.pv_offset, r.click_offset) for r in rs.read_file_sink(spark, f"{scratch}/out").collect())
+    assert found == [(i, j) for i, a in enumerate(at) for j, b in enumerate(at) if abs(a - b) <= 10]
