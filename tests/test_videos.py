@@ -1,5 +1,8 @@
 """Video scores against the plain solution of their equations."""
 
+import contextlib
+import io
+
 import numpy as np
 
 from lograft.plans import videos
@@ -35,3 +38,12 @@ def test_no_videos(spark):
 def test_scores_of_a_table(spark, tiny_dir):
     scores = [r.score for r in videos.video_rank(spark, tiny_dir).collect()]
     assert scores and abs(sum(scores) - 1) < 1e-6
+
+
+def test_steps_send_no_table_through_the_driver(spark):
+    scores = spark.range(3).selectExpr("string(id) video_id", "1L links_out", "1L links_in", "1 / 3D score")
+    links = spark.range(3).selectExpr("string(id) video_id", "string((id + 1) % 3) to")
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        videos.next_scores(scores, links, 0.05).explain()
+    assert "Broadcast" not in plan.getvalue()
