@@ -103,9 +103,9 @@ def encoded(batches: Iterable[pa.RecordBatch], path: str, end_id: int | None) ->
     encode = encoder(path)
     tail = np.array([] if end_id is None else [end_id], encode.dtype)
     for batch in batches:
-        for doc_id, text in zip(*batch.columns):
-            name = doc_id.as_py()
-            yield NO_ID if name is None else name, np.concatenate((encode(text.as_py()), tail))
+        names, texts = batch.columns
+        for name, ids in zip(names.fill_null(NO_ID).to_pylist(), encode.encode_all(texts)):
+            yield name, np.concatenate((ids, tail))
 
 
 def save_documents(docs: DataFrame, tokenizer: str, folder: str, end_id: int | None = 0) -> DataFrame:

@@ -1,10 +1,11 @@
 """Token ids of whole texts by a byte-level BPE vocabulary file.
 
 A byte-level pre-tokenizer never lets a token cross from a visible character
-into the white space after it, nor from a letter into a full stop or comma.
-Texts are therefore cut there, and the ids of each distinct word, with the
-white space before it, are computed once per worker and remembered.  The ids
-are the same as those of encoding the text in one go.
+into the white space after it, nor from a letter into a digit or punctuation.
+Texts are therefore cut there.  The ids of each distinct word, with the white
+space before it, are computed once per worker and remembered, and the ids of
+many texts are put together from them in one step.  They are the same as those
+of encoding each text in one go.
 """
 
 from __future__ import annotations
@@ -12,28 +13,50 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-_WORD = re.compile(r"\s*\S+|\s+")
-#: White space other than spaces and line ends, and what only Python or only the tokenizer counts as white space.
-_RARE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-#: Texts with these are encoded in one go.
-_UNSURE = re.compile("[\x1c-\x1f\u180e]")
-_PUNCTUATION = ".,;:!?"
-#: Marks a word that has no space before it.
-_FIRST = "\x1f"
-#: Words of these letters are one unit for the pre-tokenizer, so the model can take them as they are.
-_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Bytes of text whose words are looked up together.
+AT_ONCE = 1 << 23
+#: Longer words, in bytes, are not remembered: they seldom come again.
+LONGEST = 64
+#: Such a word is one unit for the pre-tokenizer, so the vocabulary's model can take it as it is.
+_LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+_PART, _LETTER, _WHITE, _SIGN = range(4)
+#: What each byte is: part of a longer character, an ASCII letter, ASCII white space or another ASCII character.
+_KIND = np.array([_PART if b > 127 else _LETTER if chr(b).isalpha() else _WHITE if b in b" \t\n\v\f\r" else _SIGN
+                  for b in range(256)], np.uint8)
+#: Whether a word ends between two bytes, by 4 * kind of the first + kind of the second.
+_CUT = np.array([right == _WHITE != left or (left, right) == (_LETTER, _SIGN) for left in range(4) for right in range(4)])
+#: White space beyond ASCII, as numbers of two and of three bytes: no word ends between it and more white space.
+_WIDE_SPACES = [np.array([int.from_bytes(c.encode()) for c in map(chr, [
+    0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+    if len(c.encode()) == n], np.uint32) for n in (2, 3)]
+
+
+def word_bounds(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where words begin in the UTF-8 bytes ``data``, and its end; ``texts`` are the bounds of the texts there."""
+    kind = _KIND[data]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = _CUT[kind[:-1] * 4 + kind[1:]]
+    after = np.flatnonzero(begins[1:-1] & (kind[:-1] == _PART)) + 1
+    last = data[after - 1] | data[after - 2].astype(np.uint32) << 8
+    wide = np.isin(last, _WIDE_SPACES[0]) | np.isin(last | data[after - 3].astype(np.uint32) << 16, _WIDE_SPACES[1])
+    begins[after[wide]] = False
+    begins[texts] = True
+    return np.flatnonzero(begins)
 
 
 class Encoder:
     """Encodes texts to arrays of ``dtype``, the narrowest unsigned type that holds the vocabulary.
 
-    Strings of special tokens within a text are ordinary text.  The first
+    Strings of special tokens within a text are ordinary text.  About the first
     ``remembered`` distinct words stay in memory: the common ones come early.
     """
 
@@ -42,77 +65,58 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # in bytes; each is one character there
-        for token, i in self.tokenizer.get_vocab().items():
-            self.widths[i] = len(token)
-        self.remembered = remembered
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.model, self.space = self.tokenizer.model, spell(" ")[0][0]
-        self.spelling = {i: spell(chr(i))[0][0] for i in range(0xC0, 0x100)}  # how the vocabulary writes their bytes
-        self.line_end = self._encode("\n")
-        self.marks = {mark: self._encode(mark) for mark in _PUNCTUATION}
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
-
-    def _word(self, letters: str, before: str) -> bytes:
-        """The ids of a word of letters, written right after ``before``."""
-        written = letters if letters.isascii() else letters.translate(self.spelling)
-        return array("H" if self.dtype.itemsize == 2 else "I", [
-            token.id for token in self.model.tokenize(before + written)]).tobytes()
-
-    def _learn(self, new: set[str], known: dict[str, bytes], target: dict[str, bytes]) -> None:
-        """Add the ids of ``new`` words, each with the space or line end before it, to ``target``."""
-        cut = [w for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()]
-        stems = new.difference(cut)
-        stems.update([stem for w in cut if (stem := w[:-1]) not in known])
-        side_by_side, spelled = [], []
-        for w in stems:
-            if _LETTERS.fullmatch(w):
-                target[w] = self._word(w, self.space)
-                continue
-            if w[:1] in "\n" + _FIRST and _LETTERS.fullmatch(w, 1):
-                target[w] = (self.line_end if w[0] == "\n" else b"") + self._word(w[1:], "")
-                continue
-            text = w[1:] if w[:1] == _FIRST else w if w[:1] == "\n" else " " + w
-            # Words that start with white space and end without it can be encoded in one go.
-            if text and text[0] in " \n" and not text[-1].isspace():
-                side_by_side.append(w)
-                spelled.append(text)
-            else:
-                target[w] = self._encode(text)
-        if spelled:
-            ids = np.frombuffer(self._encode("".join(spelled)), self.dtype)
-            ends = np.cumsum([len(s) if s.isascii() else len(s.encode()) for s in spelled])
-            at = np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1
-            data, at = ids.tobytes(), (at * self.dtype.itemsize).tolist()
-            target.update(zip(side_by_side, [data[i:j] for i, j in zip([0, *at], at)]))
-        for w in cut:
-            stem = w[:-1]
-            target[w] = (target[stem] if stem in target else known[stem]) + self.marks[w[-1]]
+        self.model = self.tokenizer.model
+        # How the vocabulary writes the bytes of a space and of accented letters.
+        self.spelling = {i: spell(chr(i))[0][0] for i in [0x20, *range(0xC0, 0x100)]}
+        self.remembered = remembered
+        self.words: dict[bytes, bytes] = {}
 
-    def __call__(self, text: str | None) -> np.ndarray:
-        """The ids of one text; none for a null or empty text."""
-        if not text:
-            return np.empty(0, self.dtype)
-        if not (_RARE.search(text) or any(pair in text for pair in ("  ", " \n", "\n ", "\n\n"))):
-            words = text.replace("\n", " \n").split(" ")  # those without a line end have a space before them
-            words[0] = _FIRST + words[0]
-        elif _UNSURE.search(text):
-            return np.frombuffer(self._encode(text), self.dtype)
+    def _encode(self, word: bytes) -> bytes:
+        text = word.decode()
+        if _LETTERS.fullmatch(text):
+            written = text.replace(" ", self.spelling[0x20]) if text.isascii() else text.translate(self.spelling)
+            ids = [token.id for token in self.model.tokenize(written)]
         else:
-            words = [w if w[0] == "\n" else w[1:] if w[0] == " " and w[1:2] != "\n" else _FIRST + w
-                     for w in _WORD.findall(text)]
-        known, here = self.words, {}
-        new = set(words).difference(known)
-        if new:
-            if len(known) < self.remembered:
-                self._learn(new, known, known)
+            ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each of the distinct ``words``, from memory where they are known."""
+        ids = list(map(self.words.get, words))
+        new = {w: self._encode(w) for w, known in zip(words, ids) if known is None}
+        if len(self.words) < self.remembered:
+            self.words.update((w, i) for w, i in new.items() if len(w) <= LONGEST)
+        return [new[w] if known is None else known for w, known in zip(words, ids)]
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text of a string array; none for a null or empty text."""
+        texts = texts.fill_null("").cast(pa.large_binary())
+        if not len(texts):
+            return
+        _, bounds, data = texts.buffers()
+        bounds = np.frombuffer(bounds, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        i = 0
+        while i < len(texts):
+            j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + AT_ONCE, "right")) - 1)
+            own = bounds[i:j + 1] - bounds[i]
+            if own[-1]:
+                part = data.slice(int(bounds[i]), int(own[-1]))
+                begins = word_bounds(np.frombuffer(part, np.uint8), own)
+                words = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(begins) - 1, [None, pa.py_buffer(begins), part]).dictionary_encode()
+                ids = pa.array(self._ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
+                ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(begins, own)] // self.dtype.itemsize
+                together = np.frombuffer(ids.buffers()[2], self.dtype, int(ends[-1]))
             else:
-                self._learn(new, known, here)
-                return np.frombuffer(b"".join([known[w] if w in known else here[w] for w in words]), self.dtype)
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), self.dtype)
+                ends, together = own, np.empty(0, self.dtype)
+            ends = ends.tolist()
+            yield from (together[a:b] for a, b in zip(ends, ends[1:]))
+            i = j
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        """The ids of one text."""
+        return next(self.encode_all(pa.array([text], pa.string())))
 
 
 @cache

@@ -6,11 +6,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from lograft.llm import packing, token_store
+from lograft.llm import packing, token_store, tokens
 from lograft.llm.storage import open_file, shared_folder
 from lograft.llm.tokens import Encoder
 
@@ -38,6 +39,28 @@ def test_ids_equal_plain_encoding(vocabulary, plain, remembered):
         assert encode(text).tolist() == plain(text), text
 
 
+@pytest.mark.parametrize("at_once", [1, 300, 1 << 23])
+def test_many_texts_at_once_equal_plain_encoding(vocabulary, plain, at_once, monkeypatch):
+    monkeypatch.setattr(tokens, "AT_ONCE", at_once)
+    # Made-up texts of characters on which words and white space border in every way.
+    random = np.random.default_rng(5)
+    some = [*"  \n\t\r\x0b\x0c\x1c\x1f\x85\xa0\u1680\u180e\u2003\u2028\u202f\u205f\u3000ab's.,!-1é²ж日…”", "'s", "it", "the", " a"]
+    texts = ["".join(random.choice(some, n)) for n in random.integers(0, 30, 4000)]
+    texts[5:5], texts[-1:] = [None, "", None], ["end", "", None]
+    encode = Encoder(vocabulary)
+    for array in (pa.array(texts), pa.array(texts, pa.large_string()), pa.array(["cut", *texts, "off"])[1:-1]):
+        assert [ids.tolist() for ids in encode.encode_all(array)] == [plain(t) for t in texts]
+    assert list(encode.encode_all(pa.array([], pa.string()))) == []
+
+
+def test_a_word_of_many_texts_is_encoded_once(vocabulary, monkeypatch):
+    encode, asked = Encoder(vocabulary, 0), []
+    once = encode._encode
+    monkeypatch.setattr(encode, "_encode", lambda word: asked.append(word) or once(word))
+    assert len(list(encode.encode_all(pa.array(["new words, new", "other words"] * 50)))) == 100
+    assert sorted(asked) == [b" new", b" words", b",", b"new", b"other"]
+
+
 def test_token_files(spark, vocabulary, plain):
     docs = spark.createDataFrame(ROWS + [ROWS[3], (None, "no id", "z")], "doc_id bigint, text string, ids string")
     files = token_store.save_documents(docs, vocabulary, shared_folder(spark, "test"), end_id=0)
