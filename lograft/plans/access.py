@@ -152,16 +152,18 @@ def top_content_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessions(visits: DataFrame, idle_seconds: int = 1800) -> DataFrame:
     """Visits of one address grouped while no pause between them is longer than ``idle_seconds``.
 
-    Each day is grouped by itself and then joined to the day before, so a busy address is spread over many tasks.
+    Time is cut into slots of that length, whose visits always belong together. They are summed up before they are
+    shuffled, so a busy address sends no more rows than it has slots, and slots are then joined in order of time.
     """
-    # Times are whole seconds: half a second more keeps a pause of exactly the limit inside.
-    span = F.session_window("ts", f"{idle_seconds} seconds 500 milliseconds")
-    daily = (visits.groupBy("ip", F.to_date("ts").alias("day"), span)
+    slot = F.timestamp_seconds(F.floor(F.unix_timestamp("ts") / idle_seconds) * idle_seconds)
+    # Grouping by a session window brings all slots of an address together, so joining them needs no second shuffle.
+    # The window is so short that it never joins two slots by itself.
+    slots = (visits.groupBy("ip", F.session_window(slot, "1 millisecond"))
              .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                   F.count(F.lit(1)).alias("visits"), F.sum("traffic").alias("traffic")))
     in_time = Window.partitionBy("ip").orderBy("session_start")
     pause = F.unix_timestamp("session_start") - F.unix_timestamp(F.lag("session_end").over(in_time))
-    numbered = daily.withColumn("starts", (pause > idle_seconds).cast("int")).withColumn(
+    numbered = slots.withColumn("starts", (pause > idle_seconds).cast("int")).withColumn(
         "number", F.coalesce(F.sum("starts").over(in_time), F.lit(0)))
     return (numbered.groupBy("ip", "number")
             .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),

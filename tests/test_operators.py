@@ -292,3 +292,16 @@ def test_sessions_go_on_over_midnight(spark):
     found = sessions(visits).select(F.col("session_start").cast("string"), F.col("session_end").cast("string"), "visits", "traffic")
     assert sorted(tuple(r) for r in found.collect()) == [
         (times[0], times[2], 4, 8), (times[3], times[3], 1, 2), (times[4], times[4], 1, 2)]
+
+
+def test_sessions_of_odd_visits_and_of_an_unknown_address(spark):
+    from lograft.plans.access import sessions
+
+    rows = [(None, "2024-05-01 10:00:00", 1), (None, "2024-05-01 10:30:00", None), ("", "2024-05-01 10:10:00", None),
+            ("a", None, 5), ("a", "1969-12-31 23:45:00", 1), ("a", "1970-01-01 00:15:01", 2), ("a", "1970-01-01 00:45:01", 4)]
+    visits = spark.createDataFrame(rows * 2, "ip string, ts string, traffic long").withColumn("ts", F.col("ts").cast("timestamp"))
+    found = sessions(visits).select("ip", F.col("session_start").cast("string"), F.col("session_end").cast("string"), "visits", "traffic")
+    assert {tuple(r) for r in found.collect()} == {
+        (None, rows[0][1], rows[1][1], 4, 2), ("", rows[2][1], rows[2][1], 2, None),
+        ("a", rows[4][1], rows[4][1], 2, 2), ("a", rows[5][1], rows[6][1], 4, 12)}
+    assert found.count() == 4

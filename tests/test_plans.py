@@ -54,3 +54,9 @@ def test_topic_filter_reaches_the_scan(spark, data_root):
                          ids=lambda j: j.__name__)
 def test_window_joins_send_no_side_through_the_driver(spark, data_root, job):
     assert "Broadcast" not in _plan(job(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_sessions_shuffle_sums_of_visits_once(spark):
+    visits = spark.createDataFrame([], "ip string, ts timestamp, traffic long")
+    above, exchange, below = _plan(access.sessions(visits)).partition("Exchange")
+    assert exchange and "Exchange" not in below and "partial_sum(traffic" in below
