log_copy_diff: shuffle a checksum of each record instead of the record

Symptom: Comparing two copies of the record log wrote and read 156 MB of shuffle for 0.02 GB of input.
Evidence: The join on topic, partition and offset moved time, key and value of every record of both copies, 81 MB of the 156. The rest comes from dropping re-delivered records, which stays as it was.
Fix: The join gets a 64-bit checksum of time, key and value, which also tells null from other values. Two different records go unnoticed only if their checksums are equal, a chance of 1 in 18 quintillion for each changed record.
Effect: at 1 GB of input CPU 258 -> 224 s, shuffle 1.73 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 770 -> 668 s, shuffle 10.44 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 255 -> 229 s, shuffle 1.74 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -153,15 +153,19 @@ def log_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_differences(a: DataFrame, b: DataFrame) -> DataFrame:
     """Positions (topic, partition, offset) whose records differ between two copies.
 
-    Records are compared on ts, key and value with nulls equal; ``kind`` is
-    'changed', 'missing_in_b' or 'missing_in_a'.
+    Records are compared by a 64-bit checksum of ts, key and value with nulls
+    equal, so the records themselves are not shuffled; ``kind`` is 'changed',
+    'missing_in_b' or 'missing_in_a'.
     """
-    left = a.select(*RECORD_ID, F.struct("ts", "key", "value").alias("ra"))
-    right = b.select(*RECORD_ID, F.struct("ts", "key", "value").alias("rb"))
+    record = ["ts", "key", "value"]
+    # The hash passes over nulls, so it also gets to know where they are.
+    checksum = F.xxhash64(*record, *[F.isnull(c) for c in record])
+    left = a.select(*RECORD_ID, checksum.alias("ra"))
+    right = b.select(*RECORD_ID, checksum.alias("rb"))
     j = left.join(right, RECORD_ID, "full")
     kind = (F.when(F.col("rb").isNull(), F.lit("missing_in_b"))
             .when(F.col("ra").isNull(), F.lit("missing_in_a"))
-            .when(~F.col("ra").eqNullSafe(F.col("rb")), F.lit("changed")))
+            .when(F.col("ra") != F.col("rb"), F.lit("changed")))
     return j.select(*RECORD_ID, kind.alias("kind")).where(F.col("kind").isNotNull())
 
 

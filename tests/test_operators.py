@@ -305,3 +305,23 @@ def test_sessions_of_odd_visits_and_of_an_unknown_address(spark):
         (None, rows[0][1], rows[1][1], 4, 2), ("", rows[2][1], rows[2][1], 2, None),
         ("a", rows[4][1], rows[4][1], 2, 2), ("a", rows[5][1], rows[6][1], 4, 12)}
     assert found.count() == 4
+
+
+def test_copy_differences_tell_nulls_and_neighbouring_fields_apart(spark):
+    from lograft.plans.recordlog import copy_differences
+    from lograft.sources.tables import SCHEMAS
+
+    def log(*records):
+        rows = [("t", 0, at, ts, key, value) for at, ts, key, value in records]
+        return (spark.createDataFrame(rows, SCHEMAS["topic_log"].replace("ts timestamp", "ts string"))
+                .withColumn("ts", F.col("ts").cast("timestamp")))
+
+    early, late = "2024-05-01 10:00:00", "2024-05-01 10:00:01"
+    a = log((0, early, "x", None), (1, early, None, None), (2, early, "", None), (3, early, "ab", "c"), (4, early, "k", "v"),
+            (5, early, "k", "v"), (6, None, "k", "v"), (7, early, "k", "v"), (None, early, "k", "v"))
+    b = log((0, early, None, "x"), (1, early, None, None), (2, early, None, None), (3, early, "a", "bc"), (4, late, "k", "v"),
+            (5, early, "k", "v"), (6, None, "k", "v"), (8, early, "k", "v"), (None, early, "k", "v"))
+    found = [(r.offset, r.kind) for r in copy_differences(a, b).collect()]
+    assert len(found) == 8 and set(found) == {
+        (0, "changed"), (2, "changed"), (3, "changed"), (4, "changed"), (7, "missing_in_b"), (8, "missing_in_a"),
+        (None, "missing_in_b"), (None, "missing_in_a")}

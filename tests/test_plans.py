@@ -9,6 +9,7 @@ import pytest
 
 from lograft.plans import (access, clicks, envelopes, landing, metrics, numbers, pageviews, profiles, ratings,
                            rawlines, recordlog, sales, words)
+from lograft.sources.tables import SCHEMAS
 
 JOBS = [access.access_log_clean, access.top_content_by_city, access.top_content_by_visits, access.join_ip_region,
         access.agg_count_distinct, access.topk_global, rawlines.scan_line_chunks, rawlines.set_intersect,
@@ -60,3 +61,9 @@ def test_sessions_shuffle_sums_of_visits_once(spark):
     visits = spark.createDataFrame([], "ip string, ts timestamp, traffic long")
     above, exchange, below = _plan(access.sessions(visits)).partition("Exchange")
     assert exchange and "Exchange" not in below and "partial_sum(traffic" in below
+
+
+def test_copy_comparison_shuffles_checksums_instead_of_records(spark):
+    log = spark.createDataFrame([], SCHEMAS["topic_log"])
+    shuffled = [below.splitlines()[1] for below in _plan(recordlog.copy_differences(log, log)).split("Exchange")[1:]]
+    assert len(shuffled) == 2 and all("xxhash64(" in columns for columns in shuffled)
