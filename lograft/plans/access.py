@@ -20,10 +20,11 @@ from lograft.sources.tables import read_spread, read_table
 
 SITE_PREFIX = "http://www.coursesite.example/"
 
+LINE_COLUMNS = ("path", "line_no", "value")
 CLEAN_COLUMNS = ["url", "cms_type", "cms_id", "traffic", "ip", "city", "time", "day"]
 
 
-def parse_access_lines(lines: DataFrame, keep: tuple[str, ...] = ("path", "line_no", "value")) -> DataFrame:
+def parse_access_lines(lines: DataFrame, keep: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
     """Parse ``value`` of raw access lines; adds typed fields and ``reason`` (null when valid).
 
     ``keep`` names the input columns carried along (the line's identity and
@@ -79,16 +80,20 @@ def attach_city(rows: DataFrame, ranges: DataFrame, ip_col: str = "ip",
                         list(keep))
 
 
+def _parsed(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    return lines if "reason" in lines.columns else parse_access_lines(lines, keep)
+
+
 def clean_access_log(lines: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Valid access lines as typed visit rows with city and day."""
-    parsed = parse_access_lines(lines, keep=()).where(F.col("reason").isNull())
+    """Valid access lines, raw or parsed before, as typed visit rows with city and day."""
+    parsed = _parsed(lines, keep=()).where(F.col("reason").isNull())
     return attach_city(parsed, ranges).select(*CLEAN_COLUMNS)
 
 
 def rejected_access_lines(lines: DataFrame) -> DataFrame:
-    """Invalid access lines with their path, line number, text and reason."""
-    return (parse_access_lines(lines).where(F.col("reason").isNotNull())
-            .select("path", "line_no", "value", "reason"))
+    """Invalid access lines, raw or parsed before, with their path, line number, text and reason."""
+    return (_parsed(lines, keep=LINE_COLUMNS).where(F.col("reason").isNotNull())
+            .select(*LINE_COLUMNS, "reason"))
 
 
 def access_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:

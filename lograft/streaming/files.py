@@ -1,18 +1,21 @@
 """Clean access-log files as they land.
 
 Each landed file holds one log file's lines as ``(path, line_no, value)``.
-Every micro-batch is cleaned with the batch parser, cities come from the
-static range table, clean rows are appended partitioned by day and rejected
-lines go to a quarantine; both outputs of a batch live in a folder named by
-its batch id, so a batch re-run after a failure replaces its own output.
+Every micro-batch is parsed once with the batch parser and kept on local disk
+until both outputs are written.  Cities come from the static range table,
+clean rows are appended partitioned by day and rejected lines go to a
+quarantine; both outputs of a batch live in a folder named by its batch id, so
+a batch re-run after a failure replaces its own output.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lograft.plans.access import clean_access_log, rejected_access_lines
+from lograft.plans.access import LINE_COLUMNS, clean_access_log, parse_access_lines, rejected_access_lines
 from lograft.sources.tables import SCHEMAS
 from lograft.streaming.sinks import file_stream_reader, write_batch
 
@@ -26,8 +29,15 @@ def start_access_clean(spark: SparkSession, landing_dir: str, ranges: DataFrame,
                        available_now: bool = True) -> StreamingQuery:
     """Start the streaming clean; with ``available_now`` it stops after the files present now."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(clean_access_log(batch, ranges), out_dir, batch_id, ["day"])
-        write_batch(rejected_access_lines(batch), quarantine_dir, batch_id)
+        # Both outputs need the parsed lines; only rejected ones also need their text.
+        rejected = F.col("reason").isNotNull()
+        parsed = parse_access_lines(batch).withColumns({c: F.when(rejected, F.col(c)) for c in LINE_COLUMNS})
+        parsed.persist(StorageLevel.DISK_ONLY)
+        try:
+            write_batch(clean_access_log(parsed, ranges), out_dir, batch_id, ["day"])
+            write_batch(rejected_access_lines(parsed), quarantine_dir, batch_id)
+        finally:
+            parsed.unpersist()
 
     writer = (access_file_stream(spark, landing_dir, files_per_batch).writeStream
               .foreachBatch(run).option("checkpointLocation", checkpoint_dir))

@@ -149,3 +149,27 @@ def test_window_join_compares_a_view_with_clicks_of_its_time(spark, scratch):
     state.start_append(joined, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     found = sorted((r.pv_offset, r.click_offset) for r in rs.read_file_sink(spark, f"{scratch}/out").collect())
     assert found == [(i, j) for i, a in enumerate(at) for j, b in enumerate(at) if abs(a - b) <= 10]
+
+
+def test_landed_access_lines_are_parsed_once_for_both_outputs(spark, scratch, monkeypatch):
+    from lograft.plans.access import clean_access_log, rejected_access_lines
+    from lograft.streaming import files
+
+    # Made-up lines, some of them broken on purpose.
+    good = "2024-05-01 10:00:00\thttp://www.coursesite.example/video/7\t5\t1.2.3.4"
+    values = [good, good, "2024-05-01 10:00:00\tx", good.replace("\t5\t", "\tmany\t"), None, "", good.replace("1.2.3.4", "?")]
+    lines = spark.createDataFrame([("a.log", i, v) for i, v in enumerate(values)], SCHEMAS["access_log"])
+    ranges = spark.createDataFrame([(1, "1.2.0.0", "1.2.255.255", "Here")], SCHEMAS["ip_ranges"])
+    lines.write.parquet(f"{scratch}/landing")
+    kept, write = [], files.write_batch
+
+    def watched(rows, *where):
+        kept.append("InMemoryRelation" in rows._jdf.queryExecution().withCachedData().toString())
+        write(rows, *where)
+
+    monkeypatch.setattr(files, "write_batch", watched)
+    files.start_access_clean(spark, f"{scratch}/landing", ranges, f"{scratch}/clean", f"{scratch}/rejects", f"{scratch}/ck").awaitTermination()
+    assert kept == [True, True]
+    for found, expected in ((files.read_clean(spark, f"{scratch}/clean"), clean_access_log(lines, ranges)),
+                            (spark.read.parquet(f"{scratch}/rejects").drop("batch_id"), rejected_access_lines(lines))):
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect())) and expected.count() in (3, 4)
